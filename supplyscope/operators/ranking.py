@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyscope.session import checkpointed
+
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -29,6 +31,9 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]
     ranged = _ranged(df, order, partitions)
     for name, v in values.items():
         ranged = ranged.withColumn("_v_" + name, F.coalesce(v, F.lit(0)))
+    # The partition totals and the rows must see the same range partitioning;
+    # a checkpoint fixes it once instead of trusting two samplings to agree.
+    ranged = checkpointed(ranged)
     names = list(values)
     totals = ranged.groupBy("_part").agg(*[F.sum("_v_" + n).alias("_t_" + n) for n in names])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

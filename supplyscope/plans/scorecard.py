@@ -48,7 +48,7 @@ b AS (
 h AS (
   SELECT b.*, round_even((30 * reliability_score + 25 * (1 - delay_rate) + 15 * (1 - geopolitical_risk)
          + 10 * (1 - strike_risk) + 15 * quality_score
-         + 5 * CASE WHEN m.m = 0 THEN 0.0 ELSE least(greatest(1 - avg_overrun / m.m, 0.0), 1.0) END) * 1e2, 0) / 1e2
+         + 5 * CASE WHEN avg_overrun IS NULL THEN NULL WHEN m.m = 0 THEN 0.0 ELSE least(greatest(1 - avg_overrun / m.m, 0.0), 1.0) END) * 1e2, 0) / 1e2
          AS health_score
   FROM b, (SELECT max(avg_overrun) + 1 AS m FROM b) m)
 SELECT supplier_id, total_orders, delayed_orders, avg_delay_days, avg_total_cost, partial_deliveries,
