@@ -43,3 +43,32 @@ def checkpointed(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (``mapInPandas``) refer to functions of
+    this package. Where it is not installed on the workers, a zip of it is
+    written below the shared root and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_supplyscope_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = output_path(spark, "pyfiles")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    os.makedirs(target, exist_ok=True)
+    zpath = os.path.join(target, f"supplyscope-{os.getpid()}.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    sc._supplyscope_shipped = True
