@@ -102,12 +102,14 @@ def _flag(cond: Column) -> Column:
     return cond.cast("int")
 
 
-def enrich_orders(current: DataFrame, suppliers: DataFrame, materials: DataFrame) -> DataFrame:
+def enrich_orders(current: DataFrame, suppliers: DataFrame, materials: DataFrame,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Order facts: current orders with calendar, delivery, fulfilment, cost and flags.
 
     Inner joins on exact ids, so orders naming an unknown supplier or material
     drop out. Costs are rounded half-even to cents after being computed from
-    unrounded parts; any null input makes the derived value null.
+    unrounded parts; any null input makes the derived value null. Columns
+    named in ``keep`` are carried through unchanged.
     """
     sup = suppliers.select("supplier_id", "distance_km", "transport_cost_per_km", "storage_cost_per_day")
     mat = materials.select("material_id")
@@ -138,7 +140,7 @@ def enrich_orders(current: DataFrame, suppliers: DataFrame, materials: DataFrame
             .withColumn("total_cost", round_half_even(total, 2))
             .withColumn("backup_used", _flag(F.col("delay_days") > BACKUP_DELAY_DAYS))
             .withColumn("jit_triggered", _flag(qty <= JIT_MAX_QUANTITY))
-            .select(*FACT_COLUMNS))
+            .select(*FACT_COLUMNS, *keep))
 
 
 def cost_overrun(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
