@@ -15,6 +15,8 @@ from supplyscope.functions.calendar import season, weather_risk
 from supplyscope.functions.numeric import round_half_even
 from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS
 
+PURCHASE_ORDERS_SCHEMA = PURCHASE_ORDERS
+
 EXTRACT_COLUMNS = [f.name for f in PURCHASE_ORDERS.fields]
 FACT_COLUMNS = [f.name for f in ORDER_FACTS.fields]
 
