@@ -43,6 +43,7 @@ CASES = [
     (forecasting, "next_month_forecast", "NEXT_MONTH_FORECAST_SQL"),
     (forecasting, "forecast_detail", "FORECAST_DETAIL_SQL"),
     (forecasting, "planned_quantity", "PLANNED_QUANTITY_SQL"),
+    (forecasting, "rule_based_risk", "RULE_BASED_RISK_SQL"),
     (stock, "inventory_alert_view", "INVENTORY_ALERT_VIEW_SQL"),
     (stock, "stockout_alerts", "STOCKOUT_ALERTS_SQL"),
     (stock, "jit_reorder", "JIT_REORDER_SQL"),
