@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscope.operators import sourcing as so
 from supplyscope.plans.common import dataset_root, tables
 from supplyscope.plans.scorecard import SUPPLIER_STATS_SQL, supplier_stats
+from supplyscope.session import checkpointed
 from supplyscope.sources import store
 
 
@@ -123,7 +124,8 @@ SPLIT_COVERAGE_SQL = ORDER_SPLIT_SQL.replace("SELECT * FROM split", _COVERAGE +
 def supplier_failure_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     failures = _requests(spark, data_dir, "failure")
-    stats = supplier_stats(spark, data_dir)
+    # Both halves of the plan read the scorecard; compute it once.
+    stats = checkpointed(supplier_stats(spark, data_dir))
     return so.supplier_failure_plan(failures, so.viable_alternatives(failures, stats, t.suppliers),
                                     so.order_split(failures, stats, t.suppliers))
 
