@@ -19,6 +19,9 @@ from supplyscope.session import checkpointed
 from supplyscope.sources.tables import table_path
 
 MODEL_INPUTS = ("purchase_orders", "suppliers", "materials")
+# Bumped when features, splits or model settings change, so saved models of an
+# older definition are not reused.
+MODEL_VERSION = 1
 
 __all__ = ["checkpointed", "load_or_fit", "model_path", "save", "saved"]
 
@@ -39,7 +42,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_INPUTS) ->
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{dataset_root(spark, data_dir)}/models/{input_fingerprint(spark, data_dir)}/{name}"
+    return f"{dataset_root(spark, data_dir)}/models/{input_fingerprint(spark, data_dir)}-v{MODEL_VERSION}/{name}"
 
 
 def saved(spark: SparkSession, path: str) -> bool:

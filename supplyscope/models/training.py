@@ -22,12 +22,19 @@ from supplyscope.models.splits import SEED
 # Random forest: 200 trees of depth at most 8, at least 5 rows per leaf,
 # two of the eight features tried at each split.
 FOREST = {"numTrees": 200, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "2", "seed": SEED}
+# Execution settings that leave the fitted trees unchanged: more nodes split
+# per pass over the data, and each row's node kept between passes.
+FAST_TREES = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 # Boosting: 200 rounds of depth-4 trees with learning rate .05 on squared
 # error. MLlib fits each tree to the gradient of (y - F)^2, which is twice the
 # residual, so a step size of .025 applies the usual shrinkage of .05.
-BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "lossType": "squared", "seed": SEED,
-            "checkpointInterval": 10}
+BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "lossType": "squared", "seed": SEED}
+
+
+# Boosting execution: checkpoint the running predictions every ten rounds so
+# the lineage of 200 rounds stays short and a lost executor recomputes little.
+BOOSTING_EXECUTION = {"checkpointInterval": 10}
 
 
 # --- delay classifier -------------------------------------------------------------
@@ -48,7 +55,7 @@ def with_weights(train: DataFrame, weights: DataFrame, label: str = DELAY_LABEL)
 
 def delay_pipeline(**overrides) -> Pipeline:
     forest = RandomForestClassifier(featuresCol="features_vec", labelCol=DELAY_LABEL, weightCol="weight",
-                                    probabilityCol="probability", **{**FOREST, **overrides})
+                                    probabilityCol="probability", **{**FOREST, **FAST_TREES, **overrides})
     return Pipeline(stages=[VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features_vec"), forest])
 
 
@@ -134,7 +141,7 @@ def scaler_stage(stats_rows: list, features: list[str] = OVERRUN_FEATURES) -> SQ
 def fit_overrun_model(train: DataFrame, stats_rows: list, **overrides) -> PipelineModel:
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in OVERRUN_FEATURES], outputCol="features_vec")
     gbt = GBTRegressor(featuresCol="features_vec", labelCol=OVERRUN_LABEL, predictionCol="predicted_overrun",
-                       **{**BOOSTING, **overrides})
+                       **{**BOOSTING, **BOOSTING_EXECUTION, **overrides})
     return Pipeline(stages=[scaler_stage(stats_rows), assembler, gbt]).fit(train)
 
 

@@ -47,15 +47,16 @@ def _known(dim: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def order_rule_breaches(extract: DataFrame, suppliers: DataFrame, materials: DataFrame) -> DataFrame:
-    """Each extract row tagged with the array of rules it breaks (may be empty).
+    """Each distinct extract row with ``n_copies`` and the array of rules it breaks (may be empty).
 
-    Adds ``n_copies``, the number of identical rows in the extract.
+    Identical rows are first counted with a hash aggregate, which combines a
+    large group of copies map-side, so the rules run once per distinct row.
     """
-    copies = Window.partitionBy(*EXTRACT_COLUMNS)
-    tagged = (extract.select(*EXTRACT_COLUMNS)
+    distinct_rows = extract.select(*EXTRACT_COLUMNS).groupBy(*EXTRACT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n_copies"))
+    tagged = (distinct_rows
               .join(_known(suppliers, "supplier_id", "_s_ok"), "supplier_id", "left")
-              .join(_known(materials, "material_id", "_m_ok"), "material_id", "left")
-              .withColumn("n_copies", F.count(F.lit(1)).over(copies)))
+              .join(_known(materials, "material_id", "_m_ok"), "material_id", "left"))
     q, dq, rq = F.col("quantity"), F.col("delivered_qty"), F.col("rejected_qty")
     bad_receipt = (F.coalesce(dq > q, F.lit(False)) | F.coalesce(rq > dq, F.lit(False))
                    | (F.col("actual_delivery").isNull() & dq.isNotNull())
@@ -71,7 +72,7 @@ def order_rule_breaches(extract: DataFrame, suppliers: DataFrame, materials: Dat
     ]
     broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                       lambda r: r.isNotNull())
-    return tagged.withColumn("rules", broken).drop("_s_ok", "_m_ok")
+    return tagged.withColumn("rules", broken).select(*EXTRACT_COLUMNS, "n_copies", "rules")
 
 
 def validate_extract(extract: DataFrame, suppliers: DataFrame, materials: DataFrame
@@ -79,14 +80,15 @@ def validate_extract(extract: DataFrame, suppliers: DataFrame, materials: DataFr
     """Check every extract row against the order rules.
 
     Returns ``(violations, quarantined, clean)``: one violation row per
-    (order_id, revision, rule) with the number of extract rows breaking it;
-    the extract rows that break at least one rule; and the rows that break none.
-    For ``repeated_row`` the count is the number of copies of the row.
+    (order_id, revision, rule) with the number of extract rows breaking it,
+    exact repeats included (for ``repeated_row``, the number of copies); the
+    distinct extract rows that break at least one rule, each with its number
+    of copies and its rules; and the distinct rows that break none.
     """
     tagged = order_rule_breaches(extract, suppliers, materials)
     violations = (tagged.select("order_id", "revision", "n_copies", F.explode("rules").alias("rule"))
                   .groupBy("order_id", "revision", "rule")
-                  .agg(F.count(F.lit(1)).alias("n_rows")))
+                  .agg(F.sum("n_copies").alias("n_rows")))
     quarantined = tagged.filter(F.size("rules") > 0)
     clean = tagged.filter(F.size("rules") == 0).select(*EXTRACT_COLUMNS)
     return violations, quarantined, clean

@@ -108,8 +108,13 @@ def stock_level_top_k(candidates: DataFrame, k: int) -> DataFrame:
     ending at it. Work is O(levels * k * log levels); each round is an
     equi-join on the level number, checkpointed so plans stay small.
     """
-    level_rows = (candidates.groupBy("available_stock").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("_r", "supplier_id"))), 1, k).alias("_top")))
+    # Keep the k best per level before collecting, so a stock level shared by
+    # many suppliers collects k entries, not all of them (the window's group
+    # limit also cuts each level map-side, before the shuffle).
+    best_k = candidates.withColumn("_n", F.row_number().over(
+        Window.partitionBy("available_stock").orderBy(F.col("_r").asc()))).filter(F.col("_n") <= k)
+    level_rows = (best_k.groupBy("available_stock").agg(
+        F.sort_array(F.collect_list(F.struct("_r", "supplier_id"))).alias("_top")))
     levels = global_row_number(level_rows, [F.col("available_stock").desc()], "_lvl")
     levels = checkpointed(levels.select("_lvl", "available_stock", "_top"))
     n = levels.agg(F.max("_lvl")).first()[0] or 0

@@ -8,10 +8,16 @@ from supplyscope.plans.common import dataset_root, tables, with_facts
 from supplyscope.streaming.order_feed import OrderFeed, read_extract_stream
 
 
+# Bumped when the stream's stateful plan changes, so a checkpoint written by an
+# incompatible plan is never resumed.
+ORDER_FEED_VERSION = 2
+
+
 def order_feed(spark: SparkSession, data_dir: str) -> OrderFeed:
     """Run the order-feed stream of this dataset over everything available, then return it."""
     t = tables(spark, data_dir)
-    feed = OrderFeed(dataset_root(spark, data_dir) + "/streams/order_feed", t.suppliers, t.materials)
+    root = dataset_root(spark, data_dir) + f"/streams/order_feed-v{ORDER_FEED_VERSION}"
+    feed = OrderFeed(root, t.suppliers, t.materials)
     feed.run(read_extract_stream(spark, data_dir, file_glob="purchase_orders.parquet"))
     return feed
 

@@ -43,17 +43,37 @@ CHANGE_SCHEMA = "sign int, payload string"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _best_per_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per order_id the row with the highest revision (rows without a revision are ignored)."""
+    pdf = pdf[pdf["revision"].notna()]
+    return pdf.sort_values("revision", ascending=False, kind="stable").drop_duplicates("order_id")
+
+
+def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side step: within one input partition keep only each order's best row.
+
+    Copies and superseded revisions are dropped before the shuffle to the
+    stateful step, so a large group of copies of one order sends one row per
+    partition, not all of them.
+    """
+    best = None
+    for pdf in batches:
+        best = _best_per_order(pdf if best is None else pd.concat([best, pdf], ignore_index=True))
+    if best is not None and len(best):
+        yield best
+
+
 def keep_highest_revision(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Stateful step per order_id: emit (-old, +new) when a higher revision arrives."""
     stored_rev, stored_payload = state.get if state.exists else (None, None)
     best_rev, best_payload = stored_rev, stored_payload
     for pdf in batches:
-        for rev, payload in zip(pdf["revision"], pdf["payload"]):
-            if rev is None or pd.isna(rev):
-                continue
-            rev = int(rev)
-            if best_rev is None or rev > best_rev:
-                best_rev, best_payload = rev, payload
+        pdf = pdf[pdf["revision"].notna()]
+        if not len(pdf):
+            continue
+        top = pdf.loc[pdf["revision"].idxmax()]
+        if best_rev is None or int(top["revision"]) > best_rev:
+            best_rev, best_payload = int(top["revision"]), top["payload"]
     if best_rev is None or (best_rev == stored_rev and best_payload == stored_payload):
         return
     rows = []
@@ -68,7 +88,8 @@ def order_changes(extract_stream: DataFrame) -> DataFrame:
     """Signed changes of the current-order table from a stream of extract rows."""
     payload = F.to_json(F.struct(*EXTRACT_COLUMNS), JSON_OPTIONS)
     keyed = extract_stream.select("order_id", "revision", payload.alias("payload"))
-    return keyed.groupBy("order_id").applyInPandasWithState(
+    reduced = keyed.mapInPandas(reduce_partition, "order_id string, revision int, payload string")
+    return reduced.groupBy("order_id").applyInPandasWithState(
         keep_highest_revision, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
