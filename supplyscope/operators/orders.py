@@ -163,3 +163,24 @@ def cost_overrun(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
 def delivered(facts: DataFrame) -> DataFrame:
     """Facts of orders that have arrived."""
     return facts.filter(F.col("actual_delivery").isNotNull())
+
+
+# Days added to the distance-based lead time to get the promised delivery date.
+PROMISE_BUFFER_DAYS = 2
+
+
+def promised_delivery(current: DataFrame, suppliers: DataFrame, buffer_days: int = PROMISE_BUFFER_DAYS) -> DataFrame:
+    """Promised delivery by the lead-time rule, next to the date the order records.
+
+    Lead time is one day per 200 km of supplier distance, truncated, plus a
+    buffer; the gap is the recorded expected date minus the promised one.
+    """
+    sup = suppliers.select("supplier_id", "distance_km")
+    lead = (F.floor(F.col("distance_km") / 200.0) + buffer_days).cast("int")
+    return (current.select("order_id", "supplier_id", "order_date", "expected_delivery")
+            .join(sup, "supplier_id", "inner")
+            .withColumn("lead_time_days", lead)
+            .withColumn("promised_delivery", F.date_add(F.col("order_date"), F.col("lead_time_days")))
+            .withColumn("promise_gap_days", F.datediff(F.col("expected_delivery"), F.col("promised_delivery")))
+            .select("order_id", "supplier_id", "order_date", "lead_time_days", "promised_delivery",
+                    "expected_delivery", "promise_gap_days"))

@@ -180,3 +180,23 @@ def dataset_profile(facts: DataFrame, suppliers: DataFrame, materials: DataFrame
     for _, d in dims:
         out = out.unionByName(d)
     return out
+
+
+def spend_pivot(facts: DataFrame, suppliers: DataFrame, months: list[str]) -> DataFrame:
+    """Supplier name x order month spend matrix, months as columns, gaps as 0.
+
+    ``months`` fixes the columns (and spares Spark a pass to find them).
+    """
+    named = (facts.filter(F.col("total_cost").isNotNull())
+             .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "inner")
+             .withColumn("order_month", month_label(F.col("order_date"))))
+    wide = (named.groupBy("supplier_name").pivot("order_month", months)
+            .agg(F.sum(F.col("total_cost").cast("decimal(38,2)"))))
+    return wide.select("supplier_name", *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in months])
+
+
+def spend_months(facts: DataFrame) -> list[str]:
+    """The order months with a known cost, sorted: at most one per calendar month of history."""
+    rows = (facts.filter(F.col("total_cost").isNotNull())
+            .select(month_label(F.col("order_date")).alias("m")).distinct().orderBy("m").collect())
+    return [r.m for r in rows]

@@ -249,3 +249,20 @@ def predict_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
     over = F.greatest(F.col("predicted_overrun"), F.lit(0.0))
     return scored.select("scenario_id", "supplier_id", baseline.alias("baseline_cost"),
                          over.alias("predicted_overrun"), (baseline + over).alias("total_cost"))
+
+
+def supplier_month_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P(late) of every supplier in every calendar month at its median order quantity.
+
+    Suppliers x 12 rows: the per-supplier view for comparing delay risk
+    across suppliers without pairing every question with every supplier.
+    """
+    t = tables(spark, data_dir)
+    medians = (facts(spark, data_dir).groupBy("supplier_id")
+               .agg(F.percentile_approx("quantity", 0.5, 10_000).alias("quantity")))
+    months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")
+    grid = medians.select("supplier_id", "quantity", months).withColumn("scenario_id", F.lit(None).cast("long"))
+    rows = feat.delay_question_rows(grid, t.suppliers)
+    scored = training.p_late(delay_model(spark, data_dir), rows)
+    return scored.select("supplier_id", "month", "quantity", "weather_risk", "p_late",
+                         (F.bround(F.col("p_late") * 1000.0, 0) / 10.0).alias("delay_pct"))

@@ -95,3 +95,20 @@ SELECT f.order_id, f.supplier_id, f.quantity * s.price_per_unit + f.transport_co
 FROM facts f JOIN suppliers s USING (supplier_id)
 """)
 
+
+
+def promised_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised delivery date by the lead-time rule for every current order."""
+    t = tables(spark, data_dir)
+    return orders.promised_delivery(orders.current_orders(t.extract), t.suppliers)
+
+
+# Promised delivery and its gap to the recorded expected date.
+PROMISED_DELIVERY_SQL = with_facts("""
+SELECT c.order_id, c.supplier_id, c.order_date, CAST(floor(s.distance_km / 200.0) + 2 AS INTEGER) AS lead_time_days,
+       CAST(c.order_date + CAST(floor(s.distance_km / 200.0) + 2 AS INTEGER) AS DATE) AS promised_delivery,
+       c.expected_delivery,
+       CAST(date_diff('day', CAST(c.order_date + CAST(floor(s.distance_km / 200.0) + 2 AS INTEGER) AS DATE),
+                      c.expected_delivery) AS INTEGER) AS promise_gap_days
+FROM cur c JOIN suppliers s USING (supplier_id)
+""")

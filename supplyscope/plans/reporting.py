@@ -202,3 +202,17 @@ UNION ALL SELECT 'jit_triggered', coalesce(sum(jit_triggered), 0) FROM facts
 UNION ALL SELECT 'peak_orders', count(*) FILTER (WHERE season = 'Peak') FROM facts
 UNION ALL SELECT 'normal_orders', count(*) FILTER (WHERE season = 'Normal') FROM facts
 """)
+
+
+def spend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier x month spend matrix with one column per order month."""
+    f = facts(spark, data_dir)
+    return reports.spend_pivot(f, tables(spark, data_dir).suppliers, reports.spend_months(f))
+
+
+# Spend per supplier name and order month, the long form of the matrix.
+SUPPLIER_MONTH_SPEND_SQL = with_facts("""
+SELECT s.supplier_name, strftime(f.order_date, '%Y-%m') AS order_month,
+       CAST(sum(CAST(f.total_cost AS DECIMAL(38,2))) AS DOUBLE) AS total_cost
+FROM facts f JOIN suppliers s USING (supplier_id) WHERE f.total_cost IS NOT NULL GROUP BY 1, 2
+""")

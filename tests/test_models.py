@@ -170,3 +170,15 @@ def test_shap_equals_brute_force_on_a_small_forest(spark, d, tmp_path):
     scored = [r.p_late for r in training.p_late(model, spark.createDataFrame(
         [tuple(map(float, r)) for r in x], feat.DELAY_FEATURES)).collect()]
     assert np.allclose(treeshap.predict(forest, x), scored, atol=1e-12)
+
+
+def test_supplier_month_delay_profile(spark, d):
+    prof = modeling.supplier_month_delay_profile(spark, d)
+    rows = prof.collect()
+    suppliers = {r.supplier_id for r in rows}
+    assert len(rows) == 12 * len(suppliers)
+    assert all(0.0 <= r.p_late <= 1.0 and r.delay_pct == round(100 * r.p_late, 1) for r in rows)
+    # Months with the same weather risk give the same probability for a supplier.
+    by = {(r.supplier_id, r.month): r.p_late for r in rows}
+    s = next(iter(suppliers))
+    assert by[(s, 1)] == by[(s, 2)]

@@ -9,13 +9,14 @@ from __future__ import annotations
 import pytest
 
 from supplyscope.plans import forecasting, orders, reporting, scorecard, sourcing, stock
-from tests.conftest import check_against_sql, data_dir
+from tests.conftest import check_against_sql, data_dir, duck
 
 CASES = [
     (orders, "purchase_order_load", "PURCHASE_ORDER_LOAD_SQL"),
     (orders, "purchase_order_validation", "PURCHASE_ORDER_VALIDATION_SQL"),
     (orders, "order_enrichment", "ORDER_ENRICHMENT_SQL"),
     (orders, "cost_overrun", "COST_OVERRUN_SQL"),
+    (orders, "promised_delivery", "PROMISED_DELIVERY_SQL"),
     (reporting, "overview_kpis", "OVERVIEW_KPIS_SQL"),
     (reporting, "delivery_breakdown", "DELIVERY_BREAKDOWN_SQL"),
     (reporting, "monthly_spend", "MONTHLY_SPEND_SQL"),
@@ -70,3 +71,18 @@ def test_cost_breakdown_parts(spark, folder):
     df = sourcing.cost_breakdown(spark, d)
     assert df.filter("explanation IS NULL").count() == 0
     check_against_sql(df.drop("explanation"), sourcing.COST_BREAKDOWN_PARTS_SQL, d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spend_pivot_matches_long_form(spark, folder):
+    d = data_dir(folder)
+    piv = reporting.spend_pivot(spark, d)
+    expected, _ = duck(reporting.SUPPLIER_MONTH_SPEND_SQL, d)
+    long = {(name, month): value for name, month, value in expected}
+    months = piv.columns[1:]
+    assert months == sorted({m for _, m in long})
+    rows = piv.collect()
+    assert len(rows) == len({n for n, _ in long})
+    for r in rows:
+        for m in months:
+            assert abs(r[m] - long.get((r.supplier_name, m), 0.0)) < 1e-6
