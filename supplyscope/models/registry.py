@@ -50,6 +50,23 @@ def saved(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_fingerprint(spark: SparkSession, path: str) -> str:
+    """Hash of every file below ``path`` (name, size, modification time)."""
+    fs, root = _fs(spark, path)
+    parts = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def table_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder written by Spark at ``path`` is complete."""
+    fs, p = _fs(spark, path + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -27,9 +27,20 @@ def delay_forest(spark: SparkSession, data_dir: str) -> treeshap.Forest:
 
 
 def delay_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered order and feature, the Shapley contribution to P(late)."""
-    rows = modeling.delay_features(spark, data_dir)
-    return treeshap.explain(rows, delay_forest(spark, data_dir), feat.DELAY_FEATURES, "order_id")
+    """Per delivered order and feature, the Shapley contribution to P(late).
+
+    The values belong to one saved model and one input, so they are written
+    once next to the model, under the model files' fingerprint, and read back
+    by later jobs; refitting the model gives a new fingerprint.
+    """
+    forest = delay_forest(spark, data_dir)
+    model_dir = registry.model_path(spark, data_dir, "delay")
+    path = f"{model_dir}-shap/{registry.folder_fingerprint(spark, model_dir)}"
+    if not registry.table_saved(spark, path):
+        rows = modeling.delay_features(spark, data_dir)
+        shap = treeshap.explain(rows, forest, feat.DELAY_FEATURES, "order_id")
+        shap.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def importance(shap: DataFrame) -> DataFrame:

@@ -76,19 +76,27 @@ def delay_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CV_FOLDS = 5
+# Folds fitted at the same time: each fit is a chain of Spark jobs that does
+# not keep every core busy, so the scheduler interleaves them.
+CV_PARALLELISM = 5
 
 
 def cross_validate_delay(spark: SparkSession, data_dir: str, folds: int = CV_FOLDS, **forest) -> DataFrame:
     """Stratified k-fold accuracy of the forest on all delay rows, with mean and population std."""
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = registry.checkpointed(splits.stratified_folds(delay_features(spark, data_dir), k=folds))
-    per_fold = None
-    for k in range(1, folds + 1):
+
+    def fold_accuracy(k: int):
         train = rows.filter(F.col("fold") != k)
         model = training.fit_delay_model(training.with_weights(train, training.class_weights(train)), **forest)
-        acc = training.accuracy(_score_delay(model, rows.filter(F.col("fold") == k))).select(
-            F.lit(k).alias("fold"), F.col("rows").cast("long").alias("rows"), "accuracy")
-        per_fold = acc if per_fold is None else per_fold.unionByName(acc)
-    per_fold = registry.checkpointed(per_fold)
+        r = training.accuracy(_score_delay(model, rows.filter(F.col("fold") == k))).first()
+        return k, int(r["rows"]), float(r["accuracy"])
+
+    with ThreadPoolExecutor(max_workers=min(CV_PARALLELISM, folds)) as pool:
+        results = sorted(pool.map(fold_accuracy, range(1, folds + 1)))
+    # Five (fold, rows, accuracy) figures: a bounded result assembled on the driver.
+    per_fold = spark.createDataFrame(results, "fold int, rows long, accuracy double")
     summary = per_fold.agg(F.lit(0).alias("fold"), F.sum("rows").cast("long").alias("rows"),
                            F.avg("accuracy").alias("accuracy"), F.stddev_pop("accuracy").alias("std_accuracy"))
     return (per_fold.withColumn("std_accuracy", F.lit(None).cast("double"))
@@ -154,26 +162,38 @@ def train_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- one training run ---------------------------------------------------------------
 
 def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save all three models; refresh the scorecard and forecast in the same run."""
+    """Train, evaluate and save all three models; refresh the scorecard and forecast in the same run.
+
+    The delay, overrun and cost fits are independent chains of Spark jobs and
+    run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from supplyscope.plans import forecasting, scorecard
 
-    delay_scores = train_delay_model(spark, data_dir)
-    acc = training.accuracy(delay_scores).select(F.lit("delay").alias("model"), F.lit("accuracy").alias("metric"),
-                                                 F.col("accuracy").alias("value"))
-    cv = cross_validate_delay(spark, data_dir).filter(F.col("fold") == 0)
-    cv_rows = cv.select(F.inline(F.array(
-        F.struct(F.lit("delay").alias("model"), F.lit("cv_mean").alias("metric"), F.col("accuracy").alias("value")),
-        F.struct(F.lit("delay").alias("model"), F.lit("cv_std").alias("metric"),
-                 F.col("std_accuracy").alias("value")))))
-    over = train_overrun_model(spark, data_dir)
-    over_metrics = training.regression_metrics(over, "cost_overrun", "predicted_overrun").select(
-        F.lit("overrun").alias("model"), "metric", "value")
-    train_cost_model(spark, data_dir)
-    cost_rows = _cost_train(spark, data_dir).agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.lit("cost").alias("model"), F.lit("train_rows").alias("metric"), "value")
+    def delay_metrics():
+        scores = registry.checkpointed(train_delay_model(spark, data_dir))
+        acc = training.accuracy(scores).first()["accuracy"]
+        cv = {r.fold: r for r in cross_validate_delay(spark, data_dir).collect()}[0]
+        return [("delay", "accuracy", float(acc)), ("delay", "cv_mean", float(cv.accuracy)),
+                ("delay", "cv_std", float(cv.std_accuracy))]
+
+    def overrun_metrics():
+        scores = registry.checkpointed(train_overrun_model(spark, data_dir))
+        m = training.regression_metrics(scores, "cost_overrun", "predicted_overrun").collect()
+        return [("overrun", r.metric, float(r.value) if r.value is not None else None) for r in m]
+
+    def cost_metrics():
+        train_cost_model(spark, data_dir)
+        return [("cost", "train_rows", float(_cost_train(spark, data_dir).count()))]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = [pool.submit(f) for f in (delay_metrics, overrun_metrics, cost_metrics)]
+        metrics = [row for p in parts for row in p.result()]
     scorecard.supplier_scorecard_refresh(spark, data_dir)
     forecasting.demand_forecast_refresh(spark, data_dir)
-    return registry.checkpointed(acc.unionByName(cv_rows).unionByName(over_metrics).unionByName(cost_rows))
+    # Six evaluation figures: a bounded result assembled on the driver.
+    return spark.createDataFrame(metrics, "model string, metric string, value double")
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
