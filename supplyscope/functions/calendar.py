@@ -22,7 +22,9 @@ PEAK_MONTHS = (10, 11, 12)
 
 
 def _lookup(values: tuple, month: Column) -> Column:
-    return F.try_element_at(F.array(*[F.lit(v) for v in values]), month.cast("int"))
+    """Value for month 1..12; null for a null or out-of-range month (index 0 included)."""
+    m = month.cast("int")
+    return F.when(m.between(1, len(values)), F.element_at(F.array(*[F.lit(v) for v in values]), m))
 
 
 def weather_risk(month: Column, default: float | None = None) -> Column:

@@ -200,3 +200,12 @@ def test_enrichment_nulls_and_early_delivery(spark, suppliers):
     assert got["C"].delay_days == 7 and got["C"].backup_used == 1 and got["C"].storage_cost == 49.0
     assert got["C"].partial_delivery == 1 and got["C"].quality_issue == 1 and got["C"].total_cost is None
     assert got["C"].weather_risk == 0.40
+
+
+def test_question_features_with_odd_months(spark, suppliers):
+    from supplyscope.models.features import delay_question_rows
+
+    q = spark.createDataFrame([(1, "S4", 500, 0), (2, "S4", 500, 13), (3, "S4", 500, None), (4, "S4", 500, 7),
+                               (5, "S404", 500, 7)], "scenario_id long, supplier_id string, quantity long, month int")
+    got = {r.scenario_id: (r.weather_risk, r.transport_cost) for r in delay_question_rows(q, suppliers).collect()}
+    assert got == {1: (0.1, 150.0), 2: (0.1, 150.0), 3: (0.1, 150.0), 4: (0.4, 150.0)}
