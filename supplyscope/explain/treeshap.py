@@ -152,8 +152,11 @@ def explain(df: DataFrame, forest: Forest, features: list[str], key: str,
     bc = spark.sparkContext.broadcast(forest)
     cells = [f"_cell_{c}" for c in features]
     keyed = df.select(key, *[F.col(c).cast("double").alias(c) for c in features], *cell_columns(forest, features))
-    # One representative feature vector per distinct cell.
-    reps = keyed.groupBy(*cells).agg(*[F.min(c).alias(c) for c in features])
+    # One representative feature vector per distinct cell. The cell table is
+    # small in bytes but heavy in compute, so it is spread over all cores
+    # instead of letting adaptive execution coalesce it into a few tasks.
+    reps = (keyed.groupBy(*cells).agg(*[F.min(c).alias(c) for c in features])
+            .repartition(2 * spark.sparkContext.defaultParallelism))
     out_schema = ", ".join([f"{c} int" for c in cells] + [f"_phi{i} double" for i in range(len(features))])
 
     def run(batches):

@@ -21,7 +21,7 @@ from supplyscope.sources.tables import table_path
 MODEL_INPUTS = ("purchase_orders", "suppliers", "materials")
 # Bumped when features, splits or model settings change, so saved models of an
 # older definition are not reused.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 __all__ = ["checkpointed", "load_or_fit", "model_path", "save", "saved"]
 

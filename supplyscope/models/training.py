@@ -37,6 +37,17 @@ BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "lossType": "squar
 BOOSTING_EXECUTION = {"checkpointInterval": 10}
 
 
+def spread(rows: DataFrame, key: str = "order_id") -> DataFrame:
+    """Training rows hash-partitioned by ``key`` over all cores and sorted within partitions.
+
+    MLlib trains one task per partition, and small inputs often arrive in a
+    single partition; sorting fixes each partition's row order, so seeded
+    bootstrap samples repeat from run to run.
+    """
+    n = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n, key).sortWithinPartitions(key)
+
+
 # --- delay classifier -------------------------------------------------------------
 
 def class_weights(train: DataFrame, label: str = DELAY_LABEL) -> DataFrame:
@@ -60,7 +71,8 @@ def delay_pipeline(**overrides) -> Pipeline:
 
 
 def fit_delay_model(train_weighted: DataFrame, **overrides) -> PipelineModel:
-    return delay_pipeline(**overrides).fit(train_weighted.withColumn(DELAY_LABEL, F.col(DELAY_LABEL).cast("double")))
+    rows = spread(train_weighted.withColumn(DELAY_LABEL, F.col(DELAY_LABEL).cast("double")))
+    return delay_pipeline(**overrides).fit(rows)
 
 
 def p_late(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ def fit_overrun_model(train: DataFrame, stats_rows: list, **overrides) -> Pipeli
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in OVERRUN_FEATURES], outputCol="features_vec")
     gbt = GBTRegressor(featuresCol="features_vec", labelCol=OVERRUN_LABEL, predictionCol="predicted_overrun",
                        **{**BOOSTING, **BOOSTING_EXECUTION, **overrides})
-    return Pipeline(stages=[scaler_stage(stats_rows), assembler, gbt]).fit(train)
+    return Pipeline(stages=[scaler_stage(stats_rows), assembler, gbt]).fit(spread(train))
 
 
 def predict_overrun(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -171,7 +183,7 @@ def fit_cost_model(train: DataFrame) -> PipelineModel:
     ols = LinearRegression(featuresCol="features_vec", labelCol=COST_LABEL, predictionCol="predicted_cost",
                            solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                            standardization=False)
-    return Pipeline(stages=[assembler, ols]).fit(train)
+    return Pipeline(stages=[assembler, ols]).fit(spread(train))
 
 
 def cost_coefficients(model: PipelineModel, spark) -> DataFrame:

@@ -182,3 +182,14 @@ def test_supplier_month_delay_profile(spark, d):
     by = {(r.supplier_id, r.month): r.p_late for r in rows}
     s = next(iter(suppliers))
     assert by[(s, 1)] == by[(s, 2)]
+
+
+def test_forest_fit_is_repeatable(spark, d):
+    split = splits.stratified_split(modeling.delay_features(spark, d))
+    train = split.filter("side = 'train'")
+    weighted = training.with_weights(train, training.class_weights(train))
+    test = split.filter("side = 'test'").limit(300)
+    a = training.p_late(training.fit_delay_model(weighted, numTrees=10), test).select("order_id", "p_late")
+    b = training.p_late(training.fit_delay_model(weighted.repartition(3), numTrees=10), test).select(
+        "order_id", F.col("p_late").alias("q"))
+    assert a.join(b, "order_id").filter(F.col("p_late") != F.col("q")).count() == 0
