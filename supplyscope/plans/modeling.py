@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.models import features as feat
 from supplyscope.models import registry, splits, training
-from supplyscope.plans.common import facts, tables
+from supplyscope.plans.common import facts, tables, with_facts
 
 # Probability above which a delivery is predicted late.
 DECISION_THRESHOLD = 0.5
@@ -25,6 +25,21 @@ def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.delay_rows(training_facts(spark, data_dir))
 
 
+# Delay feature rows of delivered orders with supplier attributes.
+DELAY_FEATURES_SQL = with_facts("""
+SELECT order_id, distance_km, quantity, price_per_unit, reliability_score, geopolitical_risk, strike_risk,
+       transport_cost, weather_risk,
+       [CAST(distance_km AS DOUBLE), CAST(quantity AS DOUBLE), price_per_unit, reliability_score, geopolitical_risk,
+        strike_risk, transport_cost, weather_risk] AS features, delayed
+FROM (SELECT f.order_id, s.distance_km, f.quantity, s.price_per_unit, s.reliability_score, s.geopolitical_risk,
+             s.strike_risk, f.transport_cost, f.weather_risk, f.delayed
+      FROM facts f JOIN suppliers s USING (supplier_id) WHERE f.actual_delivery IS NOT NULL)
+WHERE distance_km IS NOT NULL AND quantity IS NOT NULL AND price_per_unit IS NOT NULL
+  AND reliability_score IS NOT NULL AND geopolitical_risk IS NOT NULL AND strike_risk IS NOT NULL
+  AND transport_cost IS NOT NULL AND weather_risk IS NOT NULL AND delayed IS NOT NULL
+""")
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.holdout_split(delay_features(spark, data_dir)).select("order_id", "side")
 

@@ -48,7 +48,7 @@ SELECT 'On-Time' AS status, CAST(n - d AS BIGINT) AS order_count FROM k
 UNION ALL SELECT 'Delayed', CAST(d AS BIGINT) FROM k
 UNION ALL SELECT 'Partial Delivery', CAST(p AS BIGINT) FROM k
 UNION ALL SELECT 'Quality Issue', CAST(q AS BIGINT) FROM k
-""").replace("\n, k AS", ", k AS", 1)
+""")
 
 
 def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:

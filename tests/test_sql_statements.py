@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from supplyscope.plans import forecasting, orders, reporting, scorecard, sourcing, stock
+from supplyscope.plans import forecasting, modeling, orders, reporting, scorecard, sourcing, stock
 from tests.conftest import check_against_sql, data_dir, duck
 
 CASES = [
@@ -55,6 +55,7 @@ CASES = [
     (sourcing, "split_coverage", "SPLIT_COVERAGE_SQL"),
     (sourcing, "supplier_failure_plan", "SUPPLIER_FAILURE_PLAN_SQL"),
     (sourcing, "unresolved_request_keys", "UNRESOLVED_REQUEST_KEYS_SQL"),
+    (modeling, "delay_features", "DELAY_FEATURES_SQL"),
 ]
 
 
