@@ -27,8 +27,8 @@ def supplier_scorecard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Scorecard: delivery statistics, rates, health score and grade per supplier.
-SUPPLIER_STATS_SQL = with_facts("""
+# Scorecard CTEs ending in ``stats``: delivery statistics, rates, health score and grade per supplier.
+_STATS_CTES = """
 , d AS (
   SELECT f.*, f.total_cost - (f.quantity * s.price_per_unit + f.transport_cost) AS cost_overrun
   FROM facts f JOIN suppliers s USING (supplier_id) WHERE f.actual_delivery IS NOT NULL),
@@ -50,22 +50,27 @@ h AS (
          + 10 * (1 - strike_risk) + 15 * quality_score
          + 5 * CASE WHEN avg_overrun IS NULL THEN NULL WHEN m.m = 0 THEN 0.0 ELSE least(greatest(1 - avg_overrun / m.m, 0.0), 1.0) END) * 1e2, 0) / 1e2
          AS health_score
-  FROM b, (SELECT max(avg_overrun) + 1 AS m FROM b) m)
+  FROM b, (SELECT max(avg_overrun) + 1 AS m FROM b) m),
+stats AS (
 SELECT supplier_id, total_orders, delayed_orders, avg_delay_days, avg_total_cost, partial_deliveries,
        quality_issues, backup_activations, avg_overrun, supplier_name, reliability_score, geopolitical_risk,
        strike_risk, available_stock, quality_score, delay_rate, partial_rate, quality_issue_rate, health_score,
        CASE WHEN health_score IS NULL THEN NULL WHEN health_score >= 80 THEN 'A - Low Risk'
             WHEN health_score >= 65 THEN 'B - Medium Risk' WHEN health_score >= 50 THEN 'C - High Risk'
             ELSE 'D - Very High Risk' END AS grade
-FROM h
-""")
+FROM h)
+"""
 
-SUPPLIER_SCORECARD_REFRESH_SQL = SUPPLIER_STATS_SQL
+
+def with_stats(body: str) -> str:
+    """A statement over ``facts`` and ``stats`` (the scorecard)."""
+    return with_facts(_STATS_CTES + body)
 
 
-def _over_stats(body: str) -> str:
-    return SUPPLIER_STATS_SQL.replace("\nSELECT supplier_id, total_orders", ", stats AS (\nSELECT supplier_id, "
-                                      "total_orders", 1) + ")\n" + body
+# Scorecard rows.
+SUPPLIER_STATS_SQL = with_stats("SELECT * FROM stats")
+
+SUPPLIER_SCORECARD_REFRESH_SQL = SUPPLIER_STATS_SQL
 
 
 def supplier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def supplier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Ten scorecard columns shown to buyers.
-SUPPLIER_COMPARISON_SQL = _over_stats("SELECT " + ", ".join(sup.COMPARISON_COLUMNS) + " FROM stats")
+SUPPLIER_COMPARISON_SQL = with_stats("SELECT " + ", ".join(sup.COMPARISON_COLUMNS) + " FROM stats")
 
 
 def high_risk_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def high_risk_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Suppliers with delay rate above .35.
-HIGH_RISK_SUPPLIERS_SQL = _over_stats(
+HIGH_RISK_SUPPLIERS_SQL = with_stats(
     "SELECT supplier_id, supplier_name, delay_rate, health_score, grade FROM stats WHERE delay_rate > 0.35")
 
 
@@ -90,7 +95,7 @@ def supplier_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Scorecard figures with location, distance and reliability.
-SUPPLIER_SUMMARY_VIEW_SQL = _over_stats("""
+SUPPLIER_SUMMARY_VIEW_SQL = with_stats("""
 SELECT st.supplier_name, st.health_score, st.grade, st.delay_rate, st.quality_issue_rate, st.avg_total_cost,
        st.avg_delay_days, s.location, s.distance_km, s.reliability_score
 FROM stats st JOIN suppliers s USING (supplier_id)
@@ -102,7 +107,7 @@ def supplier_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Five radar axes per supplier.
-SUPPLIER_RADAR_SQL = _over_stats("""
+SUPPLIER_RADAR_SQL = with_stats("""
 SELECT supplier_id, 'Reliability' AS axis, 100 * reliability_score AS value FROM stats
 UNION ALL SELECT supplier_id, 'On-Time Rate', 100 * (1 - delay_rate) FROM stats
 UNION ALL SELECT supplier_id, 'Geo Stability', 100 * (1 - geopolitical_risk) FROM stats
@@ -120,7 +125,7 @@ def supplier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Health, delay and cost rankings.
-SUPPLIER_LEADERBOARD_SQL = _over_stats("""
+SUPPLIER_LEADERBOARD_SQL = with_stats("""
 SELECT supplier_id, supplier_name, health_score, delay_rate, avg_total_cost,
        CAST(row_number() OVER (ORDER BY health_score DESC NULLS LAST, supplier_id) AS INTEGER) AS health_rank,
        CAST(row_number() OVER (ORDER BY delay_rate DESC NULLS LAST, supplier_id) AS INTEGER) AS delay_rank,
@@ -134,7 +139,7 @@ def best_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The healthiest scored supplier with its lead time.
-BEST_SUPPLIER_SQL = _over_stats("""
+BEST_SUPPLIER_SQL = with_stats("""
 SELECT st.supplier_id, st.supplier_name, st.health_score, s.distance_km,
        CAST(floor(s.distance_km / 200) + 2 AS INTEGER) AS lead_time_days
 FROM stats st JOIN suppliers s USING (supplier_id)

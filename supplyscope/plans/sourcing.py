@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import sourcing as so
 from supplyscope.plans.common import dataset_root, tables
-from supplyscope.plans.scorecard import SUPPLIER_STATS_SQL, supplier_stats
+from supplyscope.plans.scorecard import supplier_stats, with_stats
 from supplyscope.session import checkpointed
 from supplyscope.sources import store
 
@@ -15,11 +15,6 @@ def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return so.requests_of(tables(spark, data_dir).sourcing_requests, kind)
 
 
-def _over_stats(body: str) -> str:
-    return SUPPLIER_STATS_SQL.replace("\nSELECT supplier_id, total_orders", ", stats AS (\nSELECT supplier_id, "
-                                      "total_orders", 1) + ")\n" + body
-
-
 def cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return so.cost_breakdown(_requests(spark, data_dir, "cost"), tables(spark, data_dir).suppliers)
 
@@ -46,7 +41,7 @@ def backup_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Four healthiest other suppliers per delay question.
-BACKUP_SUPPLIERS_SQL = _over_stats("""
+BACKUP_SUPPLIERS_SQL = with_stats("""
 SELECT scenario_id, CAST(backup_rank AS INTEGER) AS backup_rank, supplier_id, supplier_name, health_score, grade,
        available_stock, delay_rate
 FROM (SELECT r.scenario_id, st.*, row_number() OVER (PARTITION BY r.scenario_id
@@ -73,7 +68,7 @@ def viable_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Up to three healthiest alternatives with enough stock, by brute force over all pairs.
-VIABLE_ALTERNATIVES_SQL = _over_stats(_ALTERNATIVES + """
+VIABLE_ALTERNATIVES_SQL = with_stats(_ALTERNATIVES + """
 SELECT scenario_id, CAST(alt_rank AS INTEGER) AS alt_rank, supplier_id, supplier_name, health_score, grade,
        available_stock, delay_rate
 FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id ORDER BY health_score DESC, supplier_id) AS alt_rank
@@ -100,9 +95,13 @@ split AS (
   FROM walk WHERE prior < quantity)
 """
 
+def _with_split(body: str) -> str:
+    """A statement over ``alt`` (every other scored supplier per failure) and ``split``."""
+    return with_stats(_ALTERNATIVES + _SPLIT + body)
+
+
 # Greedy split by brute force: a running stock sum per question over all pairs.
-ORDER_SPLIT_SQL = _over_stats(_ALTERNATIVES + _SPLIT
-                              + "SELECT * FROM split")
+ORDER_SPLIT_SQL = _with_split("SELECT * FROM split")
 
 
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ _COVERAGE = """
 """
 
 # Units covered by the greedy split.
-SPLIT_COVERAGE_SQL = ORDER_SPLIT_SQL.replace("SELECT * FROM split", _COVERAGE + "SELECT * FROM cov")
+SPLIT_COVERAGE_SQL = _with_split(_COVERAGE + "SELECT * FROM cov")
 
 
 def supplier_failure_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +137,7 @@ def supplier_failure_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # One row per failure question.
-SUPPLIER_FAILURE_PLAN_SQL = ORDER_SPLIT_SQL.replace("SELECT * FROM split", _COVERAGE + """
+SUPPLIER_FAILURE_PLAN_SQL = _with_split(_COVERAGE + """
 , via AS (
   SELECT scenario_id, alt_rank, supplier_id
   FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id ORDER BY health_score DESC, supplier_id) AS alt_rank

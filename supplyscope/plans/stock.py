@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscope.operators import inventory as inv
 from supplyscope.operators.suppliers import best_supplier
 from supplyscope.plans.common import dataset_root, tables
-from supplyscope.plans.scorecard import SUPPLIER_STATS_SQL, supplier_stats
+from supplyscope.plans.scorecard import supplier_stats, with_stats
 from supplyscope.sources import store
 
 
@@ -60,11 +60,16 @@ def jit_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.jit_reorder(inv.stockout_alerts(_latest(spark, data_dir)), _best(spark, data_dir))
 
 
+_LATEST_CTE = """
+, latest AS (
+  SELECT * EXCLUDE (_pick) FROM (
+    SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY counted_at DESC) AS _pick FROM inventory)
+  WHERE _pick = 1)
+"""
+
+
 def _with_best(body: str) -> str:
-    stats = SUPPLIER_STATS_SQL.replace("\nSELECT supplier_id, total_orders", ", stats AS (\nSELECT supplier_id, "
-                                       "total_orders", 1)
-    latest = _LATEST.replace("WITH latest AS", ", latest AS", 1)
-    return stats + ")" + latest + """
+    return with_stats(_LATEST_CTE + """
 , best AS (
   SELECT st.supplier_id, CAST(floor(s.distance_km / 200) + 2 AS INTEGER) AS lead_time_days
   FROM stats st JOIN suppliers s USING (supplier_id)
@@ -77,7 +82,7 @@ j AS (
               WHEN days_left <= lead_time_days + 5 THEN 'order_within' ELSE 'reorder_in' END AS action,
          CAST(days_left - lead_time_days AS BIGINT) AS days_to_order
   FROM sa LEFT JOIN best ON TRUE)
-""" + body
+""" + body)
 
 
 # Reorder timing via the best supplier's lead time.
