@@ -45,30 +45,50 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def _importable_on_workers(spark: SparkSession) -> bool:
+    """Whether Python workers can already import this package (one tiny job)."""
+    def probe(_):
+        import importlib.util
+
+        return importlib.util.find_spec("supplyscope") is not None
+
+    return bool(spark.sparkContext.parallelize([0], 1).map(probe).first())
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
-    Jobs that run Python on executors (``mapInPandas``) refer to functions of
-    this package. Where it is not installed on the workers, a zip of it is
-    written below the shared root and added with ``addPyFile``.
+    Jobs that run Python on executors (``mapInPandas``, stateful streaming)
+    refer to functions of this package. Where workers cannot import it, a
+    zip of it is written below the shared root through the Hadoop file
+    system and added with ``addPyFile``.
     """
+    import hashlib
+    import io
     import os
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_supplyscope_shipped", False):
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = output_path(spark, "pyfiles")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(target, exist_ok=True)
-    zpath = os.path.join(target, f"supplyscope-{os.getpid()}.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zpath)
+    if not _importable_on_workers(spark):
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, files in sorted(os.walk(pkg_dir)):
+                for name in sorted(files):
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        data = buf.getvalue()
+        target = output_path(spark, "pyfiles", f"supplyscope-{hashlib.sha1(data).hexdigest()[:12]}.zip")
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        sc.addPyFile(target)
     sc._supplyscope_shipped = True
