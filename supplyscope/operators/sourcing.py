@@ -245,6 +245,27 @@ def supplier_failure_plan(failure_requests: DataFrame, viable: DataFrame, split:
                     "covered_units", "fully_covered"))
 
 
+# --- resolving references ---------------------------------------------------------
+
+def resolve_references(questions: DataFrame, dim: DataFrame, ref: str, id_col: str, name_col: str,
+                       out: str) -> DataFrame:
+    """Resolve ``ref`` (an id or a name) of each question to a dimension id in column ``out``.
+
+    An exact id match wins; otherwise the smallest id whose name equals the
+    reference exactly. Unresolved references give a null ``out``; list them
+    with a ``left_anti`` join or ``filter(out IS NULL)`` rather than failing
+    the whole batch. Names held by several ids are reduced to one row per
+    name first, so the name join never multiplies questions.
+    """
+    by_id = dim.select(F.col(id_col).alias("_ref"), F.col(id_col).alias("_by_id"))
+    by_name = (dim.groupBy(F.col(name_col).alias("_ref"))
+               .agg(F.min(id_col).alias("_by_name")))
+    return (questions.join(by_id, questions[ref] == by_id["_ref"], "left").drop("_ref")
+            .join(by_name, questions[ref] == by_name["_ref"], "left").drop("_ref")
+            .withColumn(out, F.coalesce(F.col("_by_id"), F.col("_by_name")))
+            .drop("_by_id", "_by_name"))
+
+
 # --- request key checks ---------------------------------------------------------
 
 SUPPLIER_REQUEST_TYPES = ("delay", "overrun", "failure", "cost")

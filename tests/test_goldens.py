@@ -209,3 +209,13 @@ def test_question_features_with_odd_months(spark, suppliers):
                                (5, "S404", 500, 7)], "scenario_id long, supplier_id string, quantity long, month int")
     got = {r.scenario_id: (r.weather_risk, r.transport_cost) for r in delay_question_rows(q, suppliers).collect()}
     assert got == {1: (0.1, 150.0), 2: (0.1, 150.0), 3: (0.1, 150.0), 4: (0.4, 150.0)}
+
+
+def test_resolve_references(spark, suppliers):
+    # Made-up references: an id, a name, a name shared by two ids, a miss and a null.
+    dim = suppliers.unionByName(suppliers.filter("supplier_id = 'S7'").withColumn("supplier_id", F.lit("S70")))
+    q = spark.createDataFrame([(1, "S4"), (2, "Alpha"), (3, "Eta"), (4, "nobody"), (5, None)],
+                              "scenario_id long, ref string")
+    got = {r.scenario_id: r.resolved for r in sourcing.resolve_references(
+        q, dim, "ref", "supplier_id", "supplier_name", "resolved").collect()}
+    assert got == {1: "S4", 2: "S1", 3: "S7", 4: None, 5: None}
