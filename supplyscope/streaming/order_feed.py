@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,24 +65,26 @@ def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def keep_highest_revision(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Stateful step per order_id: emit (-old, +new) when a higher revision arrives."""
+    """Stateful step per order_id: emit (-old, +new) when a higher revision arrives.
+
+    Called once per order with new rows, so it sticks to plain array access.
+    """
     stored_rev, stored_payload = state.get if state.exists else (None, None)
     best_rev, best_payload = stored_rev, stored_payload
     for pdf in batches:
-        pdf = pdf[pdf["revision"].notna()]
-        if not len(pdf):
+        revs = pdf["revision"].to_numpy(dtype="float64", na_value=np.nan)
+        if not len(revs) or np.isnan(revs).all():
             continue
-        top = pdf.loc[pdf["revision"].idxmax()]
-        if best_rev is None or int(top["revision"]) > best_rev:
-            best_rev, best_payload = int(top["revision"]), top["payload"]
-    if best_rev is None or (best_rev == stored_rev and best_payload == stored_payload):
+        i = int(np.nanargmax(revs))
+        if best_rev is None or revs[i] > best_rev:
+            best_rev, best_payload = int(revs[i]), pdf["payload"].iat[i]
+    if best_rev is None or best_rev == stored_rev:
         return
-    rows = []
-    if stored_payload is not None:
-        rows.append((-1, stored_payload))
-    rows.append((1, best_payload))
     state.update((best_rev, best_payload))
-    yield pd.DataFrame(rows, columns=["sign", "payload"])
+    if stored_payload is None:
+        yield pd.DataFrame({"sign": [1], "payload": [best_payload]})
+    else:
+        yield pd.DataFrame({"sign": [-1, 1], "payload": [stored_payload, best_payload]})
 
 
 def order_changes(extract_stream: DataFrame) -> DataFrame:
