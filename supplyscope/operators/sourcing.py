@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions.numeric import round_half_even
-from supplyscope.operators.ranking import SINGLE_TASK_ROWS, global_row_number, running_totals
-from supplyscope.session import checkpointed, ship_package
+from supplyscope.operators.ranking import global_row_number, running_totals
+from supplyscope.session import checkpointed
 
 # Storage days assumed by a cost question that gives none.
 DEFAULT_STORAGE_DAYS = 2.0
@@ -98,38 +98,16 @@ def _merge_top(a: Column, b: Column, k: int) -> Column:
     return F.slice(F.array_sort(F.concat(a, b)), 1, k)
 
 
-def _prefix_top_k_scan(k: int):
-    def scan(pdf):
-        import heapq
-
-        import pandas as pd
-
-        pdf = pdf.sort_values(["_lvl", "_r"], kind="stable")
-        best: list = []
-        out_lvl, out_stock, out_r, out_id = [], [], [], []
-        for lvl, grp in pdf.groupby("_lvl", sort=True):
-            best = heapq.nsmallest(k, best + list(zip(grp["_r"].tolist(), grp["supplier_id"].tolist())))
-            stock = grp["available_stock"].iat[0]
-            for r, sid in best:
-                out_lvl.append(lvl)
-                out_stock.append(stock)
-                out_r.append(r)
-                out_id.append(sid)
-        return pd.DataFrame({"_lvl": out_lvl, "available_stock": out_stock, "_r": out_r, "supplier_id": out_id})
-    return scan
-
-
-def stock_level_top_k(candidates: DataFrame, k: int, single_task_levels: int = SINGLE_TASK_ROWS) -> DataFrame:
+def stock_level_top_k(candidates: DataFrame, k: int) -> DataFrame:
     """For each distinct stock level v, the k best candidates holding at least v.
 
     ``candidates`` has ``_r`` (1 = healthiest) and ``available_stock``.
     Levels are numbered from the largest stock down (``_lvl`` = 1, 2, ...);
-    the answer for level j is the best k of levels 1..j. Up to
-    ``single_task_levels`` levels (counted first) one task scans them in
-    order; beyond that the answer is built by prefix doubling: after round t
-    each level holds the best of the 2**t levels ending at it, so the work is
-    O(levels * k * log levels) in equi-joins on the level number,
-    checkpointed so plans stay small.
+    the answer for level j is the best k of levels 1..j, built by prefix
+    doubling: after round t each level holds the best of the 2**t levels
+    ending at it, so the work is O(levels * k * log levels) in equi-joins on
+    the level number, each round checkpointed so plans stay small. It all
+    stays in the JVM.
     """
     # Keep the k best per level before collecting, so a stock level shared by
     # many suppliers collects k entries, not all of them (the window's group
@@ -141,13 +119,6 @@ def stock_level_top_k(candidates: DataFrame, k: int, single_task_levels: int = S
     levels = global_row_number(level_rows, [F.col("available_stock").desc()], "_lvl")
     levels = checkpointed(levels.select("_lvl", "available_stock", "_top"))
     n = levels.count()
-    if n <= single_task_levels:
-        ship_package(levels.sparkSession)
-        long = levels.select("_lvl", "available_stock", F.inline("_top"))
-        scanned = long.groupBy(F.lit(0).alias("_all")).applyInPandas(
-            _prefix_top_k_scan(k), "_lvl int, available_stock long, _r long, supplier_id string")
-        return checkpointed(scanned.groupBy("_lvl", "available_stock").agg(
-            F.sort_array(F.collect_list(F.struct("_r", "supplier_id"))).alias("_top")))
     step = 1
     for _ in range(math.ceil(math.log2(n)) if n > 1 else 0):
         prev = levels.select((F.col("_lvl") + step).alias("_lvl"), F.col("_top").alias("_prev"))

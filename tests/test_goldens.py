@@ -221,19 +221,16 @@ def test_resolve_references(spark, suppliers):
     assert got == {1: "S4", 2: "S1", 3: "S7", 4: None, 5: None}
 
 
-def test_stock_level_top_k_paths_agree(spark):
+def test_stock_level_top_k_matches_brute_force(spark):
     import random
 
     rnd = random.Random(5)
     # Made-up candidates: many share a few stock levels, the rest are spread.
     rows = [(i + 1, f"X{i}", rnd.choice([100, 200, 300]) if i % 2 else rnd.randint(1, 5000)) for i in range(400)]
     cand = spark.createDataFrame(rows, "_r long, supplier_id string, available_stock long")
-    one = {r._lvl: (r.available_stock, [tuple(x) for x in r._top])
+    got = {r._lvl: (r.available_stock, [tuple(x) for x in r._top])
            for r in sourcing.stock_level_top_k(cand, 4).collect()}
-    doubled = {r._lvl: (r.available_stock, [tuple(x) for x in r._top])
-               for r in sourcing.stock_level_top_k(cand, 4, single_task_levels=0).collect()}
-    assert one == doubled
-    ordered = sorted(rows, key=lambda x: -x[2])
-    for lvl, (stock, top) in one.items():
+    assert len(got) == len({st for _, _, st in rows})
+    for lvl, (stock, top) in got.items():
         expect = sorted((r, s) for r, s, st in rows if st >= stock)[:4]
         assert top == expect
