@@ -1,6 +1,6 @@
 """Feature sets of the three models, from order facts or from what-if questions.
 
-Feature order is part of each model's contract: saved models take their
+Feature order is fixed for each model: saved models take their
 inputs by position.
 """
 
