@@ -84,7 +84,7 @@ def backup_suppliers(delay_requests: DataFrame, stats: DataFrame, k: int = 4) ->
     q = delay_requests.filter(F.col("supplier_id").isNotNull()).select(
         "scenario_id", F.col("supplier_id").alias("_asked"))
     picked = (q.join(F.broadcast(packed), how="inner")
-              .select("scenario_id", F.slice(F.filter("_top", lambda s: s["supplier_id"] != F.col("_asked")), 1, k)
+              .select("scenario_id", F.slice(F.filter("_top", lambda s: ~s["supplier_id"].eqNullSafe(F.col("_asked"))), 1, k)
                       .alias("_picked")))
     return (picked.select("scenario_id", F.posexplode("_picked").alias("_pos", "_s"))
             .select("scenario_id", (F.col("_pos") + 1).cast("int").alias("backup_rank"),
@@ -158,7 +158,7 @@ def viable_alternatives(failure_requests: DataFrame, stats: DataFrame, suppliers
                              {"_levels_before": F.col("_is_level")})
     at_level = counted.filter(F.col("_kind") == 1).select("scenario_id", F.col("_levels_before").alias("_lvl"))
     answered = (req.join(at_level, "scenario_id").join(levels.select("_lvl", "_top"), "_lvl")
-                .select("scenario_id", F.slice(F.filter("_top", lambda s: s["supplier_id"] != F.col("_failed")),
+                .select("scenario_id", F.slice(F.filter("_top", lambda s: ~s["supplier_id"].eqNullSafe(F.col("_failed"))),
                                                1, k).alias("_picked")))
     picked = (answered.select("scenario_id", F.posexplode("_picked").alias("_pos", "_s"))
               .select("scenario_id", "_pos", F.col("_s.supplier_id").alias("supplier_id")))

@@ -102,7 +102,8 @@ def sup_sorted(df, col):
 
 
 def test_failure_alternatives_and_split(spark, stats, suppliers):
-    q = spark.createDataFrame([(1, "S1", 600), (2, "S7", 2000), (3, "S1", 2000), (4, "S1", 100000)],
+    q = spark.createDataFrame([(1, "S1", 600), (2, "S7", 2000), (3, "S1", 2000), (4, "S1", 100000),
+                               (5, None, 1200), (6, "s1 ", 600)],
                               "scenario_id long, supplier_id string, quantity long")
     viable = sourcing.viable_alternatives(q, stats, suppliers)
     by_q = {}
@@ -110,11 +111,15 @@ def test_failure_alternatives_and_split(spark, stats, suppliers):
         by_q.setdefault(r.scenario_id, []).append((r.alt_rank, r.supplier_id))
     assert [s for _, s in sorted(by_q[1])] == ["S4", "S6", "S8"]
     assert 2 not in by_q
+    # No failed supplier, or one that matches no id exactly: every scored supplier competes.
+    assert [s for _, s in sorted(by_q[5])] == ["S1", "S3", "S9"]
+    assert [s for _, s in sorted(by_q[6])] == ["S4", "S1", "S6"]
     split = sourcing.order_split(q, stats, suppliers)
     rows = {}
     for r in split.collect():
         rows.setdefault(r.scenario_id, []).append((r.split_rank, r.supplier_id, r.take))
     assert sorted(rows[3]) == [(1, "S4", 600), (2, "S6", 1100), (3, "S8", 300)]
+    assert sorted(rows[5]) == [(1, "S4", 600), (2, "S1", 600)]
     assert len(rows[4]) == 9 and sum(t for _, _, t in rows[4]) == 11100 - 1200
     cov = {r.scenario_id: (r.covered_units, r.fully_covered) for r in sourcing.split_coverage(q, split).collect()}
     assert cov[3] == (2000, True) and cov[4] == (9900, False)
