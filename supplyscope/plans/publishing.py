@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscope.operators import forecast as fc
 from supplyscope.operators import orders
 from supplyscope.operators import suppliers as sup
+from supplyscope.models import registry
 from supplyscope.plans.common import dataset_root, facts, tables
 from supplyscope.plans.scorecard import supplier_stats
 from supplyscope.sources import catalog, csv_io
@@ -32,8 +33,16 @@ V_INVENTORY_ALERT = ("SELECT material_id, material_name, current_stock, reorder_
                      "FROM {db}.inventory) WHERE _pick = 1")
 
 
+INPUT_PROPERTY = "supplyscope.input"
+PUBLISHED_INPUTS = ("purchase_orders", "suppliers", "materials", "inventory")
+
+
 def publish(spark: SparkSession, data_dir: str, database: str = catalog.DEFAULT_DATABASE) -> None:
-    """Derive the scorecard and forecast first, then replace six tables and three views."""
+    """Derive the scorecard and forecast first, then replace six tables and three views.
+
+    The fingerprint of the input files is recorded as a property of the
+    published order table, so later readers can tell whether it is current.
+    """
     t = tables(spark, data_dir)
     order_facts = facts(spark, data_dir)
     stats = sup.supplier_stats(orders.delivered(orders.cost_overrun(order_facts, t.suppliers)), t.suppliers)
@@ -45,6 +54,17 @@ def publish(spark: SparkSession, data_dir: str, database: str = catalog.DEFAULT_
     for name, text in (("v_order_details", V_ORDER_DETAILS), ("v_supplier_summary", V_SUPPLIER_SUMMARY),
                        ("v_inventory_alert", V_INVENTORY_ALERT)):
         catalog.publish_view(spark, database, name, text.format(db=database))
+    fp = registry.input_fingerprint(spark, data_dir, PUBLISHED_INPUTS)
+    spark.sql(f"ALTER TABLE {database}.purchase_orders SET TBLPROPERTIES ('{INPUT_PROPERTY}' = '{fp}')")
+
+
+def is_published(spark: SparkSession, data_dir: str, database: str = catalog.DEFAULT_DATABASE) -> bool:
+    """Whether all nine relations exist and were published from the current input files."""
+    names = [*TABLES, *VIEWS]
+    if not all(spark.catalog.tableExists(f"{database}.{n}") for n in names):
+        return False
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {database}.purchase_orders").collect()}
+    return props.get(INPUT_PROPERTY) == registry.input_fingerprint(spark, data_dir, PUBLISHED_INPUTS)
 
 
 def tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +80,13 @@ DEFAULT_AD_HOC_SQL = ("SELECT supplier_id, supplier_name, health_score, grade FR
 
 
 def ad_hoc_sql(spark: SparkSession, data_dir: str, text: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
-    """Publish the dataset and run SQL text against its tables and views."""
-    publish(spark, data_dir)
+    """Run SQL text against the dataset's published tables and views.
+
+    Publishes first only when the relations are missing or were published
+    from other input files; otherwise the query just reads them.
+    """
+    if not is_published(spark, data_dir):
+        publish(spark, data_dir)
     return catalog.run_sql(spark, text)
 
 

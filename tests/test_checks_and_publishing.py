@@ -63,6 +63,9 @@ def test_publish_counts_match_jobs(spark, sf001):
 
 
 def test_ad_hoc_sql_reads_published_views(spark, sf001):
+    publishing.tables_publish(spark, sf001)
+    assert publishing.is_published(spark, sf001)
+    assert not publishing.is_published(spark, data_dir("odd"))
     rows = publishing.ad_hoc_sql(spark, sf001, "SELECT count(*) AS n FROM v_inventory_alert").collect()
     assert rows[0].n == spark.read.parquet(f"{sf001}/inventory.parquet").select("material_id").distinct().count()
     ranked = publishing.ad_hoc_sql(spark, sf001).collect()
