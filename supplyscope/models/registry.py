@@ -15,7 +15,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from supplyscope.plans.common import dataset_root
-from supplyscope.session import checkpointed
 from supplyscope.sources.tables import table_path
 
 MODEL_INPUTS = ("purchase_orders", "suppliers", "materials")
@@ -23,7 +22,6 @@ MODEL_INPUTS = ("purchase_orders", "suppliers", "materials")
 # older definition are not reused.
 MODEL_VERSION = 2
 
-__all__ = ["checkpointed", "load_or_fit", "model_path", "save", "saved"]
 
 
 def _fs(spark: SparkSession, path: str):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from supplyscope.models import features as feat
 from supplyscope.models import registry, splits, training
 from supplyscope.plans.common import facts, tables, with_facts
+from supplyscope.session import checkpointed
 
 # Probability above which a delivery is predicted late.
 DECISION_THRESHOLD = 0.5
@@ -74,7 +75,7 @@ def _score_delay(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the stratified train side, save it, and score the test side."""
-    split = registry.checkpointed(_delay_split(spark, data_dir))
+    split = checkpointed(_delay_split(spark, data_dir))
     model = _fit_delay(spark, data_dir, split)
     registry.save(model, registry.model_path(spark, data_dir, "delay"))
     test = split.filter(F.col("side") == "test")
@@ -100,7 +101,7 @@ def cross_validate_delay(spark: SparkSession, data_dir: str, folds: int = CV_FOL
     """Stratified k-fold accuracy of the forest on all delay rows, with mean and population std."""
     from concurrent.futures import ThreadPoolExecutor
 
-    rows = registry.checkpointed(splits.stratified_folds(delay_features(spark, data_dir), k=folds))
+    rows = checkpointed(splits.stratified_folds(delay_features(spark, data_dir), k=folds))
 
     def fold_accuracy(k: int):
         train = rows.filter(F.col("fold") != k)
@@ -143,7 +144,7 @@ def overrun_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def train_overrun_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit scaler and boosted trees on the train side, save them together, score the test side."""
-    split = registry.checkpointed(_overrun_split(spark, data_dir))
+    split = checkpointed(_overrun_split(spark, data_dir))
     model = _fit_overrun(spark, data_dir, split)
     registry.save(model, registry.model_path(spark, data_dir, "overrun"))
     return training.predict_overrun(model, split.filter(F.col("side") == "test")).select(
@@ -187,14 +188,14 @@ def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from supplyscope.plans import forecasting, scorecard
 
     def delay_metrics():
-        scores = registry.checkpointed(train_delay_model(spark, data_dir))
+        scores = checkpointed(train_delay_model(spark, data_dir))
         acc = training.accuracy(scores).first()["accuracy"]
         cv = {r.fold: r for r in cross_validate_delay(spark, data_dir).collect()}[0]
         return [("delay", "accuracy", float(acc)), ("delay", "cv_mean", float(cv.accuracy)),
                 ("delay", "cv_std", float(cv.std_accuracy))]
 
     def overrun_metrics():
-        scores = registry.checkpointed(train_overrun_model(spark, data_dir))
+        scores = checkpointed(train_overrun_model(spark, data_dir))
         m = training.regression_metrics(scores, "cost_overrun", "predicted_overrun").collect()
         return [("overrun", r.metric, float(r.value) if r.value is not None else None) for r in m]
 
