@@ -8,14 +8,13 @@ after the input changes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from supplyscope.plans.common import dataset_root
-from supplyscope.sources.tables import table_path
+from supplyscope.sources import fingerprint
 
 MODEL_INPUTS = ("purchase_orders", "suppliers", "materials")
 # Bumped when features, splits or model settings change, so saved models of an
@@ -24,45 +23,26 @@ MODEL_VERSION = 2
 
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str, names=MODEL_INPUTS) -> str:
-    parts = []
-    for name in names:
-        fs, p = _fs(spark, table_path(data_dir, name))
-        for st in fs.listStatus(p):
-            parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    return fingerprint.input_fingerprint(spark, data_dir, names)
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_root(spark, data_dir)}/models/{input_fingerprint(spark, data_dir)}-v{MODEL_VERSION}/{name}"
 
 
-def saved(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path + "/metadata/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
     """Hash of every file below ``path`` (name, size, modification time)."""
-    fs, root = _fs(spark, path)
-    parts = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    return fingerprint.files_fingerprint(spark, [path])
 
 
 def table_saved(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet folder written by Spark at ``path`` is complete."""
-    fs, p = _fs(spark, path + "/_SUCCESS")
-    return bool(fs.exists(p))
+    return fingerprint.complete(spark, path)
+
+
+def saved(spark: SparkSession, path: str) -> bool:
+    return fingerprint.complete(spark, path + "/metadata")
 
 
 def save(model: PipelineModel, path: str) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import orders
 from supplyscope.session import output_path
-from supplyscope.sources.tables import Tables
+from supplyscope.sources import fingerprint
+from supplyscope.sources.tables import ORDER_FACTS, Tables
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -29,12 +30,37 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.current_orders(tables(spark, data_dir).extract)
 
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order facts of the current orders."""
+# Bumped when the definition of order facts changes, so tables written under an
+# older definition are not read.
+FACTS_VERSION = 1
+FACTS_INPUTS = ("purchase_orders", "suppliers", "materials")
+
+
+def facts_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the order facts of exactly these input files are written."""
+    fp = fingerprint.input_fingerprint(spark, data_dir, FACTS_INPUTS)
+    return f"{dataset_root(spark, data_dir)}/tables/order_facts/{fp}-v{FACTS_VERSION}"
+
+
+def compute_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts derived from the extract: the latest-revision shuffle plus dimension joins."""
     t = tables(spark, data_dir)
     return orders.enrich_orders(orders.current_orders(t.extract), t.suppliers, t.materials)
 
 
+def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts of the current orders.
+
+    When the order facts of these exact input files have been written (by
+    ``order_enrichment``), they are scanned instead of re-deriving them, so
+    reports do not shuffle the whole extract again.
+    """
+    path = facts_path(spark, data_dir)
+    if fingerprint.complete(spark, path):
+        return spark.read.schema(ORDER_FACTS).parquet(path)
+    return compute_facts(spark, data_dir)
+
+
 def facts_with_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return orders.cost_overrun(facts(spark, data_dir), t.suppliers)

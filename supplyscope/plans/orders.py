@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import orders
-from supplyscope.plans.common import (CURRENT_ORDERS_SQL, dataset_root, facts, facts_with_overrun,
-                                      tables, with_facts)
+from supplyscope.plans.common import (CURRENT_ORDERS_SQL, compute_facts, dataset_root, facts_path,
+                                      facts_with_overrun, tables, with_facts)
 from supplyscope.sources import store
-from supplyscope.sources.tables import PURCHASE_ORDERS
+from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS
 
 
 def current_orders_path(spark: SparkSession, data_dir: str) -> str:
@@ -74,10 +74,14 @@ SELECT order_id, revision, rule, CAST(count(*) AS BIGINT) AS n_rows FROM r GROUP
 
 
 def order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the order facts table of the current orders and return it."""
-    path = dataset_root(spark, data_dir) + "/tables/order_facts"
-    store.replace_table(facts(spark, data_dir), path)
-    return spark.read.parquet(path)
+    """Write the order facts table of the current orders and return it.
+
+    The table is kept per fingerprint of the input files; later jobs over the
+    same files scan it instead of re-deriving the facts.
+    """
+    path = facts_path(spark, data_dir)
+    store.replace_table(compute_facts(spark, data_dir), path)
+    return spark.read.schema(ORDER_FACTS).parquet(path)
 
 
 ORDER_ENRICHMENT_SQL = with_facts("SELECT * FROM facts")

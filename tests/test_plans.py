@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from supplyscope.plans import checks, forecasting, orders, reporting, scorecard, sourcing, stock
+from supplyscope.operators import reports
+from supplyscope.plans import checks, common, forecasting, orders, reporting, scorecard, sourcing, stock
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -26,7 +27,7 @@ def test_no_python_in_plan(spark, sf001, job):
 
 
 def test_extract_scan_is_pruned(spark, sf001):
-    plan = _plan(reporting.overview_kpis(spark, sf001))
+    plan = _plan(reports.overview_kpis(common.compute_facts(spark, sf001)))
     scans = [line for line in plan.splitlines() if "purchase_orders.parquet" in line]
     assert scans and all("buyer_note" not in line for line in scans)
 
@@ -34,3 +35,10 @@ def test_extract_scan_is_pruned(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(sourcing.cost_breakdown(spark, sf001))
     assert "PushedFilters: [IsNotNull(request_type), EqualTo(request_type,cost)" in plan
+
+
+def test_reports_scan_written_facts(spark, sf001):
+    orders.order_enrichment(spark, sf001)
+    plan = _plan(reporting.overview_kpis(spark, sf001))
+    assert "purchase_orders.parquet" not in plan
+    assert "hashpartitioning(order_id" not in plan and "total_cost" in plan
