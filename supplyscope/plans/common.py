@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscope.operators import orders
 from supplyscope.session import output_path
 from supplyscope.sources import fingerprint
-from supplyscope.sources.tables import ORDER_FACTS, Tables
+from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS, Tables
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -25,11 +25,31 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, "datasets", f"{tag}-{digest}")
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders: highest revision per order_id of the extract."""
+CURRENT_VERSION = 1
+
+
+def current_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the current orders of exactly this extract file are written."""
+    fp = fingerprint.input_fingerprint(spark, data_dir, ("purchase_orders",))
+    return f"{dataset_root(spark, data_dir)}/tables/current_snapshot/{fp}-v{CURRENT_VERSION}"
+
+
+def compute_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.current_orders(tables(spark, data_dir).extract)
 
 
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders: highest revision per order_id of the extract.
+
+    Scans the snapshot ``purchase_order_load`` wrote for this extract file when
+    there is one, instead of shuffling the extract again.
+    """
+    path = current_path(spark, data_dir)
+    if fingerprint.complete(spark, path):
+        return spark.read.schema(PURCHASE_ORDERS).parquet(path)
+    return compute_current(spark, data_dir)
+
+
 # Bumped when the definition of order facts changes, so tables written under an
 # older definition are not read.
 FACTS_VERSION = 1
@@ -45,7 +65,7 @@ def facts_path(spark: SparkSession, data_dir: str) -> str:
 def compute_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order facts derived from the extract: the latest-revision shuffle plus dimension joins."""
     t = tables(spark, data_dir)
-    return orders.enrich_orders(orders.current_orders(t.extract), t.suppliers, t.materials)
+    return orders.enrich_orders(current(spark, data_dir), t.suppliers, t.materials)
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:

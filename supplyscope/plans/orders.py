@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import orders
-from supplyscope.plans.common import (CURRENT_ORDERS_SQL, compute_facts, dataset_root, facts_path,
-                                      facts_with_overrun, tables, with_facts)
+from supplyscope.plans.common import (CURRENT_ORDERS_SQL, compute_current, compute_facts, current, current_path,
+                                      dataset_root, facts_path, facts_with_overrun, tables, with_facts)
 from supplyscope.sources import store
 from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS
 
@@ -31,7 +31,12 @@ def upsert_current_orders(spark: SparkSession, batch: DataFrame, path: str) -> D
 
 
 def purchase_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the order extract into this dataset's current-order table."""
+    """Upsert the order extract into this dataset's current-order table.
+
+    Also writes the current orders of this extract file alone as a snapshot
+    keyed by the file's fingerprint, which later jobs over the same file scan.
+    """
+    store.replace_table(compute_current(spark, data_dir), current_path(spark, data_dir))
     return upsert_current_orders(spark, tables(spark, data_dir).extract, current_orders_path(spark, data_dir))
 
 
@@ -104,7 +109,7 @@ FROM facts f JOIN suppliers s USING (supplier_id)
 def promised_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promised delivery date by the lead-time rule for every current order."""
     t = tables(spark, data_dir)
-    return orders.promised_delivery(orders.current_orders(t.extract), t.suppliers)
+    return orders.promised_delivery(current(spark, data_dir), t.suppliers)
 
 
 # Promised delivery and its gap to the recorded expected date.

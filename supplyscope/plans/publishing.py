@@ -8,7 +8,7 @@ from supplyscope.models import registry
 from supplyscope.operators import forecast as fc
 from supplyscope.operators import orders
 from supplyscope.operators import suppliers as sup
-from supplyscope.plans.common import dataset_root, facts, tables
+from supplyscope.plans.common import current, dataset_root, facts, tables
 from supplyscope.sources import catalog, csv_io
 from supplyscope.sources.tables import ORDER_FACTS
 
@@ -45,7 +45,7 @@ def publish(spark: SparkSession, data_dir: str, database: str = catalog.DEFAULT_
     t = tables(spark, data_dir)
     order_facts = facts(spark, data_dir)
     stats = sup.supplier_stats(orders.delivered(orders.cost_overrun(order_facts, t.suppliers)), t.suppliers)
-    forecast = fc.demand_forecast(fc.monthly_demand(orders.current_orders(t.extract)))
+    forecast = fc.demand_forecast(fc.monthly_demand(current(spark, data_dir)))
     root = dataset_root(spark, data_dir) + "/published"
     for name, df in (("suppliers", t.suppliers), ("materials", t.materials), ("inventory", t.inventory),
                      ("purchase_orders", order_facts), ("supplier_stats", stats), ("forecast", forecast)):
