@@ -118,7 +118,7 @@ def _covered_words(runs: Column) -> Column:
 def estimate(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Estimate]:
     """Time and rejection share of each rule on a random sample of about ``sample_rows`` documents."""
     total = docs.count()
-    sample = docs.sample(min(1.0, sample_rows / max(total, 1)), seed=7).persist()
+    sample = text_statistics(docs.sample(min(1.0, sample_rows / max(total, 1)), seed=7)).persist()
     rows = max(sample.count(), 1)
 
     def seconds(condition: Column) -> tuple[float, int]:
@@ -152,8 +152,8 @@ def quality_filter(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     An empty or null text has no words and fails. Other columns stay; equal rows
     get equal verdicts.
     """
+    verdict = cascade(estimate(docs, text_rules(), sample_rows))
     counted = text_statistics(docs)
-    verdict = cascade(estimate(counted, text_rules(), sample_rows))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict)
 
