@@ -37,14 +37,17 @@ BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "lossType": "squar
 BOOSTING_EXECUTION = {"checkpointInterval": 10}
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def spread(rows: DataFrame, key: str = "order_id") -> DataFrame:
-    """Training rows hash-partitioned by ``key`` over all cores and sorted within partitions.
+    """Training rows hash-partitioned by ``key`` and sorted within partitions.
 
-    MLlib trains one task per partition, and small inputs often arrive in a
-    single partition; sorting fixes each partition's row order, so seeded
-    bootstrap samples repeat from run to run.
+    MLlib trains one task per partition and seeds its bootstrap samples by
+    partition, so the number of partitions follows the number of rows, never the
+    cluster: the same rows give the same model on any number of cores.
     """
-    n = rows.sparkSession.sparkContext.defaultParallelism
+    n = max(8, -(-rows.count() // ROWS_PER_PARTITION))
     return rows.repartition(n, key).sortWithinPartitions(key)
 
 

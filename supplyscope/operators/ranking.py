@@ -1,8 +1,7 @@
 """Positions and running sums in one global order, computed in parallel.
 
 A window with an ORDER BY but no PARTITION BY moves every row into a single
-task, which is only allowed here for inputs whose row count has been checked
-to be small. Larger inputs are range-partitioned on the full sort key instead, each
+task. Rows are range-partitioned on the full sort key instead, each
 partition numbers (or sums) its own rows with a partitioned window, and a
 small table of per-partition totals turns local figures into global ones.
 Ties are split across partitions only by the trailing key columns, so the
@@ -22,27 +21,14 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
     return df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
 
 
-# Up to this many rows a global order is computed by one window in one task;
-# the row count is checked on the materialised input before that path is taken.
-SINGLE_TASK_ROWS = 100_000
-
-
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
-                   partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Add, for each name in ``values``, the sum of that value over all earlier rows.
 
     "Earlier" means strictly before the row in ``order``; the first row gets 0.
-    Null values count as 0. Small inputs (at most ``single_task_rows`` rows,
-    counted first) use one window; larger ones the range-partitioned scan.
+    Null values count as 0.
     """
-    base = checkpointed(df)
-    if base.count() <= single_task_rows:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        out = base
-        for name, v in values.items():
-            out = out.withColumn(name, F.coalesce(F.sum(F.coalesce(v, F.lit(0))).over(w), F.lit(0)))
-        return out
-    ranged = _ranged(base, order, partitions)
+    ranged = _ranged(df, order, partitions)
     for name, v in values.items():
         ranged = ranged.withColumn("_v_" + name, F.coalesce(v, F.lit(0)))
     # The partition totals and the rows must see the same range partitioning;
@@ -63,7 +49,7 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str,
-                      partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n, the position of each row in ``order``."""
-    out = running_totals(df, order, {"_before": F.lit(1)}, partitions, single_task_rows)
+    out = running_totals(df, order, {"_before": F.lit(1)}, partitions)
     return out.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")

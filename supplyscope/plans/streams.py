@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.plans.common import dataset_root, tables, with_facts
+from supplyscope.sources.fingerprint import input_fingerprint
 from supplyscope.streaming.order_feed import OrderFeed, read_extract_stream
 
 
 # Bumped when the stream's stateful plan changes, so a checkpoint written by an
 # incompatible plan is never resumed.
-ORDER_FEED_VERSION = 2
+ORDER_FEED_VERSION = 3
 
 
 def order_feed(spark: SparkSession, data_dir: str) -> OrderFeed:
-    """Run the order-feed stream of this dataset over everything available, then return it."""
+    """Run the order-feed stream of this dataset over everything available, then return it.
+
+    The extract may be one file or a folder of part files. A stream never reads a
+    path twice, so a replaced extract starts a stream of its own; an unchanged one
+    resumes where the last run ended.
+    """
     t = tables(spark, data_dir)
-    root = dataset_root(spark, data_dir) + f"/streams/order_feed-v{ORDER_FEED_VERSION}"
+    files = input_fingerprint(spark, data_dir, ("purchase_orders",))
+    root = dataset_root(spark, data_dir) + f"/streams/order_feed-v{ORDER_FEED_VERSION}-{files}"
     feed = OrderFeed(root, t.suppliers, t.materials)
-    feed.run(read_extract_stream(spark, data_dir, file_glob="purchase_orders.parquet"))
+    # A stream source takes a glob for a single file as well as for a folder.
+    feed.run(read_extract_stream(spark, f"{data_dir.rstrip('/')}/purchase_orders.parque[t]"))
     return feed
 
 

@@ -51,17 +51,14 @@ def _best_per_order(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side step: within one input partition keep only each order's best row.
+    """Map-side step: within each Arrow batch keep only each order's best row.
 
     Copies and superseded revisions are dropped before the shuffle to the
     stateful step, so a large group of copies of one order sends one row per
-    partition, not all of them.
+    batch, not all of them. Memory is bounded by one batch.
     """
-    best = None
     for pdf in batches:
-        best = _best_per_order(pdf if best is None else pd.concat([best, pdf], ignore_index=True))
-    if best is not None and len(best):
-        yield best
+        yield _best_per_order(pdf)
 
 
 def keep_highest_revision(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -110,14 +107,14 @@ def _signed(c: str, cast: str = "long"):
 def kpi_deltas(signed_facts: DataFrame) -> DataFrame:
     """One row of signed sums from which the overview KPIs follow."""
     return signed_facts.agg(
-        F.sum("sign").cast("long").alias("orders"),
-        F.sum(_signed("delayed")).cast("long").alias("delayed"),
+        F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("orders"),
+        F.coalesce(F.sum(_signed("delayed")), F.lit(0)).cast("long").alias("delayed"),
         F.sum(F.when(F.col("delay_days").isNotNull(), F.col("sign") * F.col("delay_days"))).cast("long")
         .alias("delay_sum"),
         F.sum(F.when(F.col("delay_days").isNotNull(), F.col("sign"))).cast("long").alias("delay_n"),
         F.sum(F.col("sign").cast(MONEY) * F.col("total_cost").cast(MONEY)).alias("cost"),
-        F.sum(_signed("partial_delivery")).cast("long").alias("partial"),
-        F.sum(_signed("quality_issue")).cast("long").alias("quality"),
+        F.coalesce(F.sum(_signed("partial_delivery")), F.lit(0)).cast("long").alias("partial"),
+        F.coalesce(F.sum(_signed("quality_issue")), F.lit(0)).cast("long").alias("quality"),
     ).withColumn("_k", F.lit(0))
 
 
