@@ -123,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 5000) -> Facto
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     limit = F.when(F.col("toxic") == 1, rows_per_label / counts[1]).otherwise(rows_per_label / counts[0])
     chosen = F.broadcast(labels.filter(draw < limit))
-    sample = docs.filter("text is not null").join(chosen, "doc_id").select("doc_id", "text", "toxic").toArrow()
+    sample = docs.filter("text is not null").select("doc_id", "text").join(chosen, "doc_id").toArrow()
     sample = sample.sort_by("doc_id").combine_chunks()
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), counts[1] / (counts[0] + counts[1]))
 
