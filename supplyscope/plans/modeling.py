@@ -213,14 +213,14 @@ def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each model, load it back, and compare both copies' predictions on all their rows."""
+    """Fit and save each model, load it back, and compare both copies' predictions on all their rows."""
     training_rows = training_facts(spark, data_dir)
     cases = [
-        ("delay", delay_model(spark, data_dir), feat.delay_rows(training_rows),
+        ("delay", _fit_delay(spark, data_dir), feat.delay_rows(training_rows),
          lambda m, r: training.p_late(m, r).withColumnRenamed("p_late", "_pred")),
-        ("overrun", overrun_model(spark, data_dir), feat.overrun_rows(training_rows),
+        ("overrun", _fit_overrun(spark, data_dir), feat.overrun_rows(training_rows),
          lambda m, r: training.predict_overrun(m, r).withColumnRenamed("predicted_overrun", "_pred")),
-        ("cost", cost_model(spark, data_dir), feat.cost_rows(training_rows),
+        ("cost", training.fit_cost_model(_cost_train(spark, data_dir)), feat.cost_rows(training_rows),
          lambda m, r: training.predict_cost(m, r).withColumnRenamed("predicted_cost", "_pred")),
     ]
     out = None
@@ -228,9 +228,8 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         path = registry.model_path(spark, data_dir, name) + "-roundtrip"
         registry.save(model, path)
         loaded = PipelineModel.load(path)
-        a = score(model, rows).select("order_id", F.col("_pred").alias("_a"))
-        b = score(loaded, rows).select("order_id", F.col("_pred").alias("_b"))
-        cmp = a.join(b, "order_id").agg(F.count(F.lit(1)).alias("rows_compared"),
+        both = score(loaded, score(model, rows).withColumnRenamed("_pred", "_a")).withColumnRenamed("_pred", "_b")
+        cmp = both.agg(F.count(F.lit(1)).alias("rows_compared"),
                                         F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0))
                                         .alias("max_abs_diff"))
         cmp = cmp.select(F.lit(name).alias("model"), F.col("rows_compared").cast("long"), "max_abs_diff")
