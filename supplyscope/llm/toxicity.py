@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.llm.language import held_out
-from supplyscope.llm.spans import byte_table, lower_ascii, span_hashes, sums_by_text, text_slices, utf8, word_spans
+from supplyscope.llm.spans import byte_table, lower_ascii, span_hashes, sums_by_text, text_slices, word_spans
 from supplyscope.session import ship_package
 
 WORD = byte_table(r"[0-9A-Za-z\x80-\xff]")
@@ -70,8 +70,12 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, factors: int = 4, e
     Words in fewer than ``least_texts`` texts are left out. ``share`` is the
     share of label 1 outside the sample; it sets the bias.
     """
-    data, offsets = utf8(texts)
-    text, hashes = terms(data, offsets)
+    number, found = 0, []
+    for rows, data, offsets in text_slices(iter([pa.record_batch([texts], ["text"])])):
+        text, hashes = terms(data, offsets)
+        found.append((text + number, hashes))
+        number += len(rows)
+    text, hashes = (np.concatenate(column) for column in zip(*found))
     known, at, count = np.unique(hashes, return_inverse=True, return_counts=True)
     use = count >= least_texts
     place = np.cumsum(use) - 1

@@ -236,22 +236,22 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     # Made-up languages with their own syllables, and made-up insults that harm only beside a group's name.
     kinds = {"xa": ["ka", "ro", "mi", "tel"], "xb": ["schu", "ver", "ung", "zei"]}
     rows = []
-    for i in range(600):
+    for i in range(2000):
         lang = rnd.choice(sorted(kinds))
         words = ["".join(rnd.choices(kinds[lang], k=rnd.randint(1, 3))) for _ in range(rnd.randint(5, 40))]
         insult, group = rnd.random() < 0.5, rnd.random() < 0.5
         words += ["grobnik"] * insult + ["tallfolk"] * group
         rnd.shuffle(words)
         rows.append((i, " ".join(words), lang, int(insult and group)))
-    rows += [(1000, None, None, None), (1001, "123 !?", None, None), (1002, "", None, None)]
+    rows += [(5000, None, None, None), (5001, "123 !?", None, None), (5002, "", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    model = language.fit(docs.filter("doc_id < 400"))
+    model = language.fit(docs.filter("doc_id < 1600"))
     found = {r.doc_id: r for r in language.identify(docs, model).collect()}
-    assert np.mean([found[r[0]].lang_pred == r[2] for r in rows[400:600]]) > 0.97
-    assert all(found[i].lang_pred == "und" and found[i].rejected and found[i].score == 0 for i in (1000, 1001, 1002))
-    machine = toxicity.fit(docs.filter("doc_id < 400"), docs.select("doc_id", "toxic").filter("doc_id < 400"))
+    assert np.mean([found[r[0]].lang_pred == r[2] for r in rows[1600:2000]]) > 0.97
+    assert all(found[i].lang_pred == "und" and found[i].rejected and found[i].score == 0 for i in (5000, 5001, 5002))
+    machine = toxicity.fit(docs.filter("doc_id < 1600"), docs.select("doc_id", "toxic").filter("doc_id < 1600"))
     scored = {r.doc_id: r for r in toxicity.score_toxicity(docs.selectExpr("*", "true held_out"), machine).collect()}
-    assert np.mean([scored[r[0]].predicted == r[3] for r in rows[400:600]]) > 0.95
+    assert np.mean([scored[r[0]].predicted == r[3] for r in rows[1600:2000]]) > 0.95
     assert all(0 <= r.score <= 1 for r in scored.values())
 
 
