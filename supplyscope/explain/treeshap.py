@@ -106,6 +106,14 @@ def read_forest(spark: SparkSession, forest_path: str, n_features: int) -> Fores
     return forest_from_nodes(nodes, n_features)
 
 
+def split_values(spark: SparkSession, forest_path: str, feature: int) -> list[float]:
+    """Thresholds a saved forest has for one feature, in order; at most one per bin of the feature."""
+    splits = spark.read.parquet(forest_path.rstrip("/") + "/data").filter(
+        (F.col("nodeData.leftChild") >= 0) & (F.col("nodeData.split.featureIndex") == feature))
+    found = splits.select(F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0)).distinct().collect()
+    return sorted(float(r[0]) for r in found)
+
+
 def shap_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Shapley values (rows x features) of the forest's class-1 probability."""
     x = np.asarray(x, dtype=float)

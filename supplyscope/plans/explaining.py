@@ -17,13 +17,16 @@ STRONG, MODERATE = 0.08, 0.03
 RED = 0.05
 
 
-def delay_forest(spark: SparkSession, data_dir: str) -> treeshap.Forest:
-    """Leaf arrays of this input's delay forest (fitted and saved on first use)."""
+def forest_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of this input's delay forest (fitted and saved on first use)."""
     model = modeling.delay_model(spark, data_dir)
     path = registry.model_path(spark, data_dir, "delay")
-    forest_stage = model.stages[-1]
-    return treeshap.read_forest(spark, f"{path}/stages/{len(model.stages) - 1}_{forest_stage.uid}",
-                                len(feat.DELAY_FEATURES))
+    return f"{path}/stages/{len(model.stages) - 1}_{model.stages[-1].uid}"
+
+
+def delay_forest(spark: SparkSession, data_dir: str) -> treeshap.Forest:
+    """Leaf arrays of this input's delay forest."""
+    return treeshap.read_forest(spark, forest_path(spark, data_dir), len(feat.DELAY_FEATURES))
 
 
 def delay_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
