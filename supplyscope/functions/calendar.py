@@ -33,10 +33,6 @@ def weather_risk(month: Column, default: float | None = None) -> Column:
     return risk if default is None else F.coalesce(risk, F.lit(default))
 
 
-def demand_multiplier(month: Column) -> Column:
-    return _lookup(DEMAND_MULTIPLIER, month)
-
-
 def month_name(month: Column) -> Column:
     return _lookup(MONTH_NAMES, month)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.functions.calendar import season, weather_risk
 from supplyscope.functions.numeric import round_half_even
+from supplyscope.session import checkpointed
 from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS
 
 PURCHASE_ORDERS_SCHEMA = PURCHASE_ORDERS
@@ -85,7 +86,7 @@ def validate_extract(extract: DataFrame, suppliers: DataFrame, materials: DataFr
     distinct extract rows that break at least one rule, each with its number
     of copies and its rules; and the distinct rows that break none.
     """
-    tagged = order_rule_breaches(extract, suppliers, materials)
+    tagged = checkpointed(order_rule_breaches(extract, suppliers, materials))
     violations = (tagged.select("order_id", "revision", "n_copies", F.explode("rules").alias("rule"))
                   .groupBy("order_id", "revision", "rule")
                   .agg(F.sum("n_copies").alias("n_rows")))

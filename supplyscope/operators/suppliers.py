@@ -110,14 +110,14 @@ def high_risk_suppliers(stats: DataFrame, threshold: float = 0.35) -> DataFrame:
             .select("supplier_id", "supplier_name", "delay_rate", "health_score", "grade"))
 
 
+SUMMARY_COLUMNS = ["supplier_name", "health_score", "grade", "delay_rate", "quality_issue_rate", "avg_total_cost",
+                   "avg_delay_days", "location", "distance_km", "reliability_score"]
+
+
 def supplier_summary(stats: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Scorecard figures with location, distance and reliability: the supplier summary view."""
-    s = suppliers.select("supplier_id", "location", "distance_km",
-                         F.col("reliability_score").alias("_rel"))
-    return (stats.join(s, "supplier_id", "inner")
-            .select("supplier_name", "health_score", "grade", "delay_rate", "quality_issue_rate",
-                    "avg_total_cost", "avg_delay_days", "location", "distance_km",
-                    F.col("_rel").alias("reliability_score")))
+    places = suppliers.select("supplier_id", "location", "distance_km")
+    return stats.join(places, "supplier_id", "inner").select(*SUMMARY_COLUMNS)
 
 
 def supplier_radar(stats: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import orders
 from supplyscope.session import output_path
-from supplyscope.sources import fingerprint
+from supplyscope.sources import fingerprint, store
 from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS, Tables
 
 
@@ -44,10 +44,8 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     Scans the snapshot ``purchase_order_load`` wrote for this extract file when
     there is one, instead of shuffling the extract again.
     """
-    path = current_path(spark, data_dir)
-    if fingerprint.complete(spark, path):
-        return spark.read.schema(PURCHASE_ORDERS).parquet(path)
-    return compute_current(spark, data_dir)
+    written = store.read_latest(spark, current_path(spark, data_dir), PURCHASE_ORDERS)
+    return compute_current(spark, data_dir) if written is None else written
 
 
 # Bumped when the definition of order facts changes, so tables written under an
@@ -75,10 +73,8 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``order_enrichment``), they are scanned instead of re-deriving them, so
     reports do not shuffle the whole extract again.
     """
-    path = facts_path(spark, data_dir)
-    if fingerprint.complete(spark, path):
-        return spark.read.schema(ORDER_FACTS).parquet(path)
-    return compute_facts(spark, data_dir)
+    written = store.read_latest(spark, facts_path(spark, data_dir), ORDER_FACTS)
+    return compute_facts(spark, data_dir) if written is None else written
 
 
 def facts_with_overrun(spark: SparkSession, data_dir: str) -> DataFrame:

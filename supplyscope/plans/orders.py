@@ -36,21 +36,25 @@ def purchase_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Also writes the current orders of this extract file alone as a snapshot
     keyed by the file's fingerprint, which later jobs over the same file scan.
     """
-    store.replace_table(compute_current(spark, data_dir), current_path(spark, data_dir))
-    return upsert_current_orders(spark, tables(spark, data_dir).extract, current_orders_path(spark, data_dir))
+    snapshot = store.replace_table(compute_current(spark, data_dir), current_path(spark, data_dir), PURCHASE_ORDERS)
+    return upsert_current_orders(spark, snapshot, current_orders_path(spark, data_dir))
 
 
 PURCHASE_ORDER_LOAD_SQL = CURRENT_ORDERS_SQL
 
 
 def purchase_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine extract rows that break an order rule; return one row per breach."""
+    """Quarantine extract rows that break an order rule; return one row per breach.
+
+    The rows that break none are written to the ``valid_orders`` table, from which
+    ``upsert_current_orders`` can load them.
+    """
     t = tables(spark, data_dir)
-    violations, quarantined, _clean = orders.validate_extract(t.extract, t.suppliers, t.materials)
+    violations, quarantined, clean = orders.validate_extract(t.extract, t.suppliers, t.materials)
     root = dataset_root(spark, data_dir)
     store.replace_table(quarantined, root + "/tables/order_quarantine")
-    store.replace_table(violations, root + "/tables/order_violations")
-    return spark.read.parquet(root + "/tables/order_violations")
+    store.replace_table(clean, root + "/tables/valid_orders")
+    return store.replace_table(violations, root + "/tables/order_violations")
 
 
 # One row per (order_id, revision, rule) breached, with the number of rows breaking it.
@@ -84,9 +88,7 @@ def order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is kept per fingerprint of the input files; later jobs over the
     same files scan it instead of re-deriving the facts.
     """
-    path = facts_path(spark, data_dir)
-    store.replace_table(compute_facts(spark, data_dir), path)
-    return spark.read.schema(ORDER_FACTS).parquet(path)
+    return store.replace_table(compute_facts(spark, data_dir), facts_path(spark, data_dir), ORDER_FACTS)
 
 
 ORDER_ENRICHMENT_SQL = with_facts("SELECT * FROM facts")

@@ -23,8 +23,7 @@ def supplier_stats_path(spark: SparkSession, data_dir: str) -> str:
 def supplier_scorecard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the scorecard and replace the supplier_stats table; return the table."""
     path = supplier_stats_path(spark, data_dir)
-    store.replace_table(supplier_stats(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return store.replace_table(supplier_stats(spark, data_dir), path)
 
 
 # Scorecard CTEs ending in ``stats``: delivery statistics, rates, health score and grade per supplier.

@@ -132,8 +132,7 @@ def supplier_failure_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_failure_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the supplier-failure plan table and return it."""
     path = dataset_root(spark, data_dir) + "/tables/supplier_failure_plan"
-    store.replace_table(supplier_failure_plan_rows(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return store.replace_table(supplier_failure_plan_rows(spark, data_dir), path)
 
 
 # One row per failure question.

@@ -97,8 +97,7 @@ def stockout_replenishment_plan_rows(spark: SparkSession, data_dir: str) -> Data
 def stockout_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the replenishment plan table and return it."""
     path = dataset_root(spark, data_dir) + "/tables/replenishment_plan"
-    store.replace_table(stockout_replenishment_plan_rows(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return store.replace_table(stockout_replenishment_plan_rows(spark, data_dir), path)
 
 
 # Alerts page as one plan per material.

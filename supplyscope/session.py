@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset (a
-    local session), the SQL warehouse folder is used instead, which is also the
-    place managed tables go.
+    The cluster names it in ``spark.checkpoint.dir``. A local session may leave
+    that unset; the SQL warehouse folder, where managed tables go, is used then.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_supplyscope"
     return root.rstrip("/")
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplyscope.sources.store import write_next
+
 DEFAULT_DATABASE = "procurement"
 
 
 def publish_table(spark: SparkSession, df: DataFrame, database: str, name: str, path: str) -> None:
-    """Replace table ``database.name`` with ``df``, stored as Parquet at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace table ``database.name`` with ``df``, stored as the next version below ``path``."""
+    version = write_next(df, path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    spark.catalog.createTable(f"{database}.{name}", path=f"{path}/v={version}", source="parquet")
     spark.catalog.refreshTable(f"{database}.{name}")
 
 

@@ -55,6 +55,11 @@ def write_next(df: DataFrame, path: str) -> int:
     return v
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite a plain (unversioned) Parquet table folder."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str, schema=None) -> DataFrame:
+    """Write ``df`` as the table's next version and return that version.
+
+    Open readers keep the version they started with, and a write that stops
+    half-way leaves the version before it in place.
+    """
+    write_next(df, path)
+    return read_latest(df.sparkSession, path, schema)

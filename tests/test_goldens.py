@@ -1,7 +1,8 @@
 """Hand-worked cases: published supplier scores, stock advice, sourcing and forecast examples.
 
-Every table here is made up for the test, in the shape of the real tables,
-with the boundary and odd cases the generated data rarely hits.
+The suppliers' risk, quality and stock figures and the inventory rows are the
+published example values; names, towns and distances are made up for the test.
+The other tables are made up too, with boundary and odd cases that data rarely hits.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from supplyscope.operators import suppliers as sup
 from supplyscope.operators.risk import rule_based_risk
 from supplyscope.sources.tables import INVENTORY, SUPPLIERS
 
-# Ten made-up suppliers: id, name, km, price, rate/km, reliability, stock, storage/day, geo, strike, quality, capacity.
+# Ten suppliers: id, name, km, price, rate/km, reliability, stock, storage/day, geo, strike, quality, capacity.
 SUPPLIER_ROWS = [
     ("S1", "Alpha", "A", 200.0, 100.0, 2.5, 0.92, 1200, 5.0, 0.10, 0.05, 0.95, 5000),
     ("S2", "Beta", "B", 400.0, 95.0, 2.0, 0.65, 800, 4.0, 0.30, 0.20, 0.75, 4000),
