@@ -32,12 +32,15 @@ def detect(text: bytes) -> list[tuple[int, int, Signature]]:
     if not any(word in text for word in GATE):
         return []
     found = [(m.start(), m.end(), rule) for rule in _rules() if rule.keyword in text for m in rule.pattern.finditer(text)]
-    found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
+    # Outer matches first, so a match is inside an earlier one whose end lies at or behind its own.
+    found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
     kept: list[tuple[int, int, Signature]] = []
+    furthest: dict[int, int] = {}
     for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
+        if all(reach < end for priority, reach in furthest.items() if priority >= rule.priority):
             kept.append((start, end, rule))
-    return sorted(kept, key=lambda d: d[:2])
+            furthest[rule.priority] = end
+    return kept
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -185,6 +185,15 @@ def test_license_phrases_and_suppression(docs, texts):
         assert found[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low))
 
 
+def test_many_license_statements_in_one_text():
+    """A long made-up text: settling its matches must not take a comparison of each with each."""
+    text = b" gnu lesser general public license " * 50_000
+    found = licenses.detect(text)
+    assert len(found) >= 50_000
+    for (a, b, rule), (c, d, other) in zip(found, found[1:]):
+        assert not (a <= c and d <= b and rule.priority >= other.priority)
+
+
 def test_chat_round_trip(spark):
     # Made-up chats: shared first turns, control strings, empty and null fields, repeated rows.
     chats = {1: [("user", "hi"), ("assistant", "hello")], 2: [("user", "hi"), ("assistant", "yes <|end|> no")],
