@@ -29,8 +29,6 @@ SPACE = "▁"
 WORDS = re.compile(r" *[^ \n]+|[ ]+|\n")
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 500_000
-#: Pieces are looked up by their last characters, up to so many.
-TAIL = 5
 
 
 class PieceCodec:
@@ -52,15 +50,49 @@ class PieceCodec:
         self.halves = {p: self._split(p) for p in self.rank}
         for p in [p for p, halves in self.halves.items() if halves is None]:  # no merges lead to it
             del self.ids[p]
-        ends: dict[str, set[int]] = {}
-        for p in self.ids:
-            for n in range(1, min(len(p), TAIL) + 1):
-                ends.setdefault(p[-n:], set()).add(len(p))
-        for end, lengths in ends.items():
-            lengths.update(n for n in range(1, len(end)) if end[-n:] in self.ids)
-        self.lengths = {end: sorted(n, reverse=True) for end, n in ends.items()}
+        self.packed = [np.int32(i).tobytes() for i in range(len(names))]
+        self._link_pieces()
         self.beside: dict[int, bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _link_pieces(self) -> None:
+        """Build the automaton that tells, character by character, which pieces end there.
+
+        A state stands for the longest beginning of a piece with which the text so far
+        ends; ``shorter`` leads to the next longest one, and ``ending`` lists the pieces
+        that end in this state, longest first.
+        """
+        self.moves: list[dict[str, int]] = [{}]
+        self.shorter, self.ending = [0], [()]
+        level = {0: sorted(self.ids)}
+        depth = 0
+        while level:
+            below: dict[int, list[str]] = {}
+            for state, pieces in level.items():
+                for piece in pieces:
+                    char = piece[depth]
+                    after = self.moves[state].get(char)
+                    if after not in below:
+                        after = len(self.moves)
+                        shorter = self._move(self.shorter[state], char) if depth else 0
+                        self.moves.append({})
+                        self.shorter.append(shorter)
+                        own = self.ids.get(piece[:depth + 1])
+                        self.ending.append((() if own is None else ((own, depth + 1),)) + self.ending[shorter])
+                        self.moves[state][char] = after
+                        below[after] = []
+                    if len(piece) > depth + 1:
+                        below[after].append(piece)
+            level = below
+            depth += 1
+
+    def _move(self, state: int, char: str) -> int:
+        """The state after one more character."""
+        while (after := self.moves[state].get(char)) is None:
+            if not state:
+                return 0
+            state = self.shorter[state]
+        return after
 
     def _split(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge comes last in building ``piece``; None if merging never builds it."""
@@ -98,9 +130,8 @@ class PieceCodec:
 
     def encode_words(self, words: list[str]) -> None:
         """Add words to those remembered; ``words`` are sorted."""
-        ids, lengths, beside = self.ids, self.lengths, self.beside
-        last = [-1]
-        path: list[tuple[int, ...]] = [()]
+        moves, ending, beside, size = self.moves, self.ending, self.beside, len(self.packed)
+        states, last, path = [0], [-1], [b""]
         before = ""
         for word in words:
             shared = 0
@@ -108,31 +139,26 @@ class PieceCodec:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:], path[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                fitting = None
-                for start in range(max(end - TAIL, 0), end):
-                    fitting = lengths.get(word[start:end])
-                    if fitting:
-                        break
-                for n in fitting or ():
-                    piece = word[end - n:end]
-                    found = ids.get(piece) if n <= end else None
-                    if found is None:
-                        continue
-                    left = last[end - n]
+            del states[shared + 1:], last[shared + 1:], path[shared + 1:]
+            state = states[shared]
+            for char in word[shared:]:
+                after = moves[state].get(char)
+                state = self._move(state, char) if after is None else after
+                states.append(state)
+                for found, length in ending[state]:
+                    left = last[-length]
                     if left >= 0:
-                        apart = beside.get(left << 32 | found)
+                        apart = beside.get(left * size + found)
                         if apart is None:
-                            apart = beside[left << 32 | found] = self._stay_apart(self.names[left], piece)
+                            apart = beside[left * size + found] = self._stay_apart(self.names[left], self.names[found])
                         if not apart:
                             continue
                     last.append(found)
-                    path.append(path[end - n] + (found,))
+                    path.append(path[-length] + self.packed[found])
                     break
                 else:
                     last.append(-1)
-                    path.append(path[end - 1] + tuple(self.byte_ids[b] for b in word[end - 1].encode("utf-8", "replace")))
+                    path.append(path[-1] + b"".join(self.packed[self.byte_ids[b]] for b in char.encode("utf-8", "replace")))
             self.words[word] = path[-1]
             before = word
 
@@ -144,16 +170,15 @@ class PieceCodec:
         if len(self.beside) > REMEMBERED:
             self.beside.clear()
         self.encode_words(sorted(set(chain.from_iterable(cut)).difference(self.words)))
-        found = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in cut]
-        offsets = np.concatenate([[0], np.cumsum([len(f) for f in found], dtype=np.int64)])
-        return np.fromiter(chain.from_iterable(found), np.int32, offsets[-1]), offsets
+        found = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found], dtype=np.int64)])
+        return np.frombuffer(b"".join(found), np.int32), offsets
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of piece ids, without the space put before the first word."""
         return b"".join(map(self.bytes.__getitem__, ids.tolist()))[1:]
 
 
-
 _codecs: dict[bytes, PieceCodec] = {}
 
 
