@@ -20,22 +20,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest committed version, looked for from the highest number down."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    for v in sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/v={v}/_SUCCESS")):
+            return v
+    return None
 
 
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

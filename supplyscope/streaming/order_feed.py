@@ -1,101 +1,50 @@
 """Keep current orders and their reports up to date from the order extract as a stream.
 
-The extract is read with Structured Streaming. A stateful operator keyed by
-order_id keeps the stored row of each order (its highest revision so far)
-in the checkpointed state store and, whenever a batch brings a higher
-revision, emits the old row with sign -1 and the new row with sign +1; an
-exact repeat or a lower revision changes nothing, however late it arrives.
-No watermark is set, so no row is ever dropped for lateness.
-
-Each micro-batch then, keyed by its batch id so that a replay after a
+The extract is read with Structured Streaming. Each micro-batch is cut to the
+highest revision per order and joined with the stored orders: an order that
+is new or has a higher revision than its stored row is a change, written as
+the old row with sign -1 and the new row with sign +1. An exact repeat or a
+lower revision changes nothing, however late it arrives; no watermark is set,
+so no row is ever dropped for lateness.
+
+Everything a batch writes is keyed by its batch id, so a replay after a
 restart overwrites rather than duplicates:
-  * appends the +1 rows to the current-order change log
-    (``changes/batch=<id>``); the table is the highest revision per order
-    over the log;
-  * turns the signed rows into signed order facts and folds their sums into
-    three small aggregate tables (overall KPIs, spend per order month,
-    deliveries per supplier), each written as version ``v=<id>`` from the
-    latest version before it.
-
-Rows travel through the state store as JSON text built in the JVM, so the
-Python side only compares revisions and never converts column values.
+  * its changes (``current/changes/batch=<id>``); every ``COMPACT_EVERY``
+    batches the current orders are written as a whole (``current/table/v=<id>``),
+    so that only the changes since then are read on top;
+  * signed sums of the changed order facts, folded into three small aggregate
+    tables (overall KPIs, spend per order month, deliveries per supplier), each
+    written as version ``v=<id>`` from the version of the batch before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from supplyscope.functions.calendar import month_label
 from supplyscope.functions.numeric import MONEY
 from supplyscope.operators.orders import EXTRACT_COLUMNS, current_orders, enrich_orders
 from supplyscope.sources import store
-from supplyscope.session import ship_package
 from supplyscope.sources.tables import PURCHASE_ORDERS
 
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd"}
-STATE_SCHEMA = "revision int, payload string"
-CHANGE_SCHEMA = "sign int, payload string"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _best_per_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per order_id the row with the highest revision (rows without a revision are ignored)."""
-    pdf = pdf[pdf["revision"].notna()]
-    return pdf.sort_values("revision", ascending=False, kind="stable").drop_duplicates("order_id")
-
-
-def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side step: within each Arrow batch keep only each order's best row.
-
-    Copies and superseded revisions are dropped before the shuffle to the
-    stateful step, so a large group of copies of one order sends one row per
-    batch, not all of them. Memory is bounded by one batch.
-    """
-    for pdf in batches:
-        yield _best_per_order(pdf)
-
+COMPACT_EVERY = 10
 
-def keep_highest_revision(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Stateful step per order_id: emit (-old, +new) when a higher revision arrives.
 
-    Called once per order with new rows, so it sticks to plain array access.
-    """
-    stored_rev, stored_payload = state.get if state.exists else (None, None)
-    best_rev, best_payload = stored_rev, stored_payload
-    for pdf in batches:
-        revs = pdf["revision"].to_numpy(dtype="float64", na_value=np.nan)
-        if not len(revs) or np.isnan(revs).all():
-            continue
-        i = int(np.nanargmax(revs))
-        if best_rev is None or revs[i] > best_rev:
-            best_rev, best_payload = int(revs[i]), pdf["payload"].iat[i]
-    if best_rev is None or best_rev == stored_rev:
-        return
-    state.update((best_rev, best_payload))
-    if stored_payload is None:
-        yield pd.DataFrame({"sign": [1], "payload": [best_payload]})
-    else:
-        yield pd.DataFrame({"sign": [-1, 1], "payload": [stored_payload, best_payload]})
-
-
-def order_changes(extract_stream: DataFrame) -> DataFrame:
-    """Signed changes of the current-order table from a stream of extract rows."""
-    payload = F.to_json(F.struct(*EXTRACT_COLUMNS), JSON_OPTIONS)
-    keyed = extract_stream.select("order_id", "revision", payload.alias("payload"))
-    reduced = keyed.mapInPandas(reduce_partition, "order_id string, revision int, payload string")
-    return reduced.groupBy("order_id").applyInPandasWithState(
-        keep_highest_revision, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def parse_changes(changes: DataFrame) -> DataFrame:
-    row = F.from_json("payload", PURCHASE_ORDERS, JSON_OPTIONS)
-    return changes.select("sign", row.alias("_r")).select("sign", "_r.*")
+def order_changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Signed rows by which a batch of extract rows changes the stored orders."""
+    newest = current_orders(batch)
+    if stored is None:
+        return newest.withColumn("sign", F.lit(1))
+    row = F.struct(*EXTRACT_COLUMNS)
+    new, old = newest.select(row.alias("new")), stored.select(row.alias("old"))
+    changed = new.join(old, F.col("new.order_id").eqNullSafe(F.col("old.order_id")), "left").filter(
+        F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision"))
+        | (F.col("old.revision").isNull() & F.col("new.revision").isNotNull()))
+    signed = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")),
+                     F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")))
+    return changed.select(F.inline(signed)).filter("row is not null").select("row.*", "sign")
 
 
 # --- aggregates maintained from signed facts --------------------------------------------
@@ -155,36 +104,42 @@ class OrderFeed:
     def checkpoint(self) -> str:
         return self.root + "/checkpoint"
 
-    @property
-    def changes_path(self) -> str:
-        return self.root + "/current/changes"
-
     def aggregate_path(self, name: str) -> str:
         return f"{self.root}/aggregates/{name}"
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        schema = StructType(PURCHASE_ORDERS.fields + [StructField("sign", IntegerType()), StructField("batch", LongType())])
+        return spark.read.schema(schema).parquet(f"{self.root}/current/changes")
+
+    def orders_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The current orders as the batches before ``batch_id`` left them."""
+        if batch_id == 0:
+            return None
+        whole = batch_id - batch_id % COMPACT_EVERY - 1
+        rows = self.changes(spark).filter(F.col("batch").between(whole + 1, batch_id - 1) & (F.col("sign") == 1))
+        rows = rows.select(*EXTRACT_COLUMNS)
+        if whole >= 0:
+            rows = rows.unionByName(spark.read.schema(PURCHASE_ORDERS).parquet(f"{self.root}/current/table/v={whole}"))
+        return current_orders(rows)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_changes(batch).persist()
-        try:
-            (parsed.filter(F.col("sign") == 1).drop("sign")
-             .write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}"))
-            signed = enrich_orders(parsed, self.suppliers, self.materials, keep=("sign",))
-            for name, (delta_fn, keys) in self.AGGREGATES.items():
-                path = self.aggregate_path(name)
-                versions = [v for v in store.committed_versions(spark, path) if v < batch_id]
-                previous = spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
-                merged = merge_sums(previous, delta_fn(signed), keys)
-                merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-        finally:
-            parsed.unpersist()
+        (order_changes(batch, self.orders_before(spark, batch_id))
+         .write.mode("overwrite").parquet(f"{self.root}/current/changes/batch={batch_id}"))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            rows = self.changes(spark).filter((F.col("batch") == batch_id) & (F.col("sign") == 1)).select(*EXTRACT_COLUMNS)
+            (current_orders(self.orders_before(spark, batch_id).unionByName(rows))
+             .write.mode("overwrite").parquet(f"{self.root}/current/table/v={batch_id}"))
+        changed = self.changes(spark).filter(F.col("batch") == batch_id)
+        signed = enrich_orders(changed, self.suppliers, self.materials, keep=("sign",))
+        for name, (delta_fn, keys) in self.AGGREGATES.items():
+            path = self.aggregate_path(name)
+            previous = spark.read.parquet(f"{path}/v={batch_id - 1}") if batch_id else None
+            merge_sums(previous, delta_fn(signed), keys).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
 
     def run(self, extract_stream: DataFrame) -> None:
         """Process everything available now, resuming from the checkpoint, then stop."""
-        spark = extract_stream.sparkSession
-        ship_package(spark)
-        if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == ROCKSDB:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-        query = (order_changes(extract_stream).writeStream
+        query = (extract_stream.writeStream
                  .foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True)
@@ -194,8 +149,10 @@ class OrderFeed:
     # --- reading the maintained outputs ---------------------------------------------
 
     def current_orders(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.schema(PURCHASE_ORDERS).parquet(self.changes_path)
-        return current_orders(log.select(*EXTRACT_COLUMNS))
+        latest = store.latest_version(spark, self.aggregate_path("supplier_delay"))
+        if latest is None:
+            return spark.createDataFrame([], PURCHASE_ORDERS)
+        return self.orders_before(spark, latest + 1)
 
     def latest_aggregate(self, spark: SparkSession, name: str) -> DataFrame | None:
         return store.read_latest(spark, self.aggregate_path(name))

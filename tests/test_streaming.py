@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyscope.plans import common, orders, reporting, streams
+from supplyscope.sources import store
 from supplyscope.sources.tables import read_table
 from supplyscope.streaming.order_feed import OrderFeed, read_extract_stream
 from tests.conftest import check_against_sql, data_dir, same_rows
@@ -45,11 +46,13 @@ def test_restart_gives_the_batch_result(spark, split_extract):
     for i in range(len(first), len(months)):
         _drop(spark, root, src, i)
     feed2 = OrderFeed(root + "/feed", t.suppliers, t.materials)
-    feed2.run(read_extract_stream(spark, src, max_files_per_trigger=3))
+    feed2.run(read_extract_stream(spark, src, max_files_per_trigger=2))
     check_against_sql(feed2.current_orders(spark), orders.PURCHASE_ORDER_LOAD_SQL, d)
     check_against_sql(feed2.kpis(spark), reporting.OVERVIEW_KPIS_SQL, d)
     check_against_sql(feed2.monthly_spend(spark), reporting.MONTHLY_SPEND_SQL, d)
     check_against_sql(feed2.supplier_delay(spark), streams.SUPPLIER_DELAY_STREAM_SQL, d)
+    # More batches than between two whole writes of the table, so later ones read it.
+    assert store.latest_version(spark, root + "/feed/current/table") is not None
     # Running again with nothing new changes nothing.
     before = [tuple(r) for r in feed2.kpis(spark).collect()]
     feed2.run(read_extract_stream(spark, src))
