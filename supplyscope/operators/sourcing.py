@@ -94,6 +94,21 @@ def backup_suppliers(delay_requests: DataFrame, stats: DataFrame, k: int = 4) ->
 
 # --- alternatives after a supplier failure --------------------------------------
 
+# Copies of each row that a few popular keys are spread over.
+SPREAD = 16
+
+
+def _join_spread(questions: DataFrame, looked_up: DataFrame, key: str) -> DataFrame:
+    """Join questions with a table of unique keys of which most questions may want the same few.
+
+    Each looked-up row is copied ``SPREAD`` times and a question takes the copy its id points to,
+    so the questions of one key are dealt over as many tasks.
+    """
+    copies = looked_up.withColumn("_copy", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SPREAD)])))
+    dealt = questions.withColumn("_copy", F.pmod(F.xxhash64("scenario_id"), F.lit(SPREAD)))
+    return dealt.join(copies, [key, "_copy"]).drop("_copy")
+
+
 def _merge_top(a: Column, b: Column, k: int) -> Column:
     return F.slice(F.array_sort(F.concat(a, b)), 1, k)
 
@@ -101,7 +116,8 @@ def _merge_top(a: Column, b: Column, k: int) -> Column:
 def stock_level_top_k(candidates: DataFrame, k: int) -> DataFrame:
     """For each distinct stock level v, the k best candidates holding at least v.
 
-    ``candidates`` has ``_r`` (1 = healthiest) and ``available_stock``.
+    ``candidates`` has ``_r`` (1 = healthiest) and ``available_stock``; the lists
+    hold whole candidates, so no later join has to fetch the popular ones.
     Levels are numbered from the largest stock down (``_lvl`` = 1, 2, ...);
     the answer for level j is the best k of levels 1..j, built by prefix
     doubling: after round t each level holds the best of the 2**t levels
@@ -115,7 +131,7 @@ def stock_level_top_k(candidates: DataFrame, k: int) -> DataFrame:
     best_k = candidates.withColumn("_n", F.row_number().over(
         Window.partitionBy("available_stock").orderBy(F.col("_r").asc()))).filter(F.col("_n") <= k)
     level_rows = (best_k.groupBy("available_stock").agg(
-        F.sort_array(F.collect_list(F.struct("_r", "supplier_id"))).alias("_top")))
+        F.sort_array(F.collect_list(F.struct("_r", *[c for c in candidates.columns if c != "_r"]))).alias("_top")))
     levels = global_row_number(level_rows, [F.col("available_stock").desc()], "_lvl")
     levels = checkpointed(levels.select("_lvl", "available_stock", "_top"))
     n = levels.count()
@@ -157,14 +173,12 @@ def viable_alternatives(failure_requests: DataFrame, stats: DataFrame, suppliers
     counted = running_totals(merged, [F.col("_v").desc(), F.col("_kind").asc(), F.col("scenario_id").asc()],
                              {"_levels_before": F.col("_is_level")})
     at_level = counted.filter(F.col("_kind") == 1).select("scenario_id", F.col("_levels_before").alias("_lvl"))
-    answered = (req.join(at_level, "scenario_id").join(levels.select("_lvl", "_top"), "_lvl")
+    answered = (_join_spread(req.join(at_level, "scenario_id"), levels.select("_lvl", "_top"), "_lvl")
                 .select("scenario_id", F.slice(F.filter("_top", lambda s: ~s["supplier_id"].eqNullSafe(F.col("_failed"))),
                                                1, k).alias("_picked")))
-    picked = (answered.select("scenario_id", F.posexplode("_picked").alias("_pos", "_s"))
-              .select("scenario_id", "_pos", F.col("_s.supplier_id").alias("supplier_id")))
-    return (picked.join(cand.drop("_r"), "supplier_id")
-            .select("scenario_id", (F.col("_pos") + 1).cast("int").alias("alt_rank"), "supplier_id",
-                    "supplier_name", "health_score", "grade", "available_stock", "delay_rate"))
+    return (answered.select("scenario_id", F.posexplode("_picked").alias("_pos", "_s"))
+            .select("scenario_id", (F.col("_pos") + 1).cast("int").alias("alt_rank"), "_s.supplier_id",
+                    "_s.supplier_name", "_s.health_score", "_s.grade", "_s.available_stock", "_s.delay_rate"))
 
 
 def order_split(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -213,8 +227,8 @@ def order_split(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFr
               .filter(F.col("_rf").isNull() | (F.col("_r") != F.col("_rf"))))
     after_failed = F.col("_rf").isNotNull() & (F.col("_r") > F.col("_rf"))
     prior = F.col("_prior") - F.when(after_failed, F.col("_sf")).otherwise(F.lit(0))
-    return (listed.join(ranked.select("_r", "supplier_id", "supplier_name", "available_stock", "_stock", "_prior"),
-                        "_r")
+    suppliers_by_rank = ranked.select("_r", "supplier_id", "supplier_name", "available_stock", "_stock", "_prior")
+    return (_join_spread(listed, suppliers_by_rank, "_r")
             .select("scenario_id",
                     F.when(after_failed, F.col("_r") - 1).otherwise(F.col("_r")).cast("int").alias("split_rank"),
                     "supplier_id", "supplier_name", "available_stock",

@@ -238,5 +238,5 @@ def test_stock_level_top_k_matches_brute_force(spark):
            for r in sourcing.stock_level_top_k(cand, 4).collect()}
     assert len(got) == len({st for _, _, st in rows})
     for lvl, (stock, top) in got.items():
-        expect = sorted((r, s) for r, s, st in rows if st >= stock)[:4]
+        expect = sorted(row for row in rows if row[2] >= stock)[:4]
         assert top == expect
