@@ -1,35 +1,44 @@
 """Language-model scores by logistic context mixing, beside a smoothed word-frequency score.
 
-The model predicts a text bit by bit. For each of several context lengths a hashed
-table holds how often a 0 and a 1 followed the last bytes and the bits of the
-current byte so far. A mixer adds the tables' log-odds with weights that depend on
-the longest context seen before, and learns them online; a last stage corrects the
-mixed probability from its own record. Tables count the whole training corpus, and
-all parts are frozen for scoring, so a text's score depends on no other text.
+The model predicts a text bit by bit. For each of several context lengths it knows
+how often a 0 and a 1 followed the last bytes and the bits of the current byte so
+far. A mixer adds the log-odds of all lengths with weights that depend on the longest
+context seen before; a last stage corrects the mixed probability from its own record.
+Counts, weights and corrections come from the whole training corpus and are frozen for
+scoring, so a text's score depends on no other scored text.
+
+Counts are exact and stay in a distributed table of byte grams. It is dealt out by the
+last three bytes of the context, so that one task holds all that followed the longer
+contexts; the shorter ones have at most 2**24 grams and are shared with all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.llm.language import held_out
-from supplyscope.llm.spans import byte_table, lower_ascii, span_hashes, sums_by_text, text_slices, utf8, word_spans
+from supplyscope.llm.spans import byte_table, lower_ascii, span_hashes, sums_by_text, text_slices, word_spans
 from supplyscope.session import checkpointed, ship_package
 
-ORDERS = (1, 2, 3, 4)
-SLOT_BITS = 19
+SHORT, LONG = (1, 2), (3, 4)
+ORDERS = SHORT + LONG
 END = 255  # no byte of UTF-8
 WORD = ~byte_table(r"[\x20\x09-\x0D]")
-#: Words counted more often are shared with all tasks; the threshold keeps them to this number.
-SHARED_WORDS = 500_000
-MIXER_TEXTS = 300
-CACHE_BITS = 19
+#: Words and byte grams counted more often are shared with all tasks; the threshold keeps each to this number.
+SHARED = 500_000
+PLACE_BITS = 20
+PORTION = 50_000
+#: Most Newton steps of the weights, and the smallest change that is worth another.
+STEPS, LEAST_MOVE = 12, 1e-3
+#: Bits that each place of the refining table counts as seen, at the mixed probability, before any other.
+ASSUMED_BITS = 10
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,43 +77,48 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-def slots(contexts: np.ndarray, prefix: np.ndarray) -> np.ndarray:
-    """Table position for each order (rows) of the byte's bits so far, ``prefix``, after ``contexts``."""
-    found = np.empty((len(ORDERS), len(contexts)), np.int64)
-    for row, order in enumerate(ORDERS):
-        code = (contexts & ((1 << 8 * order) - 1)).astype(np.uint64) << np.uint64(8) | prefix.astype(np.uint64)
-        code = (code + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15)
-        code ^= code >> np.uint64(31)
-        found[row] = (code * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)) + np.uint64(row << SLOT_BITS)
-    return found
+@dataclass
+class GramCounts:
+    """How often each byte followed each context of ``order`` bytes: sorted grams and the running sum of their counts."""
 
+    order: int
+    codes: np.ndarray
+    sums: np.ndarray
 
-def bit_counts(grams: DataFrame) -> DataFrame:
-    """Zeros and ones that followed each hashed context, ``slot, zeros, ones``, from byte grams ``code, n``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, n = (batch.column(i).to_numpy() for i in (0, 1))
-            for at in range(0, len(codes), 50_000):
-                part, weight = codes[at:at + 50_000], n[at:at + 50_000]
-                found, ones = [], []
-                for bit in range(7, -1, -1):
-                    found.append(slots(part >> 8, (part & 255 | 256) >> (bit + 1)))
-                    ones.append(np.broadcast_to((part >> bit & 1) * weight, found[-1].shape))
-                slot, inverse = np.unique(np.stack(found).ravel(), return_inverse=True)
-                ones = np.bincount(inverse, np.stack(ones).ravel(), len(slot)).astype(np.int64)
-                total = np.bincount(inverse, np.broadcast_to(weight, (8, len(ORDERS), len(part))).ravel(), len(slot))
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total.astype(np.int64) - ones), pa.array(ones)],
-                                                 ["slot", "zeros", "ones"])
-
-    found = grams.select("code", "n").mapInArrow(count, "slot long, zeros long, ones long")
-    return found.groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    @classmethod
+    def of(cls, order: int, codes: np.ndarray, n: np.ndarray) -> GramCounts:
+        codes, inverse = np.unique(codes & ((256 << 8 * order) - 1), return_inverse=True)
+        return cls(order, codes, np.concatenate([[0.0], np.cumsum(np.bincount(inverse, n, len(codes)))]))
+
+    def before(self, codes: np.ndarray) -> np.ndarray:
+        """Count of all grams below each of ``codes``."""
+        return self.sums[np.searchsorted(self.codes, codes)]
+
+
+def bit_counts(tables: list[GramCounts], codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each bit of the grams' last byte, the highest first, with the zeros and ones counted there.
+
+    A row of ``zeros`` or ``ones`` belongs to a table: what followed its context and the
+    byte's bits so far. Grams that begin alike are neighbours, so each count is a difference
+    of running sums.
+    """
+    def before(low: np.ndarray, step: int) -> np.ndarray:
+        return np.stack([table.before(row + step) for table, row in zip(tables, low)])
+
+    low = np.stack([codes & ((256 << 8 * table.order) - 256) for table in tables])
+    start, end = before(low, 0), before(low, 256)
+    for bit in range(7, -1, -1):
+        one = codes >> bit & 1
+        middle = before(low, 1 << bit)
+        yield one, middle - start, end - middle
+        low += one << bit
+        start, end = np.where(one, middle, start), np.where(one, end, middle)
 
 
 @dataclass
 class ContextMixer:
-    """Bit predictor; ``counts`` has a row of zeros and one of ones for all slots."""
+    """Bit predictor from the zeros and ones that followed the contexts of all orders."""
 
-    counts: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((len(ORDERS) + 1, len(ORDERS) + 1), 0.3))
     refined: np.ndarray = field(default_factory=lambda: np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, 33))),
                                                                 (len(ORDERS) + 1, 1)))
@@ -126,70 +140,150 @@ class ContextMixer:
         refined = self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part
         return mixed, (mixed + refined) / 2, low, part
 
-    def learn(self, codes: np.ndarray, rate: float = 0.02, portion: int = 512) -> None:
-        """Adapt weights and refinement along byte grams of counted texts.
-
-        Each bit's own occurrence is taken out of the counts first, as a text to be
-        scored was not counted either.
-        """
-        for at in range(0, len(codes), portion):
-            part = codes[at:at + portion]
-            for bit in range(7, -1, -1):
-                target = part >> bit & 1
-                zeros, ones = self.counts[:, slots(part >> 8, (part & 255 | 256) >> (bit + 1))].astype(np.float64)
-                inputs, gate = self._inputs(np.maximum(zeros - (1 - target), 0), np.maximum(ones - target, 0))
-                mixed, _, low, part_up = self._mix(inputs, gate)
-                np.add.at(self.weights, gate, (rate / 8 * (target - mixed) * inputs).T)
-                for step, share in ((0, 1 - part_up), (1, part_up)):
-                    np.add.at(self.refined, (gate, low + step), 0.01 * share * (target - self.refined[gate, low + step]))
-                np.clip(self.refined, 1e-5, 1 - 1e-5, out=self.refined)
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
+    def _unseen_bits(self, tables: list[GramCounts], codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Bits of counted grams with inputs and gate, as if this occurrence was not counted; nor is that of a new text."""
+        for one, zeros, ones in bit_counts(tables, codes):
+            yield one, *self._inputs(zeros - (1 - one), ones - one)
+
+    def weight_sums(self, tables: list[GramCounts], codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """For each gate the loss over ``n`` times each gram, its falling slope and its curvature in the weights."""
+        size = len(ORDERS) + 1
+        sums = np.zeros((size, 1 + size + size * size))
+        for one, inputs, gate in self._unseen_bits(tables, codes):
+            for g in range(size):
+                rows = gate == g
+                x, target, times = inputs[:, rows], one[rows], n[rows]
+                logit = self.weights[g] @ x
+                mixed = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+                sums[g, 0] += times @ (np.logaddexp(0, logit) - target * logit)
+                sums[g, 1:1 + size] += x @ (times * (target - mixed))
+                sums[g, 1 + size:] += ((x * (times * mixed * (1 - mixed))) @ x.T).ravel()
+        return sums
+
+    def record_sums(self, tables: list[GramCounts], codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Bits that fell on each place of the refining table, and the ones among them."""
+        sums = np.zeros((2, *self.refined.shape))
+        for one, inputs, gate in self._unseen_bits(tables, codes):
+            _, _, low, part = self._mix(inputs, gate)
+            for step, share in ((0, n * (1 - part)), (1, n * part)):
+                place = gate * self.refined.shape[1] + low + step
+                for row, weight in enumerate((share, share * one)):
+                    sums[row] += np.bincount(place, weight, self.refined.size).reshape(self.refined.shape)
+        return sums
+
+    def log10(self, tables: list[GramCounts], codes: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the four before it."""
         total = np.zeros(len(codes))
-        for bit in range(7, -1, -1):
-            zeros, ones = self.counts[:, slots(codes >> 8, (codes & 255 | 256) >> (bit + 1))].astype(np.float64)
+        for bit, zeros, ones in bit_counts(tables, codes):
             _, one, _, _ = self._mix(*self._inputs(zeros, ones))
-            total += np.log10(np.where(codes >> bit & 1, one, 1 - one))
+            total += np.log10(np.where(bit, one, 1 - one))
         return total
 
 
-class RememberedScores:
-    """Scores of byte grams, the last one of each cache place kept for the next slices."""
-
-    def __init__(self, mixer: ContextMixer):
-        self.mixer = mixer
-        self.codes, self.scores = np.full(1 << CACHE_BITS, -1, np.int64), np.zeros(1 << CACHE_BITS)
-
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        place = (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CACHE_BITS)).view(np.int64)
-        found = self.scores[place]
-        missed = np.flatnonzero(self.codes[place] != codes)
-        new, inverse = np.unique(codes[missed], return_inverse=True)
-        scores = np.concatenate([np.zeros(0), *[self.mixer.log10(new[at:at + 50_000]) for at in range(0, len(new), 50_000)]])
-        found[missed] = scores[inverse]
-        self.codes[place[missed]], self.scores[place[missed]] = codes[missed], found[missed]
-        return found
-
-
-def fit_mixer(grams: DataFrame, docs: DataFrame, texts: int = MIXER_TEXTS) -> ContextMixer:
-    """Tables from all ``grams``; weights from a random sample of about ``texts`` of the counted ``docs``."""
-    counts = np.zeros((2, len(ORDERS) << SLOT_BITS), np.float32)
-    table = bit_counts(grams).toArrow()
-    counts[:, table["slot"].to_numpy()] = table["zeros"].to_numpy(), table["ones"].to_numpy()
-    mixer = ContextMixer(counts)
-    total = docs.count()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = docs.filter(draw < texts / max(total, 1)).select("doc_id", "text").toArrow().sort_by("doc_id").combine_chunks()
-    if len(sample):
-        codes = byte_grams(*utf8(sample["text"].combine_chunks()))[0]
-        mixer.learn(np.random.default_rng(1).permutation(codes))
+def by_context(grams: DataFrame) -> DataFrame:
+    """Deal out byte grams so that a task has all that share the last three bytes of their context."""
+    return grams.repartition(F.shiftright("code", 8).bitwiseAND(F.lit((1 << 24) - 1)))
+
+
+def short_counts(grams: DataFrame) -> Broadcast:
+    """Counts after the short contexts, for all tasks."""
+    table = grams.groupBy(F.col("code").bitwiseAND(F.lit((1 << 24) - 1)).alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    codes, n = (table[name].to_numpy() for name in ("code", "n"))
+    return grams.sparkSession.sparkContext.broadcast([GramCounts.of(order, codes, n) for order in SHORT])
+
+
+def _task_grams(batches: Iterator[pa.RecordBatch], short: Broadcast) -> tuple[list[GramCounts], list[np.ndarray]]:
+    """Count tables of all orders for the grams of a task, and the task's columns in the order of their codes."""
+    columns = [[batch.column(i).to_numpy(zero_copy_only=False) for i in range(batch.num_columns)] for batch in batches]
+    if not columns:
+        return [], [np.zeros(0, np.int64)] * 3
+    found = [np.concatenate(parts) for parts in zip(*columns)]
+    order = np.argsort(found[0])
+    found = [column[order] for column in found]
+    return short.value + [GramCounts.of(order, *found[:2]) for order in LONG], found
+
+
+def bit_sums(grams: DataFrame, short: Broadcast, sums: Callable[..., np.ndarray]) -> np.ndarray | int:
+    """Total of ``sums`` over all grams, each with its count."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, (codes, n, *_) = _task_grams(batches, short)
+        if len(codes):
+            total = sum(sums(tables, codes[at:at + PORTION], n[at:at + PORTION]) for at in range(0, len(codes), PORTION))
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], ["sums"])
+
+    rows = grams.select("code", "n").mapInArrow(add, "sums array<double>").collect()
+    return sum(np.array(row.sums) for row in rows)
+
+
+def fit_mixer(grams: DataFrame, short: Broadcast) -> ContextMixer:
+    """Weights and refining table that fit all counted ``grams``, dealt out by context, best.
+
+    Each gate's weights are a logistic regression, found by Newton steps that are halved
+    where they make the fit worse. A slight pull to the first weights settles gates with few bits.
+    """
+    mixer = ContextMixer()
+    size = len(mixer.weights)
+    first, best, move = mixer.weights, mixer.weights.copy(), np.zeros((size, size))
+    least = np.full(size, np.inf)
+    for _ in range(STEPS):
+        sums = bit_sums(grams, short, mixer.weight_sums)
+        if np.ndim(sums) == 0:
+            return mixer
+        sums = sums.reshape(size, -1)
+        pull = mixer.weights - first
+        loss = sums[:, 0] + (pull ** 2).sum(axis=1) / 2
+        for g in range(size):
+            if loss[g] <= least[g]:
+                least[g], best[g] = loss[g], mixer.weights[g]
+                move[g] = np.linalg.solve(sums[g, 1 + size:].reshape(size, size) + np.eye(size), sums[g, 1:1 + size] - pull[g])
+            else:
+                move[g] /= 2
+        if np.abs(move).max() < LEAST_MOVE:
+            break
+        mixer = ContextMixer(best + move)
+    mixer = ContextMixer(best)
+    seen, ones = bit_sums(grams, short, mixer.record_sums).reshape(2, *mixer.refined.shape)
+    mixer.refined = (ones + ASSUMED_BITS * mixer.refined) / (seen + ASSUMED_BITS)
     return mixer
 
 
-def _shared_words(words: DataFrame, most: int) -> int:
-    """Smallest power of two such that at most ``most`` words are counted at least so often."""
-    sizes = words.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
+def gram_scores(grams: DataFrame, short: Broadcast, mixer: ContextMixer) -> DataFrame:
+    """``code, n, score`` of the ``wanted`` ones of ``grams`` (``code, n, wanted``), dealt out by context."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, (codes, n, wanted) = _task_grams(batches, short)
+        codes, n = codes[wanted.astype(bool)], n[wanted.astype(bool)]
+        for at in range(0, len(codes), PORTION):
+            part = codes[at:at + PORTION]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n[at:at + PORTION]), pa.array(mixer.log10(tables, part))],
+                                             ["code", "n", "score"])
+
+    return grams.select("code", "n", "wanted").mapInArrow(score, "code long, n long, score double")
+
+
+class SharedScores:
+    """Scores of the frequent byte grams; the most frequent one of each place is found without a search."""
+
+    def __init__(self, codes: np.ndarray, n: np.ndarray, scores: np.ndarray):
+        self.codes, self.scores = np.append(codes, np.iinfo(np.int64).max), np.append(scores, 0.0)
+        self.places = np.full(1 << PLACE_BITS, len(codes), np.int32)
+        order = np.argsort(n, kind="stable")
+        self.places[self._place(codes[order])] = order
+
+    def _place(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACE_BITS)).view(np.int64)
+
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score of each gram, 0 for those not shared, and whether it is shared."""
+        at = self.places[self._place(codes)]
+        missed = np.flatnonzero(self.codes[at] != codes)
+        at[missed] = np.searchsorted(self.codes, codes[missed])
+        known = self.codes[at] == codes
+        return np.where(known, self.scores[at], 0.0), known
+
+
+def _shared_from(counts: DataFrame, most: int) -> int:
+    """Smallest power of two such that at most ``most`` codes are counted at least so often."""
+    sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
     held = 0
     for row in sizes:
         held += row["count"]
@@ -198,15 +292,25 @@ def _shared_words(words: DataFrame, most: int) -> int:
     return 1
 
 
-def score_texts(docs: DataFrame, training: DataFrame, shared_words: int = SHARED_WORDS) -> DataFrame:
+def _counted_by_text(codes: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, code and count of the distinct ``wanted`` codes of each text."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[wanted]
+    codes = codes[wanted]
+    order = np.lexsort([codes, text])
+    text, codes = text[order], codes[order]
+    first = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])])[:len(codes)])
+    return text[first], codes[first], np.diff(np.append(first, len(codes)))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, shared: int = SHARED) -> DataFrame:
     """Score whole texts of ``docs`` (``doc_id, held_out, text``) by what ``training`` (``doc_id, text``) holds.
 
     ``score`` is the mixer's log10 probability of the text's bytes and its end,
     ``bits_per_byte`` the same per byte. ``base_score`` sums log10((c + 1) / (N + V + 1))
     over the words and one end mark, c being the token's count in training, N all
     tokens and V the distinct ones; ``n_known`` counts tokens with c > 0. A null text
-    is empty: one end mark. Words are told apart by a 64-bit hash. Frequent words are looked up in a shared
-    table of at most ``shared_words``, the others by a join.
+    is empty: one end mark. Words are told apart by a 64-bit hash. Frequent words and byte
+    grams are looked up in shared tables of at most ``shared`` each, the others by a join.
     """
     spark = docs.sparkSession
     counts = checkpointed(corpus_counts(training))
@@ -215,46 +319,52 @@ def score_texts(docs: DataFrame, training: DataFrame, shared_words: int = SHARED
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n_train, distinct = total["n"] + texts, total["v"] + (texts > 0)
     base = np.log10(n_train + distinct + 1)
-    mixer = spark.sparkContext.broadcast(fit_mixer(counts.filter("kind = 1"), training))
-    least = _shared_words(words, shared_words)
+    grams = checkpointed(by_context(counts.filter("kind = 1").select("code", "n")))
+    short = short_counts(grams)
+    mixer = fit_mixer(grams, short)
+    frequent = gram_scores(grams.withColumn("wanted", F.col("n") >= _shared_from(grams, shared)), short, mixer)
+    table = frequent.toArrow().sort_by("code")
+    common_grams = spark.sparkContext.broadcast([table[name].to_numpy() for name in ("code", "n", "score")])
+    least = _shared_from(words, shared)
     table = words.filter(F.col("n") >= least).toArrow().sort_by("code")
     common = spark.sparkContext.broadcast((table["code"].to_numpy(), table["n"].to_numpy()))
+    schema = ("doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, logs double, score double, "
+              "kind int, code long, n long")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered = RememberedScores(mixer.value)
+        gram_score = SharedScores(*common_grams.value)
         codes, n = common.value
-        names = ["doc_id", "held_out", "n_bytes", "code", "n_tokens", "n_known", "logs", "score"]
+        names = [f.split()[0] for f in schema.split(", ")]
         for rows, data, offsets in text_slices(batches):
             grams, ends = byte_grams(data, offsets)
-            found = sums_by_text(remembered(grams), ends)
+            found, shared_gram = gram_score(grams)
             hashes, bounds = word_hashes(data, offsets)
             at = np.searchsorted(codes, hashes)
             known = codes[np.minimum(at, len(codes) - 1)] == hashes if len(codes) else np.zeros(len(hashes), bool)
             logs = np.zeros(len(hashes))
             logs[known] = np.log10(n[at[known]] + 1.0)
+            none = [pa.nulls(len(rows), kind) for kind in (pa.int32(), pa.int64(), pa.int64())]
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), rows.column(1), pa.array(np.diff(offsets)), pa.nulls(len(rows), pa.int64()),
-                pa.array(np.diff(bounds) + 1), pa.array(sums_by_text(known.astype(np.int64), bounds).astype(np.int64)),
-                pa.array(sums_by_text(logs, bounds)), pa.array(found)], names)
-            text = np.repeat(np.arange(len(rows)), np.diff(bounds))[~known]
-            order = np.lexsort([hashes[~known], text])
-            text, rare = text[order], hashes[~known][order]
-            first = np.flatnonzero(np.concatenate([[True], (rare[1:] != rare[:-1]) | (text[1:] != text[:-1])])[:len(rare)])
-            size = len(first)
-            yield pa.RecordBatch.from_arrays([
-                rows.column(0).take(pa.array(text[first])), pa.nulls(size, pa.bool_()), pa.nulls(size, pa.int64()),
-                pa.array(rare[first]), pa.nulls(size, pa.int64()), pa.array(np.diff(np.append(first, len(rare)))),
-                pa.nulls(size, pa.float64()), pa.nulls(size, pa.float64())], names)
-
-    found = docs.select("doc_id", "held_out", "text").mapInArrow(
-        score, "doc_id long, held_out boolean, n_bytes long, code long, n_tokens long, n_known long, logs double, score double")
-    found = checkpointed(found)
-    rare = found.filter("code is not null").select("doc_id", "code", "n_known").join(
+                rows.column(0), rows.column(1), pa.array(np.diff(offsets)), pa.array(np.diff(bounds) + 1),
+                pa.array(sums_by_text(known.astype(np.int64), bounds).astype(np.int64)),
+                pa.array(sums_by_text(logs, bounds)), pa.array(sums_by_text(found, ends)), *none], names)
+            for kind, rare in enumerate((_counted_by_text(hashes, bounds, ~known), _counted_by_text(grams, ends, ~shared_gram))):
+                text, code, times = rare
+                yield pa.RecordBatch.from_arrays([
+                    rows.column(0).take(pa.array(text)), pa.nulls(len(text), pa.bool_()),
+                    *[pa.nulls(len(text), pa.int64())] * 3, *[pa.nulls(len(text), pa.float64())] * 2,
+                    pa.array(np.full(len(text), kind, np.int32)), pa.array(code), pa.array(times)], names)
+
+    found = checkpointed(docs.select("doc_id", "held_out", "text").mapInArrow(score, schema))
+    rare_words = found.filter("kind = 0").select("doc_id", "code", F.col("n").alias("n_known")).join(
         words.filter(F.col("n") < least), "code").select(
-        "doc_id", F.lit(None).cast("boolean").alias("held_out"), F.lit(None).cast("long").alias("n_bytes"),
-        F.lit(None).cast("long").alias("n_tokens"), "n_known", (F.col("n_known") * F.log10(F.col("n") + 1)).alias("logs"),
-        F.lit(None).cast("double").alias("score"))
-    whole = found.filter("code is null").drop("code").unionByName(rare).groupBy("doc_id").agg(
+        "doc_id", "n_known", (F.col("n_known") * F.log10(F.col("n") + 1)).alias("logs"))
+    asked = found.filter("kind = 1").select("doc_id", "code", F.col("n").alias("times"))
+    wanted = asked.select("code").distinct().select("code", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted"))
+    scores = gram_scores(by_context(grams.withColumn("wanted", F.lit(False)).unionByName(wanted)), short, mixer)
+    rare_grams = asked.join(scores.select("code", "score"), "code").select("doc_id", (F.col("times") * F.col("score")).alias("score"))
+    whole = found.filter("kind is null").drop("kind", "code", "n").unionByName(rare_words, True).unionByName(rare_grams, True)
+    whole = whole.groupBy("doc_id").agg(
         F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + int(texts > 0)).alias("n_known"), F.sum("logs").alias("logs"), F.sum("score").alias("score"),
         F.sum("n_bytes").alias("n_bytes"))

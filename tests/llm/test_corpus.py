@@ -233,11 +233,38 @@ def test_word_scores(docs, texts):
 
 
 def test_mixer_gives_a_distribution():
-    counts = np.random.default_rng(0).integers(0, 3, (2, len(context_mixing.ORDERS) << context_mixing.SLOT_BITS))
-    mixer = context_mixing.ContextMixer(counts.astype(np.float32))
+    rnd = np.random.default_rng(0)
     context = int.from_bytes(b"abcd") << 8
-    mixer.learn(np.arange(context, context + 128))
-    assert math.isclose((10 ** mixer.log10(np.arange(context, context + 256))).sum(), 1, rel_tol=1e-9)
+    codes, n = context + rnd.permutation(256)[:90], rnd.integers(1, 4, 90)
+    tables = [context_mixing.GramCounts.of(order, codes, n) for order in context_mixing.ORDERS]
+    mixer = context_mixing.ContextMixer(rnd.normal(0.3, 0.1, (5, 5)))
+    assert math.isclose((10 ** mixer.log10(tables, np.arange(context, context + 256))).sum(), 1, rel_tol=1e-9)
+
+
+def test_contexts_never_share_counts():
+    """A million random contexts, each followed by one byte: nothing else may be counted after any of them."""
+    rnd = np.random.default_rng(1)
+    codes = np.unique(rnd.integers(0, 1 << 32, 1_000_000)) << 8
+    codes += rnd.integers(0, 256, len(codes))
+    n = rnd.integers(1, 9, len(codes))
+    for bit, zeros, ones in context_mixing.bit_counts([context_mixing.GramCounts.of(4, codes, n)], codes):
+        assert (np.where(bit, ones[0], zeros[0]) == n).all() and (np.where(bit, zeros[0], ones[0]) == 0).all()
+
+
+def test_scores_do_not_depend_on_what_is_shared(docs):
+    training = docs.filter("doc_id % 3 = 0")
+    few, all_of_them = ({r.doc_id: r.score for r in context_mixing.score_texts(
+        docs.selectExpr("doc_id", "doc_id % 3 <> 0 held_out", "text"), training, shared).collect()} for shared in (5, 10**6))
+    assert few.keys() == all_of_them.keys()
+    assert all(math.isclose(few[i], all_of_them[i], rel_tol=1e-9) for i in few)
+
+
+def test_mixer_learns_from_every_byte(spark):
+    texts = [f"text {i} of many" for i in range(1500)]
+    counts = context_mixing.corpus_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    grams = context_mixing.by_context(counts.filter("kind = 1").select("code", "n"))
+    seen, _ = context_mixing.bit_sums(grams, context_mixing.short_counts(grams), context_mixing.ContextMixer().record_sums).reshape(2, -1)
+    assert math.isclose(seen.sum(), 8 * sum(len(t) + 1 for t in texts))
 
 
 def test_language_and_toxicity_on_held_out_texts(spark):
