@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-V = r"(?: version| v| ver)? ?"
+V = r" ?(?:version|ver|v)? ?"
 
 #: Licence identifier and the pattern of its name.
 NAMES = {
@@ -96,18 +96,22 @@ CLAUSES = {
     "mpl-2.0": r"this source code form is subject to the terms of the mozilla public license",
 }
 
-GRANT = r"(?:licen[sc]ed|released|distributed|available|published|covered|provided) (?:to you )?(?:under|by) (?:the )?(?:terms of (?:the )?)?"
+GRANT = r"(?:licen[sc]ed|released|distributed|available|published|covered|provided) (?:to you )?"
+TERMS = r"(?:the |an? )?(?:terms of (?:the |an? )?)?"
+#: Abbreviations that name a licence even where the word does not stand in the text.
+ABBREVIATIONS = ("gpl", "gfdl", " mpl", " cddl", " eupl")
 #: A document without any of these words has no licence statement.
-GATE = (b"licen", b"spdx", b"gpl", b"permission", b"redistribut", b"unencumbered", b"released under", b"provided",
-        b"distributed under", b"available under", b"published under", b"covered")
+GATE = (b"licen", b"spdx", b"permission", b"redistribut", b"unencumbered", b"released under", b"provided",
+        b"distributed under", b"available under", b"published under", b" to you under", b"covered",
+        *[word.encode() for word in ABBREVIATIONS])
 
 
 @dataclass(frozen=True)
 class Signature:
-    """``keyword`` stands in every match; of overlapping matches the higher ``priority`` wins."""
+    """Only texts with one of ``keywords`` are searched; of overlapping matches the higher ``priority`` wins."""
 
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern
     priority: int
     confidence: float
@@ -115,13 +119,18 @@ class Signature:
 
 def rules() -> list[Signature]:
     """All signatures, the highest priority first; within one, more specific names stand first."""
-    def signature(label: str, keyword: str, body: str, priority: int, confidence: float) -> Signature:
-        return Signature(label, keyword.encode(), re.compile(f" (?:{body})(?= )".encode()), priority, confidence)
+    def signature(label: str, keywords: list[str], body: str, priority: int, confidence: float) -> Signature:
+        return Signature(label, tuple(word.encode() for word in keywords), re.compile(f" (?:{body})(?= )".encode()), priority,
+                         confidence)
 
-    found = [signature(label, text.split(" ")[0], text, 4, 0.95) for label, text in CLAUSES.items()]
+    found = [signature(label, [text.split(" ")[0]], text, 4, 0.95) for label, text in CLAUSES.items()]
     for label, name in NAMES.items():
         tag = re.sub("[^0-9a-z]+", " ", label)
-        found += [signature(label, "spdx", f"spdx license identifier {tag}(?: only| or later)?", 5, 1.0),
-                  signature(label, " under ", f"{GRANT}{name}(?: licen[sc]e)?", 3, 0.9),
-                  signature(label, "licen", f"{name} licen[sc]e" if "license)" not in name else f"{name}", 2, 0.7)]
+        mention = name if "license)" in name else f"{name} licen[sc]e"
+        words = ["licen", *[word for word in ABBREVIATIONS if word.strip() in name]]
+        # What is provided by the MIT is under no licence yet, so after "by" the licence itself must be mentioned.
+        found += [signature(label, ["spdx"], f"spdx license identifier {tag}(?: only| or later)?", 5, 1.0),
+                  signature(label, [" under "], f"{GRANT}under {TERMS}{name}(?: licen[sc]e)?", 3, 0.9),
+                  signature(label, words, f"{GRANT}by {TERMS}{mention}", 3, 0.9),
+                  signature(label, words, mention, 2, 0.7)]
     return sorted(found, key=lambda s: -s.priority)

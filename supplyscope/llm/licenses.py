@@ -31,7 +31,8 @@ def detect(text: bytes) -> list[tuple[int, int, Signature]]:
     """Start, end and signature of the licence statements in a text of words between single spaces."""
     if not any(word in text for word in GATE):
         return []
-    found = [(m.start(), m.end(), rule) for rule in _rules() if rule.keyword in text for m in rule.pattern.finditer(text)]
+    found = [(m.start(), m.end(), rule) for rule in _rules() if any(word in text for word in rule.keywords)
+             for m in rule.pattern.finditer(text)]
     # Outer matches first, so a match is inside an earlier one whose end lies at or behind its own.
     found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
     kept: list[tuple[int, int, Signature]] = []

@@ -185,6 +185,16 @@ def test_license_phrases_and_suppression(docs, texts):
         assert found[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low))
 
 
+@pytest.mark.parametrize("text, label", [
+    ("licensed under the gplv3", "gpl-3.0"), ("gplv2", "gpl-2.0"), ("licensed under lgplv2 1", "lgpl-2.1"), ("agplv3", "agpl-3.0"),
+    ("covered by the gpl", "gpl"), ("gpl v3", "gpl-3.0"), ("gpl 3 0 or later", "gpl-3.0"), ("mplv2 0", "mpl-2.0"),
+    ("released to you under apache 2 0", "apache-2.0"), ("covered by the mit license", "mit"),
+    ("available under a creative commons attribution 4 0 international license", "cc-by-4.0"),
+    ("provided by the mit", None), ("a simple example of apache 2", None)])
+def test_license_spellings(text, label):
+    assert [rule.label for _, _, rule in licenses.detect(f" {text} ".encode())] == [label] * (label is not None)
+
+
 def test_many_license_statements_in_one_text():
     """A long made-up text: settling its matches must not take a comparison of each with each."""
     text = b" gnu lesser general public license " * 50_000
