@@ -3,6 +3,7 @@
 Language identification drops what is in no known language, repeated lines and
 near-duplicate documents go, then documents with benchmark passages, and the rest is
 encoded. Each stage's result is written below the shared folder and read by the next.
+A document without an id gets one made from its text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from supplyscope.llm.simhash import near_duplicates
 from supplyscope.session import output_path
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Documents with a hash of their text for a missing id, of 2**62 or more, so that documents with an own id come first."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language the model, learnt from their labels, does not reject."""
     return identify(docs, fit(docs.select("doc_id", "text", "lang"))).filter("not rejected").select(*docs.columns)
@@ -27,17 +34,19 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has, ``n_chars`` counted anew."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return drop_repeated_lines(with_ids(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, once if it was loaded repeatedly."""
+    docs = with_ids(docs)
     first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
+    docs = with_ids(docs)
     found = benchmark_matches(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 

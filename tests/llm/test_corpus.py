@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from supplyscope.llm import (chat, contamination, context_mixing, language, licenses, lines, pieces, quality, simhash,
                              toxicity)
 
@@ -301,6 +302,20 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_documents_without_id_and_repeated_rows(spark):
+    """Made-up documents: one loaded twice, one without an id, and copies without an id of that and of another."""
+    rnd = random.Random(11)
+    a, b, c = (" ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(3))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (None, c)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in found) == sorted([a, b, c])
+    assert {r.text: r.doc_id for r in found if r.text != b} == {a: 1, c: 2}
+    # All lines of the last row stand in document 2, so line dedup leaves it empty.
+    found = corpus_pipeline.one_of_each_group(spark, corpus_pipeline.unrepeated_lines(spark, docs, ""), "").collect()
+    assert sorted(r.text for r in found) == sorted(["", a, b, c])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.quality_filter(none).count() == lines.drop_repeated_lines(none).count() == 0
