@@ -35,10 +35,13 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: White space as the pattern means it; Python also counts four control characters.
 SPACE, VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 WORDS = re.compile(rf"{SPACE}?{VISIBLE}+|{SPACE}+(?!{VISIBLE})")
+SEEN = re.compile(VISIBLE)
 WORD_END = re.compile(rf"{VISIBLE}(?={SPACE})")
 BLOCK_BYTES = 16_000_000
 WINDOW_CHARS = 1_000_000
 REMEMBERED = 1_000_000
+#: The library splits texts of this length whatever they hold; runs of white space of a million characters stop it.
+SAFE_CHARS = 100_000
 
 DEALT = "block long, part int, words binary, lengths binary"
 ENCODED = "block long, part int, ids binary, counts binary"
@@ -133,7 +136,7 @@ def _encode_words(dealt: DataFrame, ranks) -> DataFrame:
                     word = text[a:b]
                     own = known.get(word)
                     if own is None:
-                        own = np.array(encode_word(coder, word), np.int32).tobytes()
+                        own = np.array(encode_word(coder, word.decode()), np.int32).tobytes()
                         if len(known) >= REMEMBERED:
                             known.clear()
                         known[word] = own
@@ -146,9 +149,16 @@ def _encode_words(dealt: DataFrame, ranks) -> DataFrame:
     return dealt.mapInArrow(encode, ENCODED)
 
 
-def encode_word(coder, word: bytes) -> list[int]:
-    """Ids of one word; white space alone is one pre-token, however long."""
-    return coder._encode_single_piece(word) if word.isspace() else coder.encode_ordinary(word.decode())
+def encode_word(coder, word: str) -> list[int]:
+    """Ids of one word; white space alone is one pre-token, too long at times for the library's splitting."""
+    return coder.encode_ordinary(word) if SEEN.search(word) else coder._encode_single_piece(word)
+
+
+def encode_text(coder, text: str) -> list[int]:
+    """Ids of a whole text of any length."""
+    if len(text) < SAFE_CHARS:
+        return coder.encode_ordinary(text)
+    return [i for part in windows(text) for word in WORDS.findall(part) for i in encode_word(coder, word)]
 
 
 def encode_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
