@@ -1,10 +1,11 @@
 """Spelling variants: words one edit away from a much more frequent word.
 
 All frequent words form a tree of letters, kept as a table of edges. Search states
-``(word, position, node, edits)`` walk down the tree level by level: each level joins
-the states with the edges of that depth. A state without an edit may replace or insert
-one letter; after that it must follow the word exactly. States that end together with a
-word of the tree are neighbours.
+``(word, node, what is left of the word)`` walk down the tree level by level: each level
+joins them with the edges. The first step from a node replaces or inserts one letter;
+after that a state must follow the word exactly. States that end together with a word of
+the tree are neighbours. An edge carries up to nine letters, since few words are left so
+far down, and most searches end with their first one.
 
 Two words one edit apart agree in their first half or in their last half. So a second
 tree holds the words backwards and each word starts half-way down, where few words are
@@ -32,6 +33,7 @@ MIN_COUNT = 3
 #: Words up to this length are searched in the tree, one level for each letter; longer ones by hashes.
 TREE_CHARS = 64
 END = "."
+EDGE_CHARS = 9
 SLICE_BYTES = 16_000_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -56,43 +58,49 @@ def count_words(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MI
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
-def _start(length: Column) -> Column:
-    """Depth at which a word's search starts: half its length, rounded up when read backwards."""
-    return F.floor((length + F.col("backward").cast("int")) / 2)
-
-
 def tree_neighbours(words: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Pairs ``word, near`` one edit apart, each once, among words of ``shortest`` to ``longest`` letters."""
-    texts = words.select("word", F.lit(False).alias("backward"), F.concat("word", F.lit(END)).alias("text")).unionByName(
-        words.select("word", F.lit(True).alias("backward"), F.concat(F.reverse("word"), F.lit(END)).alias("text")))
-    texts = checkpointed(texts.withColumn("length", F.length("word")))
-    states, found = None, []
-    for depth in range(shortest // 2, max(longest, shortest // 2) + 1):
-        node, ahead = F.substring("text", 1, depth).alias("node"), F.substring("text", depth + 1, longest + 1)
-        edges = texts.filter((_start(F.col("length") - 1) <= depth) & (F.col("length") >= depth)).select(
-            "backward", node, F.substring(ahead, 1, 1).alias("letter"), F.substring(ahead, 2, 1).alias("after")).distinct()
-        unedited = texts.filter((_start(F.col("length")) <= depth) & (F.col("length") >= depth)).select(
-            "word", "backward", node, ahead.alias("left"))
-        steps = [_step(unedited, "replace"), _step(unedited, "insert")]
-        if states is not None:
-            steps.append(_step(states, "follow"))
-        # An edge also tells the letter after it, so that most wrong turns end before they are taken.
-        steps = reduce(DataFrame.unionByName, steps).withColumn("after", F.substring("left", 1, 1))
-        allowed = (F.when(F.col("move") == "follow", F.col("letter") == F.col("here"))
-                   .when(F.col("move") == "replace", F.col("letter") > F.col("here")).otherwise(True))
-        moved = steps.join(edges, ["backward", "node", "after"]).filter(allowed)
-        moved = checkpointed(moved.select("word", "backward", F.concat("node", "letter").alias("node"), "left").distinct())
+    """Pairs ``word, near`` one edit apart, each at least once, among words of ``shortest`` to ``longest`` letters."""
+    both = [words.select("word", F.lit(backward).alias("backward"), F.concat(text, F.lit(END)).alias("text"))
+            for backward, text in ((0, F.col("word")), (1, F.reverse("word")))]
+    texts = both[0].unionByName(both[1])
+    unedited = _nodes(texts, F.length("text") - 1, 0)
+    states = unedited.select("word", "backward", "node", F.explode(F.array(_move("replace"), _move("insert"))).alias("step"))
+    states = states.select("word", "backward", "node", "step.*")
+    found = []
+    for depth in range(shortest // 2, max(longest, shortest // 2) + 1, EDGE_CHARS):
+        edges = _nodes(texts, F.length("text") - 2, depth).select(
+            "backward", "node", F.substring("left", 1, 1).alias("letter"), F.substring("left", 2, EDGE_CHARS - 1).alias("label"))
+        edges = edges.withColumn("key", F.xxhash64("backward", "node", "label")).repartition("key").distinct()
+        label = F.substring("left", 1, EDGE_CHARS - 1)
+        steps = states.withColumn("key", F.xxhash64("backward", "node", label))
+        # One number to join by sorts faster than texts do; the texts then rule out equal hashes of different ones.
+        differ = ((F.col("s.backward") != F.col("e.backward")) | (F.col("s.node") != F.col("e.node"))
+                  | (F.substring("s.left", 1, EDGE_CHARS - 1) != F.col("e.label")))
+        allowed = (F.when(differ, False).when(F.col("move") == "replace", F.col("letter") > F.col("here"))
+                   .when(F.col("move") == "follow", F.col("letter") == F.col("here")).otherwise(True))
+        moved = checkpointed(steps.alias("s").join(edges.alias("e"), (F.col("s.key") == F.col("e.key")) & allowed).select(
+            "word", "s.backward", F.concat("s.node", "letter", "label").alias("node"),
+            F.expr(f"substring(left, {EDGE_CHARS})").alias("left")))
         found.append(moved.filter("left = ''").select("word", "backward", F.rtrim("node", F.lit(END)).alias("near")))
-        states = moved.filter("left <> ''")
+        states = moved.filter("left <> ''").select("word", "backward", "node", _move("follow").alias("step"))
+        states = states.select("word", "backward", "node", "step.*")
     ended = reduce(DataFrame.unionByName, found)
-    return ended.select("word", F.when(F.col("backward"), F.reverse("near")).otherwise(F.col("near")).alias("near")).distinct()
+    return ended.select("word", F.when(F.col("backward") == 1, F.reverse("near")).otherwise(F.col("near")).alias("near"))
+
+
+def _move(name: str) -> Column:
+    """A move with the letter ``here`` that it compares with the edge's, and what is ``left`` of the word after it."""
+    left = F.col("left") if name == "insert" else F.expr("substring(left, 2)")
+    return F.struct(F.lit(name).alias("move"), F.substring("left", 1, 1).alias("here"), left.alias("left"))
 
 
-def _step(states: DataFrame, move: str) -> DataFrame:
-    """The states with the letter ``here`` and what is ``left`` of the word after the move."""
-    left = F.col("left") if move == "insert" else F.expr("substring(left, 2)")
-    return states.select("word", "backward", "node", F.lit(move).alias("move"), F.substring("left", 1, 1).alias("here"),
-                         left.alias("left"))
+def _nodes(texts: DataFrame, length: Column, depth: int) -> DataFrame:
+    """Each text cut at every depth from half its ``length`` (rounded up when read backwards) to its end."""
+    start = F.greatest(F.floor((length + F.col("backward")) / 2), F.lit(depth)).cast("int")
+    last = F.length("text") - 1
+    depths = F.explode(F.when(start <= last, F.sequence(start, last))).alias("depth")
+    return texts.select("word", "backward", "text", depths).select(
+        "word", "backward", F.expr("substring(text, 1, depth)").alias("node"), F.expr("substring(text, depth + 1)").alias("left"))
 
 
 def hashed_neighbours(words: DataFrame) -> DataFrame:
