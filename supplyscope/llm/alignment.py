@@ -28,8 +28,8 @@ from supplyscope.llm.spans import text_slices
 from supplyscope.session import checkpointed, ship_package
 
 BYTE_FILE = "byte_bpe_50k.json"
-SLICE_TOKENS = 500_000
-BLOCK_TOKENS = 8_000_000
+SLICE_TOKENS = 250_000
+BLOCK_TOKENS = 2_000_000
 LINKS = "block long, number int, a int, b int, documents long"
 
 
