@@ -29,6 +29,7 @@ SPACE = "▁"
 WORDS = re.compile(r" *[^ \n]+|[ ]+|\n")
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 500_000
+REMEMBERED_CHARS = 20_000_000
 
 
 class PieceCodec:
@@ -54,6 +55,7 @@ class PieceCodec:
         self._link_pieces()
         self.beside: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _link_pieces(self) -> None:
         """Build the automaton that tells, character by character, which pieces end there.
@@ -129,9 +131,13 @@ class PieceCodec:
                 undone, right = (b, 2), halves[right][0]
 
     def encode_words(self, words: list[str]) -> None:
-        """Add words to those remembered; ``words`` are sorted."""
+        """Add words to those remembered; ``words`` are sorted.
+
+        Each prefix keeps only its last piece and that piece's length. The ids are
+        collected backwards from the end of the word, so memory grows with its length.
+        """
         moves, ending, beside, size = self.moves, self.ending, self.beside, len(self.packed)
-        states, last, path = [0], [-1], [b""]
+        states, last, lengths = [0], [-1], [0]
         before = ""
         for word in words:
             shared = 0
@@ -139,7 +145,7 @@ class PieceCodec:
                 if a != b:
                     break
                 shared += 1
-            del states[shared + 1:], last[shared + 1:], path[shared + 1:]
+            del states[shared + 1:], last[shared + 1:], lengths[shared + 1:]
             state = states[shared]
             for char in word[shared:]:
                 after = moves[state].get(char)
@@ -154,19 +160,30 @@ class PieceCodec:
                         if not apart:
                             continue
                     last.append(found)
-                    path.append(path[-length] + self.packed[found])
+                    lengths.append(length)
                     break
                 else:
                     last.append(-1)
-                    path.append(path[-1] + b"".join(self.packed[self.byte_ids[b]] for b in char.encode("utf-8", "replace")))
-            self.words[word] = path[-1]
+                    lengths.append(1)
+            ids, end = [], len(word)
+            while end:
+                found = last[end]
+                ids.append(self.packed[found] if found >= 0 else self._spell(word[end - 1]))
+                end -= lengths[end]
+            self.words[word] = b"".join(reversed(ids))
+            self.remembered += len(word)
             before = word
 
+    def _spell(self, char: str) -> bytes:
+        """The ids of a character's bytes."""
+        return b"".join(self.packed[self.byte_ids[b]] for b in char.encode("utf-8", "replace"))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end and the texts' offsets."""
         cut = [WORDS.findall(" " + t) if t else [] for t in texts]
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > REMEMBERED or self.remembered > REMEMBERED_CHARS:
             self.words.clear()
+            self.remembered = 0
         if len(self.beside) > REMEMBERED:
             self.beside.clear()
         self.encode_words(sorted(set(chain.from_iterable(cut)).difference(self.words)))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -174,6 +175,18 @@ def test_pieces_equal_the_library_and_round_trip(docs, texts):
             assert row.tokens == library.encode(text)
 
 
+def test_pieces_of_a_very_long_word():
+    """Half a million random letters without a space, made up for the test: memory must follow the length."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE), "rb") as f:
+        codec = pieces.PieceCodec(f.read())
+    text = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=500_000))
+    tracemalloc.start()
+    ids, _ = codec.encode([text])
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+    assert codec.decode(ids).decode() == text
+
+
 def test_license_phrases_and_suppression(docs, texts):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[82].labels, found[82].first_word, found[82].n_words) == ("mit", 3, 5)
