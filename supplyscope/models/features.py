@@ -35,6 +35,12 @@ def training_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
     return delivered(cost_overrun(facts, suppliers)).join(attrs, "supplier_id", "inner")
 
 
+def open_order_rows(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Order facts that have not arrived yet, with the delay model's features."""
+    attrs = suppliers.select("supplier_id", *SUPPLIER_FEATURES)
+    return facts.filter(F.col("actual_delivery").isNull()).join(attrs, "supplier_id", "inner")
+
+
 def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(subset=cols)
 

@@ -157,3 +157,34 @@ def recommend(questions: DataFrame, scored: DataFrame, dearest: list[tuple[float
     return out.withColumn("_first", first).withColumn(
         "tier", F.when(F.col("final_score") == F.col("_first"), "best")
         .when(F.col("delay_probability") > RISKY_DELAY, "risky").otherwise("ordinary")).drop("_first")
+
+
+def quantity_class(quantity: Column) -> Column:
+    """Which power of two a quantity reaches; at most 64 classes."""
+    return F.floor(F.log2(F.greatest(quantity, F.lit(1)))).cast("int")
+
+
+def maybe_cheapest(rows: DataFrame, group: str, k: int) -> DataFrame:
+    """Suppliers that may be among the ``k`` cheapest of their group.
+
+    A supplier's total is a line over the quantity plus an overrun known only within
+    limits. ``least_low`` and ``most_low`` limit the total at the group's lowest quantity,
+    ``least_high`` and ``most_high`` at its highest. One that ``k`` others surely undercut
+    at both ends is undercut in between too. The ``k`` are those with the lowest upper limits.
+    """
+    place = Window.partitionBy(group).orderBy(F.col("most_low") + F.col("most_high"), "supplier_id")
+    # One row per group.
+    bars = (rows.withColumn("_place", F.row_number().over(place)).filter(F.col("_place") <= k).groupBy(group)
+            .agg(F.max("most_low").alias("_low"), F.max("most_high").alias("_high"), F.count("*").alias("_n")))
+    near = (F.col("least_low") <= F.col("_low") + SLACK) | (F.col("least_high") <= F.col("_high") + SLACK)
+    return rows.join(F.broadcast(bars), group).filter((F.col("_n") < k) | near).drop("_low", "_high", "_n")
+
+
+def cheapest(totals: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` lowest totals of each question, with cost parts rounded to whole units."""
+    place = Window.partitionBy("scenario_id").orderBy("total_cost", "supplier_id")
+    return totals.withColumn("cost_rank", F.row_number().over(place)).filter(F.col("cost_rank") <= k).select(
+        "scenario_id", "cost_rank", "supplier_id", "supplier_name",
+        round_half_even(F.col("baseline_cost")).cast("long").alias("baseline"),
+        round_half_even(F.col("predicted_overrun")).cast("long").alias("overrun"),
+        round_half_even(F.col("total_cost")).cast("long").alias("total"))

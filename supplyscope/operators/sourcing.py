@@ -181,27 +181,26 @@ def viable_alternatives(failure_requests: DataFrame, stats: DataFrame, suppliers
                     "_s.supplier_name", "_s.health_score", "_s.grade", "_s.available_stock", "_s.delay_rate"))
 
 
-def order_split(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Greedy split of each failed order over the other scored suppliers by health.
-
-    With suppliers in health order (nulls last, then id), C_r is the stock
-    of all suppliers before rank r. Without the failed supplier f (rank
-    r_f, stock s_f) a supplier is listed while the stock before it is below
-    the quantity q, which makes the list ranks 1..A when A < r_f and
-    ranks 1..B except r_f otherwise, where A = #{C_r < q} and
-    B = #{C_r < q + s_f}. A and B come from one sorted merge of the C values
-    with the thresholds, and the listed ranks are generated per question and
-    joined to the ranked suppliers, so the work follows the size of the answer.
-    """
+def _by_health(stats: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Scored suppliers ranked by health (nulls last, then id) with the stock of all before them."""
     attrs = suppliers.select("supplier_id", "supplier_name", "available_stock")
     scored = stats.select("supplier_id", "health_score").join(attrs, "supplier_id")
-    stock = F.coalesce(F.col("available_stock"), F.lit(0))
     ranked = running_totals(
-        scored.withColumn("_stock", stock),
+        scored.withColumn("_stock", F.coalesce(F.col("available_stock"), F.lit(0))),
         [F.col("health_score").desc_nulls_last(), F.col("supplier_id").asc()],
         {"_rank0": F.lit(1), "_prior": F.col("_stock")})
-    ranked = checkpointed(ranked.withColumn("_r", (F.col("_rank0") + 1).cast("long")).drop("_rank0"))
+    return checkpointed(ranked.withColumn("_r", (F.col("_rank0") + 1).cast("long")).drop("_rank0"))
 
+
+def _split_ends(failure_requests: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The last rank that each question's greedy split reaches, and how many stocked suppliers it holds.
+
+    C_r is the stock of all suppliers before rank r. Without the failed supplier f
+    (rank r_f, stock s_f) a supplier is listed while the stock before it is below the
+    quantity q, which makes the list ranks 1..A when A < r_f and ranks 1..B except r_f
+    otherwise, where A = #{C_r < q} and B = #{C_r < q + s_f}. A and B come from one sorted
+    merge of the C values with the thresholds. The merge also counts suppliers with stock.
+    """
     req = failure_requests.select("scenario_id", "supplier_id", "quantity")
     failed = ranked.select("supplier_id", F.col("_r").alias("_rf"), F.col("_stock").alias("_sf"))
     req = req.join(failed, "supplier_id", "left").withColumn("_sf", F.coalesce(F.col("_sf"), F.lit(0)))
@@ -210,18 +209,31 @@ def order_split(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFr
                                           (F.col("quantity") + F.col("_sf")).alias("_v"))))
     merged = (ranked.select(F.col("_prior").alias("_v"), F.lit(1).alias("_kind"),
                             F.lit(None).cast("long").alias("scenario_id"), F.lit(None).cast("string").alias("_which"),
-                            F.lit(1).alias("_is_sup"), F.col("_r").alias("_tie"))
+                            (F.col("_stock") > 0).cast("int").alias("_has_stock"), F.col("_r").alias("_tie"))
               .unionByName(thresholds.select("_v", F.lit(0).alias("_kind"), "scenario_id", "_which",
-                                             F.lit(0).alias("_is_sup"), F.lit(0).cast("long").alias("_tie"))))
+                                             F.lit(0).alias("_has_stock"), F.lit(0).cast("long").alias("_tie"))))
     counted = running_totals(merged, [F.col("_v").asc(), F.col("_kind").asc(), F.col("scenario_id").asc(),
                                       F.col("_which").asc(), F.col("_tie").asc()],
-                             {"_below": F.col("_is_sup")})
+                             {"_below": F.col("_kind"), "_stocked": F.col("_has_stock")})
+    reach = F.struct("_below", "_stocked")
     counts = (counted.filter(F.col("_kind") == 0).groupBy("scenario_id")
-              .agg(F.max(F.when(F.col("_which") == "A", F.col("_below"))).alias("_a"),
-                   F.max(F.when(F.col("_which") == "B", F.col("_below"))).alias("_b")))
-    req = req.join(counts, "scenario_id")
-    end = F.when(F.col("_rf").isNull() | (F.col("_a") < F.col("_rf")), F.col("_a")).otherwise(F.col("_b"))
-    listed = (req.withColumn("_end", end).filter(F.col("_end") >= 1)
+              .agg(F.max(F.when(F.col("_which") == "A", reach)).alias("_a"),
+                   F.max(F.when(F.col("_which") == "B", reach)).alias("_b")))
+    before_failed = F.col("_rf").isNull() | (F.col("_a._below") < F.col("_rf"))
+    own = F.when(~before_failed & (F.col("_sf") > 0), 1).otherwise(0)
+    end = F.when(before_failed, F.col("_a")).otherwise(F.col("_b"))
+    return req.join(counts, "scenario_id").select(
+        "scenario_id", "quantity", "_rf", "_sf", end["_below"].alias("_end"), (end["_stocked"] - own).alias("_stocked"))
+
+
+def order_split(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Greedy split of each failed order over the other scored suppliers by health.
+
+    The listed ranks are generated per question and joined to the ranked suppliers,
+    so the work follows the size of the answer.
+    """
+    ranked = _by_health(stats, suppliers)
+    listed = (_split_ends(failure_requests, ranked).filter(F.col("_end") >= 1)
               .select("scenario_id", "quantity", "_rf", "_sf",
                       F.explode(F.sequence(F.lit(1).cast("long"), F.col("_end").cast("long"))).alias("_r"))
               .filter(F.col("_rf").isNull() | (F.col("_r") != F.col("_rf"))))
@@ -235,29 +247,31 @@ def order_split(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFr
                     F.least(F.col("_stock"), F.col("quantity") - prior).cast("long").alias("take")))
 
 
-def split_coverage(failure_requests: DataFrame, split: DataFrame) -> DataFrame:
-    """Units covered by the split of each question and whether that is all of them."""
-    covered = split.groupBy("scenario_id").agg(F.sum("take").alias("_covered"))
-    return (failure_requests.select("scenario_id", "quantity").join(covered, "scenario_id", "left")
-            .select("scenario_id", "quantity", F.coalesce(F.col("_covered"), F.lit(0)).cast("long")
-                    .alias("covered_units"))
-            .withColumn("fully_covered", F.col("covered_units") == F.col("quantity")))
+def split_summary(failure_requests: DataFrame, stats: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Units that the greedy split of each question covers and how many suppliers give some.
+
+    The split takes stock until the quantity is reached, so it covers the quantity or all
+    stock but the failed supplier's, whichever is less; nothing is listed to be added up.
+    """
+    ranked = _by_health(stats, suppliers)
+    stock = ranked.agg(F.coalesce(F.sum("_stock"), F.lit(0)).alias("_all"))
+    covered = F.greatest(F.least(F.col("quantity"), F.col("_all") - F.col("_sf")), F.lit(0)).cast("long")
+    # One row.
+    return _split_ends(failure_requests, ranked).join(F.broadcast(stock)).select(
+        "scenario_id", "quantity", covered.alias("covered_units"), (covered == F.col("quantity")).alias("fully_covered"),
+        F.col("_stocked").cast("int").alias("split_suppliers"))
 
 
-def supplier_failure_plan(failure_requests: DataFrame, viable: DataFrame, split: DataFrame) -> DataFrame:
+def supplier_failure_plan(failure_requests: DataFrame, viable: DataFrame, summary: DataFrame) -> DataFrame:
     """One row per failure question: best alternative, how many qualify, split coverage."""
     v = viable.groupBy("scenario_id").agg(
         F.count(F.lit(1)).cast("int").alias("viable_count"),
         F.min_by("supplier_id", "alt_rank").alias("best_alternative_id"))
-    s = split.groupBy("scenario_id").agg(F.count_if(F.col("take") > 0).cast("int").alias("split_suppliers"))
-    cov = split_coverage(failure_requests, split)
-    return (failure_requests.select("scenario_id", F.col("supplier_id").alias("failed_supplier_id"), "quantity")
-            .join(v, "scenario_id", "left").join(s, "scenario_id", "left")
-            .join(cov.select("scenario_id", "covered_units", "fully_covered"), "scenario_id", "left")
+    return (failure_requests.select("scenario_id", F.col("supplier_id").alias("failed_supplier_id"))
+            .join(summary, "scenario_id").join(v, "scenario_id", "left")
             .select("scenario_id", "failed_supplier_id", "quantity", "best_alternative_id",
                     F.coalesce(F.col("viable_count"), F.lit(0)).alias("viable_count"),
-                    F.coalesce(F.col("split_suppliers"), F.lit(0)).alias("split_suppliers"),
-                    "covered_units", "fully_covered"))
+                    "split_suppliers", "covered_units", "fully_covered"))
 
 
 # --- resolving references ---------------------------------------------------------

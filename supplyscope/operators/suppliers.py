@@ -6,7 +6,7 @@ after ``supplier_stats`` works on a dimension-sized table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions.numeric import money_sum, round_half_even, safe_ratio
@@ -214,3 +214,37 @@ def best_supplier(stats: DataFrame, suppliers: DataFrame) -> DataFrame:
     return (top.join(suppliers.select("supplier_id", "distance_km"), "supplier_id", "inner")
             .withColumn("lead_time_days", lead_time_days(F.col("distance_km")))
             .select("supplier_id", "supplier_name", "health_score", "distance_km", "lead_time_days"))
+
+
+TREND_MONTHS = 3
+
+
+def delay_trend(facts: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
+    """Each supplier's delay rate over the last ``months`` calendar months against those before, month by month.
+
+    Months without deliveries add nothing but still count as months. Every order weighs the same.
+    """
+    monthly = facts.filter("delayed is not null").groupBy(
+        "supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"),
+        (12 * F.year("order_date") + F.month("order_date")).alias("_month")).agg(
+        F.count("*").alias("delivered_orders"), F.sum("delayed").alias("delayed_orders"))
+    line = Window.partitionBy("supplier_id").orderBy("_month")
+
+    def rate(first: int, last: int) -> Column:
+        span = line.rangeBetween(first, last)
+        return F.try_divide(F.sum("delayed_orders").over(span), F.sum("delivered_orders").over(span))
+
+    return monthly.withColumn("recent_delay_rate", rate(1 - months, 0)).withColumn(
+        "earlier_delay_rate", rate(1 - 2 * months, -months)).withColumn(
+        "rate_change", F.col("recent_delay_rate") - F.col("earlier_delay_rate")).drop("_month")
+
+
+def overrun_drivers(facts_with_overrun: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """What each supplier's cost overrun consists of: invoiced prices, missing and rejected units, storage."""
+    price = F.col("price_per_unit")
+    rows = facts_with_overrun.filter("cost_overrun is not null").join(suppliers.select("supplier_id", "price_per_unit"), "supplier_id")
+    return rows.groupBy("supplier_id").agg(
+        F.count("*").alias("orders"), F.sum("cost_overrun").alias("total_overrun"),
+        F.sum(F.col("accepted_qty") * (F.col("unit_price") - price)).alias("price_effect"),
+        F.sum((F.col("delivered_qty") - F.col("quantity")) * price).alias("short_delivery_effect"),
+        F.sum(-F.col("rejected_qty") * price).alias("rejection_effect"), F.sum("storage_cost").alias("storage_effect"))

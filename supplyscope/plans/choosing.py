@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from supplyscope.explain import treeshap
 from supplyscope.functions.calendar import DEFAULT_WEATHER_RISK, weather_risk
-from supplyscope.models import training
-from supplyscope.models.features import DELAY_FEATURES
+from supplyscope.models import bounds, registry, training
+from supplyscope.models.features import ASSUMED_STORAGE_DAYS, DELAY_FEATURES, OVERRUN_FEATURES
 from supplyscope.operators import choices
 from supplyscope.plans import explaining, modeling, scorecard
 from supplyscope.plans.common import tables
@@ -66,3 +66,59 @@ def recommend_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
               .fillna(choices.DEFAULT_HEALTH, ["health"]))
     placed = questions.withColumn("range", choices.range_of(F.col("quantity"), bounds))
     return choices.recommend(placed, scored, dearest, [low, *bounds])
+
+
+# What a question fixes for the overrun model; the other inputs belong to the supplier.
+ASKED = ["quantity", "weather_risk", "delay_days", "partial_delivery", "quality_issue"]
+
+
+def _overrun_limits(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Limits of the predicted overrun of rows whose quantity and delay lie in a range."""
+    scaler, _, trees = modeling.overrun_model(spark, data_dir).stages
+    path = f"{registry.model_path(spark, data_dir, 'overrun')}/stages/2_{trees.uid}"
+    leaves = bounds.read_leaves(spark, path, trees.treeWeights, len(OVERRUN_FEATURES))
+    ends = {}
+    for end in ("low", "high"):
+        inputs = rows.withColumns({name: F.col(f"{name}_{end}") for name in ("quantity", "delay_days")})
+        rows = scaler.transform(inputs).drop("quantity", "delay_days")
+        ends[end] = [f"z_{name}_{end}" for name in OVERRUN_FEATURES]
+        rows = rows.withColumnsRenamed({f"z_{name}": f"z_{name}_{end}" for name in OVERRUN_FEATURES})
+    return bounds.with_answer_range(rows, leaves, ends["low"], ends["high"]).drop(*ends["low"], *ends["high"])
+
+
+def overrun_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Overrun questions, each with the suppliers that may be among its ``k`` cheapest.
+
+    Questions alike in weather risk, flags, delay and size of the quantity form a group;
+    there are at most a few thousand groups, however many questions. Suppliers are
+    narrowed down once per group, by the limits of the overrun model's answer.
+    """
+    assumed = {"delay_days": ASSUMED_STORAGE_DAYS, "partial_delivery": 0, "quality_issue": 0}
+    asked = tables(spark, data_dir).sourcing_requests.filter((F.col("request_type") == "overrun") & F.col("quantity").isNotNull())
+    asked = asked.select("scenario_id", "month", weather_risk(F.col("month"), DEFAULT_WEATHER_RISK).alias("weather_risk"),
+                         "quantity", *assumed).fillna(assumed)
+    delay = choices.quantity_class(F.col("delay_days") + 1)
+    asked = asked.withColumn("group", F.struct("weather_risk", "partial_delivery", "quality_issue", delay.alias("delay"),
+                                               choices.quantity_class(F.col("quantity")).alias("size")))
+    groups = asked.groupBy("group").agg(*[f(name).alias(f"{name}_{end}") for name in ("quantity", "delay_days")
+                                          for end, f in (("low", F.min), ("high", F.max))])
+    own = [name for name in OVERRUN_FEATURES if name not in ASKED]
+    suppliers = tables(spark, data_dir).suppliers.select(
+        "supplier_id", *own, "price_per_unit", (F.col("distance_km") * F.col("transport_cost_per_km")).alias("transport")).dropna()
+    rows = suppliers.join(F.broadcast(groups.select("*", "group.weather_risk", "group.partial_delivery", "group.quality_issue")))
+    rows = _overrun_limits(spark, data_dir, rows)
+
+    def total(end: str, overrun: str):
+        return F.col(f"quantity_{end}") * F.col("price_per_unit") + F.col("transport") + F.greatest(F.col(overrun), F.lit(0.0))
+
+    rows = rows.select("group", "supplier_id", *[total(end, limit).alias(f"{limit}_{end}")
+                                                 for limit in ("least", "most") for end in ("low", "high")])
+    left = choices.maybe_cheapest(rows, "group", k).select("group", "supplier_id")
+    return asked.join(left, "group").drop("group", "weather_risk")
+
+
+def cheapest_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three suppliers with the lowest predicted total cost for each overrun question."""
+    totals = modeling.overrun_totals(spark, data_dir, overrun_pairs(spark, data_dir))
+    names = tables(spark, data_dir).suppliers.select("supplier_id", "supplier_name")
+    return choices.cheapest(totals.join(names, "supplier_id").filter("total_cost is not null"))

@@ -256,12 +256,15 @@ def risk_band(p: F.Column) -> F.Column:
     return F.when(p > HIGH_RISK, "HIGH").when(p > MEDIUM_RISK, "MEDIUM").otherwise("LOW")
 
 
+def advice(p: F.Column) -> F.Column:
+    return F.when(p > HIGH_RISK, "use_backup").when(p > MEDIUM_RISK, "monitor").otherwise("proceed")
+
+
 def delay_bands(predictions: DataFrame) -> DataFrame:
     """Risk band, three-way advice and two-way action per prediction."""
     p = F.col("p_late")
-    advice = F.when(p > HIGH_RISK, "use_backup").when(p > MEDIUM_RISK, "monitor").otherwise("proceed")
     action = F.when(p > HIGH_RISK, "use_backup").otherwise("safe_to_order")
-    return predictions.select("scenario_id", "p_late", risk_band(p).alias("risk_band"), advice.alias("advice"),
+    return predictions.select("scenario_id", "p_late", risk_band(p).alias("risk_band"), advice(p).alias("advice"),
                               action.alias("action"))
 
 
@@ -278,7 +281,12 @@ def predict_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if overrun per overrun question, floored at 0, with baseline and total."""
-    rows = feat.overrun_question_rows(_questions(spark, data_dir, "overrun"), tables(spark, data_dir).suppliers)
+    return overrun_totals(spark, data_dir, _questions(spark, data_dir, "overrun"))
+
+
+def overrun_totals(spark: SparkSession, data_dir: str, questions: DataFrame) -> DataFrame:
+    """Baseline, predicted overrun and total cost of each question's supplier."""
+    rows = feat.overrun_question_rows(questions, tables(spark, data_dir).suppliers)
     scored = training.predict_overrun(overrun_model(spark, data_dir), rows)
     baseline = F.col("quantity") * F.col("price_per_unit") + F.col("distance_km") * F.col("transport_cost_per_km")
     over = F.greatest(F.col("predicted_overrun"), F.lit(0.0))

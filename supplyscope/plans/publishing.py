@@ -70,6 +70,13 @@ def tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                                    [(n, "table") for n in TABLES] + [(n, "view") for n in VIEWS])
 
 
+def list_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published tables and views with their columns; publishes first when they are missing or outdated."""
+    if not is_published(spark, data_dir):
+        publish(spark, data_dir)
+    return catalog.list_relations(spark, (*TABLES, *VIEWS))
+
+
 # The question the SQL page asks before the user types one: suppliers by health.
 DEFAULT_AD_HOC_SQL = ("SELECT supplier_id, supplier_name, health_score, grade FROM supplier_stats "
                       "ORDER BY health_score DESC, supplier_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import suppliers as sup
 from supplyscope.operators.orders import delivered
-from supplyscope.plans.common import dataset_root, facts_with_overrun, tables, with_facts
+from supplyscope.plans.common import dataset_root, facts, facts_with_overrun, tables, with_facts
 from supplyscope.sources import store
 
 
@@ -144,3 +144,38 @@ SELECT st.supplier_id, st.supplier_name, st.health_score, s.distance_km,
 FROM stats st JOIN suppliers s USING (supplier_id)
 WHERE st.health_score IS NOT NULL ORDER BY st.health_score DESC, st.supplier_id LIMIT 1
 """)
+
+
+def supplier_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each supplier's deliveries are getting later, for every month with orders."""
+    return sup.delay_trend(facts(spark, data_dir))
+
+
+# Delay rates of three months and of the three before, by joining each month with all orders in reach.
+SUPPLIER_DELAY_TREND_SQL = with_facts("""
+, f AS (SELECT supplier_id, delayed, strftime(order_date, '%Y-%m') AS order_month,
+               date_diff('month', DATE '2000-01-01', order_date) AS m FROM facts WHERE delayed IS NOT NULL),
+own AS (SELECT supplier_id, order_month, m, count(*) AS delivered_orders, CAST(sum(delayed) AS BIGINT) AS delayed_orders
+        FROM f GROUP BY ALL),
+rates AS (
+  SELECT own.supplier_id, own.order_month, any_value(delivered_orders) AS delivered_orders,
+         any_value(delayed_orders) AS delayed_orders,
+         avg(f.delayed) FILTER (f.m > own.m - 3) AS recent_delay_rate, avg(f.delayed) FILTER (f.m <= own.m - 3) AS earlier_delay_rate
+  FROM own JOIN f ON f.supplier_id = own.supplier_id AND f.m BETWEEN own.m - 5 AND own.m GROUP BY own.supplier_id, own.order_month)
+SELECT *, recent_delay_rate - earlier_delay_rate AS rate_change FROM rates
+""")
+
+
+def overrun_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each supplier costs more or less than its list price promises."""
+    return sup.overrun_drivers(facts_with_overrun(spark, data_dir), tables(spark, data_dir).suppliers)
+
+
+# Parts of each supplier's overrun.
+OVERRUN_DRIVERS_SQL = with_facts("""
+SELECT supplier_id, count(*) AS orders, sum(f.total_cost - (f.quantity * p + f.transport_cost)) AS total_overrun,
+       sum(accepted_qty * (unit_price - p)) AS price_effect, sum((delivered_qty - quantity) * p) AS short_delivery_effect,
+       sum(-rejected_qty * p) AS rejection_effect, sum(storage_cost) AS storage_effect
+FROM facts f JOIN (SELECT supplier_id, price_per_unit AS p FROM suppliers) USING (supplier_id)
+WHERE f.total_cost - (f.quantity * p + f.transport_cost) IS NOT NULL GROUP BY supplier_id
+""")

@@ -105,7 +105,10 @@ ORDER_SPLIT_SQL = _with_split("SELECT * FROM split")
 
 
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return so.split_coverage(_requests(spark, data_dir, "failure"), order_split(spark, data_dir))
+    """Units covered by the split of each question and whether that is all of them."""
+    summary = so.split_summary(_requests(spark, data_dir, "failure"), supplier_stats(spark, data_dir),
+                               tables(spark, data_dir).suppliers)
+    return summary.drop("split_suppliers")
 
 
 _COVERAGE = """
@@ -126,7 +129,7 @@ def supplier_failure_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both halves of the plan read the scorecard; compute it once.
     stats = checkpointed(supplier_stats(spark, data_dir))
     return so.supplier_failure_plan(failures, so.viable_alternatives(failures, stats, t.suppliers),
-                                    so.order_split(failures, stats, t.suppliers))
+                                    so.split_summary(failures, stats, t.suppliers))
 
 
 def supplier_failure_plan(spark: SparkSession, data_dir: str) -> DataFrame:

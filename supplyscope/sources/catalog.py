@@ -35,10 +35,11 @@ def relation_counts(spark: SparkSession, database: str, relations: list[tuple[st
     return out
 
 
-def list_relations(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Names and kinds of the relations in ``database``."""
-    rows = [(t.name, "view" if t.tableType == "VIEW" else "table") for t in spark.catalog.listTables(database)]
-    return spark.createDataFrame(rows, "name string, kind string")
+def list_relations(spark: SparkSession, names: tuple[str, ...], database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Those of the named relations that ``database`` has, each with its kind and sorted column names."""
+    rows = [(t.name, "view" if t.tableType == "VIEW" else "table", sorted(spark.table(f"{database}.{t.name}").columns))
+            for t in spark.catalog.listTables(database) if t.name in names and t.database == database]
+    return spark.createDataFrame(rows, "relation_name string, kind string, column_names array<string>")
 
 
 def run_sql(spark: SparkSession, text: str, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -102,3 +102,14 @@ def test_csv_keeps_awkward_strings(spark):
     csv_io.write_csv(df, path)
     back = csv_io.read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_relations_are_listed_as_found(spark, sf001):
+    publishing.publish(spark, sf001)
+    publishing.publish(spark, sf001)
+    found = {r.relation_name: (r.kind, r.column_names) for r in publishing.list_relations(spark, sf001).collect()}
+    assert {n: kind for n, (kind, _) in found.items()} == {n: "table" for n in publishing.TABLES} | {n: "view" for n in publishing.VIEWS}
+    assert found["forecast"][1] == sorted(publishing.catalog.run_sql(spark, "SELECT * FROM forecast").columns)
+    spark.sql(f"DROP VIEW {publishing.catalog.DEFAULT_DATABASE}.v_inventory_alert")
+    left = publishing.catalog.list_relations(spark, (*publishing.TABLES, *publishing.VIEWS))
+    assert {r.relation_name for r in left.collect()} == found.keys() - {"v_inventory_alert"}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from supplyscope.models import features as feat
-from supplyscope.models import training
+from supplyscope.models import bounds, training
 from supplyscope.operators import choices
 from supplyscope.plans import choosing, modeling, scorecard
 from supplyscope.plans.common import tables
@@ -80,3 +82,38 @@ def test_highest_lines_follow_the_dearest_supplier():
     for q in range(1, 100):
         _, price, fixed = [line for line in found if line[0] <= q][-1]
         assert abs(price * q + fixed - max(p * q + f for p, f in lines)) < 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cheapest_suppliers_equal_every_pair(spark, request, scale):
+    folder = request.getfixturevalue({"sf0.01": "sf001", "odd": "odd"}[scale])
+    t = tables(spark, folder)
+    asked = t.sourcing_requests.filter("request_type = 'overrun'").drop("supplier_id")
+    pairs = asked.crossJoin(t.suppliers.select("supplier_id"))
+    expected = {}
+    for r in modeling.overrun_totals(spark, folder, pairs).filter("total_cost is not null").collect():
+        expected.setdefault(r.scenario_id, []).append((r.total_cost, r.supplier_id, r.baseline_cost, r.predicted_overrun))
+    got = {}
+    for r in choosing.cheapest_suppliers(spark, folder).orderBy("scenario_id", "cost_rank").collect():
+        got.setdefault(r.scenario_id, []).append((r.total, r.supplier_id, r.baseline, r.overrun))
+    assert got == {s: [(round(t), i, round(b), round(o)) for t, i, b, o in sorted(rows)[:3]] for s, rows in expected.items()}
+    assert choosing.overrun_pairs(spark, folder).count() < pairs.count()
+
+
+def test_answer_range_holds_every_answer():
+    """Two small trees made up for the test, against all inputs of a grid."""
+    nodes = pd.DataFrame([(0, 0, 1, 2, 0, 5.0, 0.0), (0, 1, -1, -1, -1, 0.0, 1.0), (0, 2, 3, 4, 1, 2.0, 0.0), (0, 3, -1, -1, -1, 0.0, -4.0),
+                          (0, 4, -1, -1, -1, 0.0, 9.0), (1, 0, 1, 2, 1, 3.0, 0.0), (1, 1, -1, -1, -1, 0.0, 2.0), (1, 2, -1, -1, -1, 0.0, 0.5)],
+                         columns=["tree", "id", "left", "right", "feature", "threshold", "value"])
+    leaves = bounds.leaves_of(nodes, 2)
+
+    def answer(a: int, b: int) -> float:
+        return (1.0 if a <= 5 else -4.0 if b <= 2 else 9.0) + (2.0 if b <= 3 else 0.5)
+
+    for a in range(8):
+        for b in range(5):
+            for wide in range(4):
+                least, most = bounds.answer_range(leaves, np.array([[a, b]]), np.array([[a + wide, b + wide]]))
+                inside = [answer(x, y) for x in range(a, a + wide + 1) for y in range(b, b + wide + 1)]
+                assert least[0] <= min(inside) and max(inside) <= most[0]
+                assert wide or least[0] == most[0] == inside[0]

@@ -8,7 +8,9 @@ The other tables are made up too, with boundary and odd cases that data rarely h
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,8 +124,11 @@ def test_failure_alternatives_and_split(spark, stats, suppliers):
     assert sorted(rows[3]) == [(1, "S4", 600), (2, "S6", 1100), (3, "S8", 300)]
     assert sorted(rows[5]) == [(1, "S4", 600), (2, "S1", 600)]
     assert len(rows[4]) == 9 and sum(t for _, _, t in rows[4]) == 11100 - 1200
-    cov = {r.scenario_id: (r.covered_units, r.fully_covered) for r in sourcing.split_coverage(q, split).collect()}
-    assert cov[3] == (2000, True) and cov[4] == (9900, False)
+    cov = {r.scenario_id: (r.covered_units, r.fully_covered, r.split_suppliers)
+           for r in sourcing.split_summary(q, stats, suppliers).collect()}
+    assert cov[3] == (2000, True, 3) and cov[4][:2] == (9900, False)
+    for scenario, listed in rows.items():
+        assert cov[scenario][::2] == (sum(t for _, _, t in listed), sum(t > 0 for _, _, t in listed))
 
 
 def test_cost_breakdown_example(spark, suppliers):
@@ -240,3 +245,31 @@ def test_stock_level_top_k_matches_brute_force(spark):
     for lvl, (stock, top) in got.items():
         expect = sorted(row for row in rows if row[2] >= stock)[:4]
         assert top == expect
+
+
+def test_delay_trend_counts_calendar_months(spark):
+    """Made-up orders around a turn of the year; February has none."""
+    rows = [("S1", "2024-11-03", 1), ("S1", "2024-12-30", 0), ("S1", "2025-01-02", 1), ("S1", "2025-01-09", 1), ("S1", "2025-03-01", 0),
+            ("S1", "2025-04-01", None), ("S1", "2025-08-01", 1)]
+    facts = spark.createDataFrame(rows, "supplier_id string, day string, delayed int").selectExpr(
+        "supplier_id", "date(day) order_date", "delayed")
+    got = {r.order_month: (r.delivered_orders, r.delayed_orders, r.recent_delay_rate, r.earlier_delay_rate)
+           for r in sup.delay_trend(facts).collect()}
+    assert got == {"2024-11": (1, 1, 1.0, None), "2024-12": (1, 0, 0.5, None), "2025-01": (2, 2, 0.75, None),
+                   "2025-03": (1, 0, 2 / 3, 0.5), "2025-08": (1, 1, 1.0, 0.0)}
+
+
+def test_later_orders_never_change_earlier_forecasts(spark):
+    """A made-up series; the errors over its first months stay what they are when more months follow."""
+    series = [("M1", 2024 + i // 12, i % 12 + 1, i + 1, q) for i, q in enumerate([50, 70, 60, 90, 0, 120, 80, 75, 60, 300, 20, 45, 66, 71])]
+    columns = "material_id string, year int, month int, month_index int, quantity long"
+
+    def misses(n: int) -> dict:
+        found = fc.forecast_backtest(spark.createDataFrame(series[:n], columns)).collect()
+        return {r.months_ahead: (r.n_forecasts, r.n_forecasts * r.mae, r.n_forecasts * r.forecast_mean) for r in found}
+
+    few, more = misses(13), misses(14)
+    mean, line = sum(s[4] for s in series[:13]) / 13, np.polyfit(range(1, 14), [s[4] for s in series[:13]], 1)
+    value = np.polyval(line, 14) * series[1][4] / mean
+    assert few[1][0] == 12 and more[1][0] == 13
+    assert math.isclose(more[1][2] - few[1][2], value) and math.isclose(more[1][1] - few[1][1], abs(value - 71))

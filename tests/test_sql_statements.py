@@ -37,10 +37,13 @@ CASES = [
     (scorecard, "supplier_radar", "SUPPLIER_RADAR_SQL"),
     (scorecard, "supplier_leaderboard", "SUPPLIER_LEADERBOARD_SQL"),
     (scorecard, "best_supplier", "BEST_SUPPLIER_SQL"),
+    (scorecard, "supplier_delay_trend", "SUPPLIER_DELAY_TREND_SQL"),
+    (scorecard, "overrun_drivers", "OVERRUN_DRIVERS_SQL"),
     (forecasting, "monthly_demand", "MONTHLY_DEMAND_SQL"),
     (forecasting, "seasonal_index", "SEASONAL_INDEX_SQL"),
     (forecasting, "demand_trend", "DEMAND_TREND_SQL"),
     (forecasting, "demand_forecast_refresh", "DEMAND_FORECAST_REFRESH_SQL"),
+    (forecasting, "demand_forecast_backtest", "DEMAND_FORECAST_BACKTEST_SQL"),
     (forecasting, "next_month_forecast", "NEXT_MONTH_FORECAST_SQL"),
     (forecasting, "forecast_detail", "FORECAST_DETAIL_SQL"),
     (forecasting, "planned_quantity", "PLANNED_QUANTITY_SQL"),
