@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from supplyscope.llm.packing import offsets_of, packed, ranges, unpacked
 from supplyscope.llm.spans import text_slices
-from supplyscope.session import checkpointed, ship_package
+from supplyscope.session import output_path, ship_package
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern that belongs to the rank file.
@@ -95,7 +96,7 @@ class _Block:
 
 def _cut(docs: DataFrame, parts: int) -> DataFrame:
     """One row per block with its documents and word numbers, and one for each part of its vocabulary."""
-    fields = [f for f in docs.schema.fields if f.name != "text"]
+    fields = [T.StructField(f"c{i}", f.dataType) for i, f in enumerate(f for f in docs.schema.fields if f.name != "text")]
     binary = [T.StructField(name, T.BinaryType()) for name in ("sizes", "codes", "parts", "words", "lengths")]
     schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("part", T.IntegerType()),
                            T.StructField("rows", T.ArrayType(T.StructType(fields))), *binary])
@@ -105,7 +106,7 @@ def _cut(docs: DataFrame, parts: int) -> DataFrame:
         for number, (rows, data, offsets) in enumerate(text_slices(batches, size=BLOCK_BYTES)):
             block = _Block((str(data[a:b], "utf-8", "replace") for a, b in zip(offsets, offsets[1:])), parts)
             others = [rows.column(i) for i, name in enumerate(rows.schema.names) if name != "text"]
-            inner = pa.StructArray.from_arrays(others, fields=[rows.schema.field(f.name) for f in fields])
+            inner = pa.StructArray.from_arrays(others, fields=[pa.field(f.name, o.type) for f, o in zip(fields, others)])
             dealt = list(block.dealt())
             none = [None] * len(dealt)
             columns = [
@@ -119,6 +120,16 @@ def _cut(docs: DataFrame, parts: int) -> DataFrame:
     return docs.mapInArrow(cut, schema)
 
 
+def _stored(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The blocks as a table on shared storage, bucketed so that texts need not move again to meet their ids."""
+    spark = blocks.sparkSession
+    name = f"text_blocks_{uuid.uuid4().hex}"
+    blocks.write.bucketBy(buckets, "block").option("path", output_path(spark, "text-blocks", name)).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the catalogue's entry; the files stay for this job
+    return stored
+
+
 def _encode_words(dealt: DataFrame, ranks) -> DataFrame:
     """The ids of every dealt word; each task encodes a word when it first meets it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +186,7 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFram
     docs = docs.drop("tokens")
     fields = [f for f in docs.schema.fields if f.name != "text"]
     schema = T.StructType([*fields, T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-    blocks = checkpointed(_cut(docs, parts))
+    blocks = _stored(_cut(docs, parts), parts)
     dealt = blocks.filter("part is not null").select("block", "part", "words", "lengths").repartition(parts, "part")
     texts = blocks.filter("part is null").select("block", "rows", "sizes", "codes", "parts")
 
