@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope.operators import orders
-from supplyscope.plans.common import (CURRENT_ORDERS_SQL, compute_current, compute_facts, current, current_path,
-                                      dataset_root, facts_path, facts_with_overrun, tables, with_facts)
+from supplyscope.plans.common import (CURRENT_ORDERS_SQL, compute_facts, current, current_path, dataset_root,
+                                      facts_path, facts_with_overrun, tables, with_facts)
 from supplyscope.sources import store
 from supplyscope.sources.tables import ORDER_FACTS, PURCHASE_ORDERS
 
 
-def current_orders_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_root(spark, data_dir) + "/tables/current_orders"
-
-
 def upsert_current_orders(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Merge extract rows into the current-order table at ``path`` and return the new table.
 
@@ -31,13 +27,12 @@ def upsert_current_orders(spark: SparkSession, batch: DataFrame, path: str) -> D
 
 
 def purchase_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the order extract into this dataset's current-order table.
+    """Upsert the order extract into the current-order table of its files; later jobs over the same files scan it.
 
-    Also writes the current orders of this extract file alone as a snapshot
-    keyed by the file's fingerprint, which later jobs over the same file scan.
+    Loading the same files again changes nothing. A replaced extract gets a table of
+    its own, so orders that it no longer holds do not stay.
     """
-    snapshot = store.replace_table(compute_current(spark, data_dir), current_path(spark, data_dir), PURCHASE_ORDERS)
-    return upsert_current_orders(spark, snapshot, current_orders_path(spark, data_dir))
+    return upsert_current_orders(spark, tables(spark, data_dir).extract, current_path(spark, data_dir))
 
 
 PURCHASE_ORDER_LOAD_SQL = CURRENT_ORDERS_SQL

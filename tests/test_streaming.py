@@ -66,13 +66,16 @@ def test_registered_stream_jobs(spark, sf001):
     check_against_sql(streams.supplier_delay_stream(spark, sf001), streams.SUPPLIER_DELAY_STREAM_SQL, sf001)
 
 
-def test_stream_reads_part_files_and_a_replaced_extract(spark, tmp_path):
+def test_load_and_stream_read_part_files_and_a_replaced_extract(spark, tmp_path):
     d = str(tmp_path / "data")
     for name in ("suppliers", "materials"):
         read_table(spark, data_dir("odd"), name).write.parquet(f"{d}/{name}.parquet")
     extract = read_table(spark, data_dir("odd"), "purchase_orders")
-    for rows in (extract.filter("supplier_id < 'S5'"), extract):
+    for rows in (extract.filter("supplier_id < 'S5'"), extract, extract.filter("supplier_id >= 'S5'")):
         rows.repartition(3).write.mode("overwrite").parquet(f"{d}/purchase_orders.parquet")
         assert streams.order_feed_stream_load(spark, d).count() == common.compute_current(spark, d).count() > 0
+        for _ in range(2):
+            same_rows([tuple(r) for r in orders.purchase_order_load(spark, d).collect()],
+                      [tuple(r) for r in common.compute_current(spark, d).collect()])
         same_rows([tuple(r) for r in streams.order_kpis_stream(spark, d).collect()],
                   [tuple(r) for r in reporting.overview_kpis(spark, d).collect()])
