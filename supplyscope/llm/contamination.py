@@ -5,12 +5,14 @@ one space. A passage of length w that stands in a document with at most e edits
 shares at least w + 1 - q (e + 1) of its q-grams with the document, all on
 diagonals at most e apart (the q-gram lemma). The filter counts shared q-grams in
 overlapping bands of diagonals, keeps the bands that reach this bound, and only
-these are aligned.
+these are aligned, many at a time. Shared q-grams are listed in portions, so that
+neither a text that repeats itself nor an opening that many items share takes
+memory in proportion to its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +25,13 @@ from supplyscope.session import ship_package
 
 Q = 10
 EDIT_SHARE = 0.06
-PASSAGE = 200
+PASSAGE = 150
+STRIDE = 50
+SHORT = 2 * Q
 BLOCK_BYTES = 16_000_000
 FILTER_BITS = 22
+#: Shared q-grams listed, and bands aligned, at a time.
+PORTION, ALIGNED = 2_000_000, 4_096
 
 
 def grams(text: np.ndarray) -> np.ndarray:
@@ -52,17 +58,15 @@ class PassageIndex:
 
     @staticmethod
     def build(ids: list[int], texts: pa.Array) -> PassageIndex:
-        """Cut items into passages of up to ``PASSAGE`` bytes, each starting half a passage after the last."""
+        """Items of up to ``PASSAGE + STRIDE`` bytes whole, longer ones as passages that start ``STRIDE`` apart."""
         items, passages = [], []
         text, offsets = normalized(*utf8(texts))
         for item, start, end in zip(ids, offsets, offsets[1:]):
             whole = text[start:end].tobytes().strip()
-            cuts = range(0, max(len(whole) - PASSAGE // 2, 1), PASSAGE // 2) if len(whole) > 1.5 * PASSAGE else [0]
-            for cut in cuts:
-                part = whole[cut:cut + PASSAGE] if len(cuts) > 1 else whole
-                if len(part) >= 2 * Q:
-                    items.append(item)
-                    passages.append(part)
+            last = len(whole) - PASSAGE
+            parts = [whole[cut:cut + PASSAGE] for cut in (*range(0, last, STRIDE), last)] if last > STRIDE else [whole]
+            passages += [part for part in parts if len(part) >= Q]
+            items += [item] * (len(passages) - len(items))
         length = np.array([len(p) for p in passages], np.int64)
         edits = np.minimum((length * EDIT_SHARE).astype(np.int64), (length + 1) // Q - 2).clip(0)
         found = [grams(np.frombuffer(p, np.uint8)) for p in passages]
@@ -78,29 +82,43 @@ class PassageIndex:
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text number, item, edits and passage length of the best match of each item in each text."""
         text, offsets = normalized(data, offsets)
-        if len(text) < 2 * Q or not self.passages:
+        if len(text) < Q or not self.passages:
             return
         codes = grams(text)
-        hits = np.flatnonzero(self.members[codes >> np.uint32(32 - FILTER_BITS)])
-        hits = self._dense(hits)
-        first = np.searchsorted(self.hashes, codes[hits], "left")
-        count = np.searchsorted(self.hashes, codes[hits], "right") - first
-        hit = np.repeat(hits, count)
-        row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        owner, diagonal = self.owners[row], hit - self.places[row]
-        number = np.searchsorted(offsets, hit, "right") - 1
+        hits = self._dense(np.flatnonzero(self.members[codes >> np.uint32(32 - FILTER_BITS)]))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for doc, passage, low in self._regions(number, owner, diagonal):
-            edits, wanted = int(self.edits[passage]), self.passages[passage]
-            start = max(low, int(offsets[doc]))
-            region = text[start:min(low + len(wanted) + 3 * edits + 1, int(offsets[doc + 1]))].tobytes()
-            found = 0 if wanted in region else edits_within(wanted, region, edits)
-            key = (doc, int(self.items[passage]))
-            if found is not None and (key not in best or found < best[key][0]):
-                best[key] = (found, len(wanted))
+        for docs, owners, lows in self._regions(codes, hits, offsets):
+            for at in range(0, len(docs), ALIGNED):
+                part = slice(at, at + ALIGNED)
+                self._align(text, offsets, docs[part].tolist(), owners[part].tolist(), lows[part].tolist(), best)
         for (doc, item), (found, length) in sorted(best.items()):
             yield doc, item, found, length
 
+    def _align(self, text: np.ndarray, offsets: np.ndarray, docs: list[int], owners: list[int], lows: list[int],
+               best: dict[tuple[int, int], tuple[int, int]]) -> None:
+        """Verify bands and keep the fewest edits of each text and item in ``best``."""
+        open_bands: dict[int, list[tuple[tuple[int, int], bytes, bytes]]] = {}
+        for doc, owner, low in zip(docs, owners, lows):
+            key, wanted, edits = (doc, int(self.items[owner])), self.passages[owner], int(self.edits[owner])
+            if best.get(key, (1, 0))[0] == 0:
+                continue
+            first, end = int(offsets[doc]), int(offsets[doc + 1])
+            start, stop = max(low, first), min(low + len(wanted) + 3 * edits + 1, end)
+            region = text[start:stop].tobytes()
+            if len(wanted) < SHORT:
+                around = b" " + text[first:start][-1:].tobytes() + region + text[stop:end][:1].tobytes() + b" "
+                if b" " + wanted + b" " in around:
+                    best[key] = 0, len(wanted)
+            elif wanted in region:
+                best[key] = 0, len(wanted)
+            elif edits:
+                open_bands.setdefault(edits, []).append((key, wanted, region))
+        for edits, bands in open_bands.items():
+            keys, wanted, regions = zip(*bands)
+            for key, passage, found in zip(keys, wanted, fewest_edits(wanted, regions, edits).tolist()):
+                if found <= edits and (key not in best or found < best[key][0]):
+                    best[key] = found, len(passage)
+
     def _dense(self, hits: np.ndarray) -> np.ndarray:
         """Hits that stand in some window with enough hits for the least demanding passage."""
         need = int(self.bounds.min())
@@ -113,59 +131,83 @@ class PassageIndex:
         np.add.at(inside, full + need, -1)
         return hits[np.cumsum(inside[:-1]) > 0]
 
-    def _regions(self, number: np.ndarray, owner: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, passage and first diagonal of the bands with enough shared q-grams.
+    def _regions(self, codes: np.ndarray, hits: np.ndarray,
+                 offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Texts, passages and first diagonals of the bands with enough shared q-grams.
 
         Bands are 2 e + 1 wide and start e + 1 apart, so any e + 1 neighbouring
-        diagonals lie together in one of them.
+        diagonals lie together in one of them. Counts of bands that the next portion
+        of hits can still reach are carried over to it.
         """
-        step = self.edits[owner] + 1
-        band = diagonal // step
-        for back in (0, 1):
-            keys = np.stack([number, owner, band - back])
-            order = np.lexsort(keys[::-1])
-            back_keys = keys[:, order]
-            if back == 0:
-                both = back_keys
-            else:
-                both = np.concatenate([both, back_keys], axis=1)
-        both = both[:, np.lexsort(both[::-1])]
-        if not both.shape[1]:
-            return
-        new = np.flatnonzero(np.concatenate([[True], (both[:, 1:] != both[:, :-1]).any(axis=0)]))
-        count = np.diff(np.append(new, both.shape[1]))
-        for at in new[count >= self.bounds[both[1, new]]]:
-            doc, passage, band_no = both[:, at]
-            yield int(doc), int(passage), int(band_no * (self.edits[passage] + 1))
-
-
-def edits_within(wanted: bytes, region: bytes, most: int) -> int | None:
-    """Fewest edits between ``wanted`` and a part of ``region``, or None if above ``most``.
-
-    The region starts at the band's first diagonal, so row i of the alignment
-    needs only the columns from i - most to i + 3 most + 1.
+        first = np.searchsorted(self.hashes, codes[hits], "left")
+        count = np.searchsorted(self.hashes, codes[hits], "right") - first
+        hits, first, count = hits[count > 0], first[count > 0], count[count > 0]
+        total = np.cumsum(count)
+        longest = max(map(len, self.passages)) + 2 * int(self.edits.max()) + 2
+        bands, texts = len(codes) + 2 * longest, len(offsets)
+        keys, counts, at = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        while at < len(hits):
+            end = max(at + 1, int(np.searchsorted(total, total[at] - count[at] + PORTION, "right")))
+            n = count[at:end]
+            hit = np.repeat(hits[at:end], n)
+            row = np.repeat(first[at:end] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            owner = self.owners[row]
+            number = np.searchsorted(offsets, hit, "right") - 1
+            band = (hit - self.places[row] + longest) // (self.edits[owner] + 1)
+            key = (owner * texts + number) * bands + band
+            found, seen = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+            keys, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([counts, seen]), len(keys)).astype(np.int64)
+            owner, low = keys // bands // texts, keys % bands
+            low = low * (self.edits[owner] + 1) - longest
+            closed = low + longest < hits[end] if end < len(hits) else np.ones(len(keys), bool)
+            full = closed & (counts >= self.bounds[owner])
+            yield keys[full] // bands % texts, owner[full], low[full]
+            keys, counts, at = keys[~closed], counts[~closed], end
+
+
+def fewest_edits(wanted: Sequence[bytes], regions: Sequence[bytes], most: int) -> np.ndarray:
+    """Fewest edits between each wanted passage and a part of its region; ``most + 1`` stands for more than ``most``.
+
+    A region starts at its band's first diagonal, so row i of the alignment needs
+    only the columns from i - most to i + 3 most + 1. Passages that have used up
+    their edits leave the computation.
     """
-    text, width = np.frombuffer(region, np.uint8), 4 * most + 2
-    far = most + 1
-    padded = np.full(len(wanted) + width + most + 1, 256, np.int64)
-    padded[most:most + len(text)] = text[:len(padded) - most]
-    slots = np.arange(width)
-    row = np.where((slots >= most) & (slots - most <= len(text)), 0, far)
-    for i, byte in enumerate(wanted):
-        cost = row + (padded[i:i + width] != byte)
-        cost[:-1] = np.minimum(cost[:-1], row[1:] + 1)
-        row = np.minimum(np.minimum.accumulate(cost - slots) + slots, far)
-        if row.min() > most:
-            return None
-    return int(row.min())
+    width, far = 4 * most + 2, most + 1
+    lengths, sizes = np.array(list(map(len, wanted))), np.array(list(map(len, regions)))
+    rows = int(lengths.max())
+    pattern = np.full((len(wanted), rows), 257, np.int16)
+    text = np.full((len(wanted), rows + width + most + 1), 256, np.int16)
+    for i, (passage, region) in enumerate(zip(wanted, regions)):
+        pattern[i, :len(passage)] = np.frombuffer(passage, np.uint8)
+        region = region[:text.shape[1] - most]
+        text[i, most:most + len(region)] = np.frombuffer(region, np.uint8)
+    slots = np.arange(width, dtype=np.int16)
+    state = np.where((slots >= most) & (slots - most <= sizes[:, None]), 0, far).astype(np.int16)
+    result, alive = np.full(len(wanted), far), np.arange(len(wanted))
+    for i in range(rows):
+        cost = state + (text[:, i:i + width] != pattern[:, i:i + 1])
+        cost[:, :-1] = np.minimum(cost[:, :-1], state[:, 1:] + 1)
+        state = np.minimum(np.minimum.accumulate(cost - slots, axis=1) + slots, far)
+        least = state.min(axis=1)
+        ended = lengths[alive] == i + 1
+        result[alive[ended]] = least[ended]
+        going = (least <= most) & ~ended
+        if going.sum() < 0.8 * len(alive):
+            alive, state, text, pattern = alive[going], state[going], text[going], pattern[going]
+            if not len(alive):
+                break
+    return result
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits, matched_chars`` of each benchmark item found in a document.
 
-    An item of up to 300 normalised bytes matches whole, a longer one by any of
-    its passages of 200, in both cases with edits in at most 6 of 100 bytes. Items
-    shorter than 20 bytes, null items and null texts match nothing. The benchmark
+    An item of up to 200 normalised bytes matches whole, a longer one by any of
+    its passages of 150, so that every excerpt of 200 bytes is found; in both cases
+    with edits in at most 6 of 100 bytes. Items of 10 to 19 bytes match exactly and
+    between word borders. Shorter items, which are everyday words, null items and
+    null texts match nothing. The benchmark
     is read in blocks of about ``BLOCK_BYTES``, each shared with all tasks.
     """
     ship_package(docs.sparkSession)

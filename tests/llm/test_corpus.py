@@ -18,6 +18,7 @@ import xxhash
 import corpus_pipeline
 from supplyscope.llm import (chat, contamination, context_mixing, language, licenses, lines, pieces, quality, simhash,
                              toxicity)
+from supplyscope.llm.spans import utf8
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -152,7 +153,7 @@ def test_banded_alignment():
             row = new
         return min(row)
 
-    rnd = random.Random(6)
+    rnd, pairs = random.Random(6), []
     for _ in range(60):
         wanted = bytes(rnd.choices(b"abcd", k=30))
         other = bytearray(wanted)
@@ -160,8 +161,38 @@ def test_banded_alignment():
             at = rnd.randrange(len(other))
             other[at:at + rnd.randint(0, 1)] = bytes(rnd.choices(b"abcd", k=rnd.randint(0, 1)))
         region = bytes(rnd.choices(b"abcd", k=rnd.randint(0, 4))) + bytes(other)
-        want = plain(wanted, region)
-        assert contamination.edits_within(wanted, region, 4) == (want if want <= 4 else None)
+        pairs.append((wanted[:rnd.randint(20, 30)], region))
+    found = contamination.fewest_edits(*zip(*pairs), 4)
+    assert found.tolist() == [min(plain(*pair), 5) for pair in pairs]
+    assert [int(contamination.fewest_edits([a], [b], 4)[0]) for a, b in pairs] == found.tolist()
+
+
+def _passages_found(items: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    index = contamination.PassageIndex.build(list(range(len(items))), pa.array(items))
+    return {(doc, item) for doc, item, _, _ in index.matches(*utf8(pa.array(texts)))}
+
+
+def test_excerpts_short_items_and_portions(monkeypatch):
+    rnd = random.Random(8)
+    long = " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(120))
+    texts = [f"zz {long[at:at + 200]} zz" for at in range(0, len(long) - 200, 13)]
+    items = [long, "two plus two", "0 " * 60]
+    texts += ["is it two plus two?", "two plus twofold", "two plus two", "0 " * 3000, "0 " * 20]
+    n = len(texts) - 5
+    want = {(i, 0) for i in range(n)} | {(n, 1), (n + 2, 1), (n + 3, 2)}
+    assert _passages_found(items, texts) == want
+    monkeypatch.setattr(contamination, "PORTION", 50)
+    assert _passages_found(items, texts[:n:9] + texts[n:n + 3]) == {
+        *((i, 0) for i in range(len(texts[:n:9]))), (len(texts[:n:9]), 1), (len(texts[:n:9]) + 2, 1)}
+
+
+def test_shared_openings_match_nothing():
+    """Made-up benchmark items with one instruction, and texts that hold only the instruction."""
+    rnd = random.Random(4)
+    opening = "read the following question with care and then choose the one answer that fits it best of all "
+    items = [opening + " ".join("".join(rnd.choices("abcdefghij", k=5)) for _ in range(17)) for _ in range(500)]
+    texts = [opening + "".join(rnd.choices("klmnopqr ", k=300)) for _ in range(3)] + [items[7]]
+    assert _passages_found(items, texts) == {(3, 7)}
 
 
 def test_pieces_equal_the_library_and_round_trip(docs, texts):
