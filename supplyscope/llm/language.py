@@ -4,12 +4,16 @@ A text is the average of the embeddings of its subwords (runs of two to four
 bytes within a word and its borders), followed by a linear softmax. As both
 steps are linear, a fitted model is one table with a score per subword bucket
 and language, and predicting costs one lookup per subword.
+
+The softmax is sure of itself in languages that it never saw. A further column
+therefore says how usual a subword is in the learnt language that has it most, and a
+text whose subwords are less usual than those of any learnt language is rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
 BORDER = 32
+#: Usual subwords taken to stand in every text, so that a short one needs more strange ones to be rejected.
+ASSUMED = 50
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -62,23 +68,26 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` has a row of language scores per subword bucket and one of zeros for "none"."""
+    """``table`` has a row per subword bucket and one of zeros for "none": language scores, then usualness."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
+    usual: float = 0.0
+    least_usual: float = -np.inf
 
-    def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(offsets) - 1, len(self.languages)))
+    def judge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each language, and how usual the subwords are on average, for each text."""
+        total = np.zeros((len(offsets) - 1, len(self.languages) + 1))
         count = np.zeros(len(offsets) - 1)
         for slots in subwords(data, offsets):
             total += sums_by_text(self.table[slots], offsets)
             count += sums_by_text((slots != BUCKETS).astype(np.float32), offsets)
-        logits = (total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature
+        logits = (total[:, :-1] / np.maximum(count, 1)[:, None] + self.bias) / self.temperature
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        return odds / odds.sum(axis=1, keepdims=True), (total[:, -1] + ASSUMED * self.usual) / (count + ASSUMED)
 
 
 def _frequencies(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -97,7 +106,8 @@ def train(texts: pa.Array, labels: list[str], size: int = 12, epochs: int = 6, r
     """Fit embeddings and softmax by stochastic gradient descent; a fifth of the rows calibrates.
 
     Calibration chooses the softmax temperature by likelihood, then the lowest
-    accepted score so that about the share ``rejected`` of right answers is lost.
+    accepted score so that about the share ``rejected`` of right answers is lost, and
+    the least usual subwords that a text of a learnt language has.
     """
     languages = sorted(set(labels))
     rng = np.random.default_rng(5)
@@ -128,23 +138,34 @@ def train(texts: pa.Array, labels: list[str], size: int = 12, epochs: int = 6, r
             touched = np.flatnonzero(x.any(axis=0))
             embed[touched] -= pace * rate * (x[:, touched].T @ back)
             step += 1
-    table = np.zeros((BUCKETS + 1, len(languages)), np.float32)
-    table[:-1] = embed @ weight
+    table = np.zeros((BUCKETS + 1, len(languages) + 1), np.float32)
+    table[:-1, :-1] = embed @ weight
+    table[:-1, -1] = _usualness([inputs[row][0] for row in used], target[used], len(languages))
     return _calibrated(LanguageModel(languages, table, bias), texts.take(pa.array(held)), target[held], rejected)
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, target: np.ndarray, rejected: float) -> LanguageModel:
-    data, offsets = utf8(texts)
+def _usualness(slots: list[np.ndarray], target: np.ndarray, languages: int) -> np.ndarray:
+    """Logarithm of the share of texts with a subword, in the language where that share is largest."""
+    texts = np.zeros((languages, BUCKETS))
+    for row, language in zip(slots, target):
+        texts[language, row] += 1
+    return np.log((texts + 0.5) / (np.bincount(target, minlength=languages)[:, None] + 1)).max(axis=0)
 
-    def at(temperature: float) -> np.ndarray:
-        return LanguageModel(model.languages, model.table, model.bias, temperature).probabilities(data, offsets)
 
+def _calibrated(model: LanguageModel, texts: pa.Array, target: np.ndarray, rejected: float) -> LanguageModel:
+    if not len(texts):
+        return model
+    data, offsets = utf8(texts)
     rows = np.arange(len(target))
-    best = min((2.0 ** k for k in range(-3, 5)), key=lambda t: -np.log(at(t)[rows, target] + 1e-12).sum())
-    found = at(best)
+    best = min((2.0 ** k for k in range(-3, 5)),
+               key=lambda t: -np.log(replace(model, temperature=t).judge(data, offsets)[0][rows, target] + 1e-12).sum())
+    usual = float(np.median(model.judge(data, offsets)[1]))
+    model = replace(model, temperature=best, usual=usual)
+    found, known = model.judge(data, offsets)
     right = np.sort(found.max(axis=1)[found.argmax(axis=1) == target])
     least = right[int(rejected * len(right))] if len(right) else 0.0
-    return LanguageModel(model.languages, model.table, model.bias, best, float(min(least, 0.5)))
+    # The bound lies twice as far out as the strangest of the few texts that calibrate.
+    return replace(model, least_score=float(min(least, 0.5)), least_usual=float(2 * known.min() - usual))
 
 
 def fit(docs: DataFrame, rows_per_language: int = 1500) -> LanguageModel:
@@ -155,7 +176,7 @@ def fit(docs: DataFrame, rows_per_language: int = 1500) -> LanguageModel:
     labelled = docs.filter("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([UNKNOWN], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(1, np.float32))
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS + 1, 2), np.float32), np.zeros(1, np.float32))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, rows_per_language / n)])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.filter(draw < F.try_element_at(share, "lang")).select("doc_id", "lang", "text").toArrow()
@@ -169,8 +190,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and ``rejected`` to documents.
 
     A null text or one without a letter is ``und`` with score 0 and rejected, as
-    is (with its best language kept) one whose score is below the calibrated
-    bound. Predictions read the text alone.
+    is (with its best language kept) one whose score or whose subwords' usualness is
+    below its calibrated bound. Predictions read the text alone.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -182,13 +203,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for rows, data, offsets in text_slices(batches):
-            odds = known.probabilities(data, offsets)
+            odds, usual = known.judge(data, offsets)
             lettered = _lettered(data, offsets)
             best, score = odds.argmax(axis=1), np.where(lettered, odds.max(axis=1), 0.0)
             labels = np.where(lettered, np.array(known.languages, object)[best], UNKNOWN)
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(labels, pa.string()), pa.array(score),
-                 pa.array(~lettered | (score < known.least_score))], [*names, "lang_pred", "score", "rejected"])
+                 pa.array(~lettered | (score < known.least_score) | (usual < known.least_usual))], [*names, "lang_pred", "score", "rejected"])
 
     return docs.mapInArrow(predict, schema)
 
@@ -203,8 +224,8 @@ def _lettered(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def held_out(part: int, parts: int):
-    """Whether a document is kept for testing: the checksum of its id leaves ``part``."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part
+    """Whether a document is kept for testing: the checksum of its id leaves ``part``. One without an id is not."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part, F.lit(False))
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -346,6 +347,28 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_unlearnt_languages_are_rejected():
+    """Sentences made up for the test, in languages that the documents do not have."""
+    strange = [
+        "Kaupungin kirjasto avataan uudelleen ensi viikolla, kun pitkään kestänyt remontti on saatu valmiiksi.",
+        "A városi könyvtár jövő héten újra megnyílik, miután a hosszú felújítás befejeződött.",
+        "Biblioteka miejska zostanie ponownie otwarta w przyszłym tygodniu, gdy zakończy się długi remont.",
+        "Şehir kütüphanesi uzun süren tadilat bittikten sonra gelecek hafta yeniden açılacak.",
+        "De stadsbibliotheek gaat volgende week weer open nadat de lange verbouwing is afgerond.",
+        "Stadsbiblioteket öppnar igen nästa vecka när den långa renoveringen är klar.",
+        "Городская библиотека снова откроется на следующей неделе, когда закончится долгий ремонт."]
+    docs = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet", columns=["text", "lang"]).to_pandas().dropna()
+    learnt, others = docs[::2], docs[1::2]
+    model = language.train(pa.array(learnt.text.tolist()), learnt.lang.tolist())
+
+    def rejected(texts: list[str]) -> float:
+        odds, usual = model.judge(*utf8(pa.array(texts)))
+        return np.mean((odds.max(axis=1) < model.least_score) | (usual < model.least_usual))
+
+    assert rejected(strange) > 0.8
+    assert rejected(others.text.tolist()) < 0.01
+
+
 def test_documents_without_id_and_repeated_rows(spark):
     """Made-up documents: one loaded twice, one without an id, and copies without an id of that and of another."""
     rnd = random.Random(11)
