@@ -9,9 +9,9 @@ from supplyscope.sources.fingerprint import input_fingerprint
 from supplyscope.streaming.order_feed import OrderFeed, read_extract_stream
 
 
-# Bumped when the stream's plan or the layout of its tables changes, so a checkpoint
+# Bumped when the stream's plan or state changes, so a checkpoint
 # written by an incompatible version is never resumed.
-ORDER_FEED_VERSION = 4
+ORDER_FEED_VERSION = 5
 
 
 def order_feed(spark: SparkSession, data_dir: str) -> OrderFeed:

@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = _fs(spark, path)
+    return fs.exists(root)
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest committed version, looked for from the highest number down."""
     fs, root, jvm = _fs(spark, path)

@@ -1,190 +1,91 @@
 """Keep current orders and their reports up to date from the order extract as a stream.
 
-The extract is read with Structured Streaming. Each micro-batch is cut to the
-highest revision per order and joined with the stored orders: an order that
-is new or has a higher revision than its stored row is a change, written as
-the old row with sign -1 and the new row with sign +1. An exact repeat or a
-lower revision changes nothing, however late it arrives; no watermark is set,
-so no row is ever dropped for lateness.
-
-Everything a batch writes is keyed by its batch id, so a replay after a
-restart overwrites rather than duplicates:
-  * its changes (``current/changes/batch=<id>``); every ``COMPACT_EVERY``
-    batches the current orders are written as a whole (``current/table/v=<id>``),
-    so that only the changes since then are read on top;
-  * signed sums of the changed order facts, folded into three small aggregate
-    tables (overall KPIs, spend per order month, deliveries per supplier), each
-    written as version ``v=<id>`` from the version of the batch before.
+The stream groups the extract by order and keeps each order's newest revision
+in Spark's own keyed state. That state is the current-order table: a batch
+touches only the orders it holds, an exact repeat or a lower revision changes
+nothing however late it arrives, and no watermark is set, so no order is ever
+forgotten. After a stop, the checkpoint brings state and read position back
+together, so no revision is lost or counted twice.
+
+Reports are ordinary aggregates over the state as the last finished batch left
+it; they can be read while the stream runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from supplyscope.functions.calendar import month_label
-from supplyscope.functions.numeric import MONEY
-from supplyscope.operators.orders import EXTRACT_COLUMNS, current_orders, enrich_orders
+from supplyscope.operators import reports
+from supplyscope.operators.orders import EXTRACT_COLUMNS, enrich_orders
 from supplyscope.sources import store
 from supplyscope.sources.tables import PURCHASE_ORDERS
 
-COMPACT_EVERY = 10
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on the executors' disks, so it may outgrow their memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Rows compare by their first columns: the highest revision wins, then the latest load.
+NEWEST_FIRST = ["revision", "loaded_at"]
 
-def order_changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Signed rows by which a batch of extract rows changes the stored orders."""
-    newest = current_orders(batch)
-    if stored is None:
-        return newest.withColumn("sign", F.lit(1))
-    row = F.struct(*EXTRACT_COLUMNS)
-    new, old = newest.select(row.alias("new")), stored.select(row.alias("old"))
-    changed = new.join(old, F.col("new.order_id").eqNullSafe(F.col("old.order_id")), "left").filter(
-        F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision"))
-        | (F.col("old.revision").isNull() & F.col("new.revision").isNotNull()))
-    signed = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")),
-                     F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")))
-    return changed.select(F.inline(signed)).filter("row is not null").select("row.*", "sign")
 
+def newest_revisions(extract_stream: DataFrame) -> DataFrame:
+    """One row per order: its extract row with the highest revision so far."""
+    row = F.struct(*NEWEST_FIRST, *[c for c in EXTRACT_COLUMNS if c not in NEWEST_FIRST])
+    return extract_stream.groupBy("order_id").agg(F.max(row).alias("newest"))
 
-# --- aggregates maintained from signed facts --------------------------------------------
 
-def _signed(c: str, cast: str = "long"):
-    return F.col("sign") * F.coalesce(F.col(c), F.lit(0)).cast(cast)
-
-
-def kpi_deltas(signed_facts: DataFrame) -> DataFrame:
-    """One row of signed sums from which the overview KPIs follow."""
-    return signed_facts.agg(
-        F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("orders"),
-        F.coalesce(F.sum(_signed("delayed")), F.lit(0)).cast("long").alias("delayed"),
-        F.sum(F.when(F.col("delay_days").isNotNull(), F.col("sign") * F.col("delay_days"))).cast("long")
-        .alias("delay_sum"),
-        F.sum(F.when(F.col("delay_days").isNotNull(), F.col("sign"))).cast("long").alias("delay_n"),
-        F.sum(F.col("sign").cast(MONEY) * F.col("total_cost").cast(MONEY)).alias("cost"),
-        F.coalesce(F.sum(_signed("partial_delivery")), F.lit(0)).cast("long").alias("partial"),
-        F.coalesce(F.sum(_signed("quality_issue")), F.lit(0)).cast("long").alias("quality"),
-    ).withColumn("_k", F.lit(0))
-
-
-def month_deltas(signed_facts: DataFrame) -> DataFrame:
-    known = signed_facts.filter(F.col("total_cost").isNotNull())
-    return known.groupBy(month_label(F.col("order_date")).alias("order_month")).agg(
-        F.sum(F.col("sign").cast(MONEY) * F.col("total_cost").cast(MONEY)).alias("cost"),
-        F.sum("sign").cast("long").alias("n"))
-
-
-def supplier_deltas(signed_facts: DataFrame) -> DataFrame:
-    arrived = signed_facts.filter(F.col("actual_delivery").isNotNull())
-    return arrived.groupBy("supplier_id").agg(F.sum("sign").cast("long").alias("delivered"),
-                                              F.sum(_signed("delayed")).cast("long").alias("delayed"))
-
-
-def merge_sums(previous: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``delta`` to ``previous`` key by key (missing keys count as zero)."""
-    if previous is None:
-        return delta
-    both = previous.unionByName(delta)
-    values = [c for c in delta.columns if c not in keys]
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+def supplier_delay(facts: DataFrame) -> DataFrame:
+    """Delivered and delayed orders per supplier, and the share delayed."""
+    known = facts.filter(F.col("actual_delivery").isNotNull())
+    counts = known.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("delivered_orders"),
+                                              F.coalesce(F.sum("delayed"), F.lit(0)).alias("delayed_orders"))
+    return counts.withColumn("delay_rate", F.col("delayed_orders") / F.col("delivered_orders"))
 
 
 class OrderFeed:
-    """Paths and batch logic of one order-feed stream."""
-
-    AGGREGATES = {"kpis": (kpi_deltas, ["_k"]), "monthly_spend": (month_deltas, ["order_month"]),
-                  "supplier_delay": (supplier_deltas, ["supplier_id"])}
+    """One order-feed stream: its checkpoint folder and the tables its facts need."""
 
     def __init__(self, root: str, suppliers: DataFrame, materials: DataFrame):
-        self.root = root.rstrip("/")
+        self.checkpoint = root.rstrip("/") + "/checkpoint"
         self.suppliers = suppliers
         self.materials = materials
 
-    @property
-    def checkpoint(self) -> str:
-        return self.root + "/checkpoint"
-
-    def aggregate_path(self, name: str) -> str:
-        return f"{self.root}/aggregates/{name}"
-
-    def changes(self, spark: SparkSession) -> DataFrame:
-        schema = StructType(PURCHASE_ORDERS.fields + [StructField("sign", IntegerType()), StructField("batch", LongType())])
-        return spark.read.schema(schema).parquet(f"{self.root}/current/changes")
-
-    def orders_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The current orders as the batches before ``batch_id`` left them."""
-        if batch_id == 0:
-            return None
-        whole = batch_id - batch_id % COMPACT_EVERY - 1
-        rows = self.changes(spark).filter(F.col("batch").between(whole + 1, batch_id - 1) & (F.col("sign") == 1))
-        rows = rows.select(*EXTRACT_COLUMNS)
-        if whole >= 0:
-            rows = rows.unionByName(spark.read.schema(PURCHASE_ORDERS).parquet(f"{self.root}/current/table/v={whole}"))
-        return current_orders(rows)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (order_changes(batch, self.orders_before(spark, batch_id))
-         .write.mode("overwrite").parquet(f"{self.root}/current/changes/batch={batch_id}"))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            rows = self.changes(spark).filter((F.col("batch") == batch_id) & (F.col("sign") == 1)).select(*EXTRACT_COLUMNS)
-            (current_orders(self.orders_before(spark, batch_id).unionByName(rows))
-             .write.mode("overwrite").parquet(f"{self.root}/current/table/v={batch_id}"))
-        changed = self.changes(spark).filter(F.col("batch") == batch_id)
-        signed = enrich_orders(changed, self.suppliers, self.materials, keep=("sign",))
-        for name, (delta_fn, keys) in self.AGGREGATES.items():
-            path = self.aggregate_path(name)
-            previous = spark.read.parquet(f"{path}/v={batch_id - 1}") if batch_id else None
-            merge_sums(previous, delta_fn(signed), keys).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-
     def run(self, extract_stream: DataFrame) -> None:
         """Process everything available now, resuming from the checkpoint, then stop."""
-        query = (extract_stream.writeStream
-                 .foreachBatch(self.process_batch)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
+        spark = extract_stream.sparkSession
+        chosen = spark.conf.get(STATE_STORE, None)
+        spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+        try:
+            query = (newest_revisions(extract_stream).writeStream
+                     .outputMode("update")
+                     .format("noop")  # the state is the result
+                     .option("checkpointLocation", self.checkpoint)
+                     .trigger(availableNow=True)
+                     .start())
+        finally:
+            if chosen is None:
+                spark.conf.unset(STATE_STORE)
         query.awaitTermination()
 
-    # --- reading the maintained outputs ---------------------------------------------
-
     def current_orders(self, spark: SparkSession) -> DataFrame:
-        latest = store.latest_version(spark, self.aggregate_path("supplier_delay"))
-        if latest is None:
+        """The newest revision of every order, as the last finished batch left it."""
+        if not store.exists(spark, self.checkpoint + "/state"):  # no batch has run
             return spark.createDataFrame([], PURCHASE_ORDERS)
-        return self.orders_before(spark, latest + 1)
+        state = spark.read.format("statestore").load(self.checkpoint)
+        return state.select("value.max.*").select(*EXTRACT_COLUMNS)
 
-    def latest_aggregate(self, spark: SparkSession, name: str) -> DataFrame | None:
-        return store.read_latest(spark, self.aggregate_path(name))
+    def facts(self, spark: SparkSession) -> DataFrame:
+        return enrich_orders(self.current_orders(spark), self.suppliers, self.materials)
 
     def kpis(self, spark: SparkSession) -> DataFrame:
-        agg = self.latest_aggregate(spark, "kpis")
-        if agg is None:
-            agg = spark.createDataFrame([(0, 0, 0, 0, None, 0, 0)],
-                                        f"orders long, delayed long, delay_sum long, delay_n long, cost {MONEY}, "
-                                        "partial long, quality long")
-        n = F.col("orders")
-        return agg.select(
-            n.alias("total_orders"), F.col("delayed").alias("delayed_orders"),
-            F.when(n > 0, (n - F.col("delayed")) * 100.0 / n).otherwise(F.lit(0.0)).alias("on_time_pct"),
-            F.when(F.col("delay_n") > 0, F.col("delay_sum") / F.col("delay_n")).alias("avg_delay_days"),
-            F.coalesce(F.col("cost").cast("double"), F.lit(0.0)).alias("total_cost"),
-            F.col("partial").alias("partial_deliveries"), F.col("quality").alias("quality_issues"))
+        return reports.overview_kpis(self.facts(spark))
 
     def monthly_spend(self, spark: SparkSession) -> DataFrame:
-        agg = self.latest_aggregate(spark, "monthly_spend")
-        if agg is None:
-            return spark.createDataFrame([], "order_month string, total_cost double")
-        return agg.filter(F.col("n") > 0).select("order_month", F.col("cost").cast("double").alias("total_cost"))
+        return reports.monthly_spend(self.facts(spark))
 
     def supplier_delay(self, spark: SparkSession) -> DataFrame:
-        agg = self.latest_aggregate(spark, "supplier_delay")
-        if agg is None:
-            return spark.createDataFrame([], "supplier_id string, delivered_orders long, delayed_orders long, "
-                                             "delay_rate double")
-        return agg.filter(F.col("delivered") > 0).select(
-            "supplier_id", F.col("delivered").alias("delivered_orders"), F.col("delayed").alias("delayed_orders"),
-            (F.col("delayed") / F.col("delivered")).alias("delay_rate"))
+        return supplier_delay(self.facts(spark))
 
 
 def read_extract_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

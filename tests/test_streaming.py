@@ -7,9 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from supplyscope.operators import reports
+from supplyscope.operators.orders import current_orders, enrich_orders
 from supplyscope.plans import common, orders, reporting, streams
-from supplyscope.sources import store
-from supplyscope.sources.tables import read_table
+from supplyscope.sources.tables import PURCHASE_ORDERS, read_table
 from supplyscope.streaming.order_feed import OrderFeed, read_extract_stream
 from tests.conftest import check_against_sql, data_dir, same_rows
 
@@ -40,8 +41,11 @@ def test_restart_gives_the_batch_result(spark, split_extract):
     for i in range(len(first)):
         _drop(spark, root, src, i)
     feed.run(read_extract_stream(spark, src, max_files_per_trigger=2))
-    mid = feed.current_orders(spark).count()
-    assert 0 < mid
+    # Between two runs the reports already show the orders seen so far.
+    seen = current_orders(read_table(spark, d, "purchase_orders").filter(F.date_format("loaded_at", "yyyy-MM").isin(first)))
+    same_rows([tuple(r) for r in feed.current_orders(spark).collect()], [tuple(r) for r in seen.collect()])
+    same_rows([tuple(r) for r in feed.kpis(spark).collect()],
+              [tuple(r) for r in reports.overview_kpis(enrich_orders(seen, t.suppliers, t.materials)).collect()])
     # A new run of the same job resumes from its checkpoint with the files added since.
     for i in range(len(first), len(months)):
         _drop(spark, root, src, i)
@@ -51,8 +55,6 @@ def test_restart_gives_the_batch_result(spark, split_extract):
     check_against_sql(feed2.kpis(spark), reporting.OVERVIEW_KPIS_SQL, d)
     check_against_sql(feed2.monthly_spend(spark), reporting.MONTHLY_SPEND_SQL, d)
     check_against_sql(feed2.supplier_delay(spark), streams.SUPPLIER_DELAY_STREAM_SQL, d)
-    # More batches than between two whole writes of the table, so later ones read it.
-    assert store.latest_version(spark, root + "/feed/current/table") is not None
     # Running again with nothing new changes nothing.
     before = [tuple(r) for r in feed2.kpis(spark).collect()]
     feed2.run(read_extract_stream(spark, src))
@@ -79,3 +81,24 @@ def test_load_and_stream_read_part_files_and_a_replaced_extract(spark, tmp_path)
                       [tuple(r) for r in common.compute_current(spark, d).collect()])
         same_rows([tuple(r) for r in streams.order_kpis_stream(spark, d).collect()],
                   [tuple(r) for r in reporting.overview_kpis(spark, d).collect()])
+
+
+def test_a_feed_without_files_is_empty(spark, tmp_path):
+    t = common.tables(spark, data_dir("odd"))
+    feed = OrderFeed(str(tmp_path / "feed"), t.suppliers, t.materials)
+    (tmp_path / "incoming").mkdir()
+    feed.run(read_extract_stream(spark, str(tmp_path / "incoming")))
+    assert feed.current_orders(spark).count() == 0
+    assert feed.kpis(spark).first().total_orders == 0
+
+
+def test_late_and_repeated_revisions_change_nothing(spark, tmp_path):
+    t = common.tables(spark, data_dir("odd"))
+    feed = OrderFeed(str(tmp_path / "feed"), t.suppliers, t.materials)
+    for revision in (None, 2, 1, 2, 3):
+        row = {"order_id": "a", "revision": revision, "quantity": 10 * (revision or 0)}
+        spark.createDataFrame([tuple(row.get(f.name) for f in PURCHASE_ORDERS.fields)], PURCHASE_ORDERS
+                              ).write.mode("append").parquet(str(tmp_path / "incoming"))
+        feed.run(read_extract_stream(spark, str(tmp_path / "incoming")))
+        got = [(r.revision, r.quantity) for r in feed.current_orders(spark).collect()]
+        assert got == {None: [(None, 0)], 1: [(2, 20)], 2: [(2, 20)], 3: [(3, 30)]}[revision]
