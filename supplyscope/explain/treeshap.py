@@ -114,20 +114,46 @@ def split_values(spark: SparkSession, forest_path: str, feature: int) -> list[fl
     return sorted(float(r[0]) for r in found)
 
 
+def met_conditions(forest: Forest, x: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """For each row and leaf a number whose bit j tells whether the row meets the path's conditions on feature j."""
+    met = np.zeros((len(x), len(leaves)), dtype=np.min_scalar_type((1 << forest.n_features) - 1))
+    for j, thresholds in enumerate(forest.thresholds):
+        # All values of one interval between thresholds meet the same conditions, as its upper end does.
+        upper = np.append(thresholds, np.inf)[:, None]
+        inside = (upper > forest.lo[leaves, j]) & (upper <= forest.hi[leaves, j])
+        met += (inside.astype(met.dtype) << met.dtype.type(j))[np.searchsorted(thresholds, x[:, j])]
+    return met
+
+
+def leaf_contributions(met: np.ndarray, z: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Shapley values (leaf terms x features) of leaves with branch shares ``z``, given the conditions met."""
+    o = (met[:, None] >> np.arange(z.shape[1])) & 1
+    integral = np.zeros_like(z)
+    for node, weight in zip(GL_NODES, GL_WEIGHTS):
+        f = node * o + (1.0 - node) * z
+        integral += weight * f.prod(axis=1, keepdims=True) / f
+    return (o - z) * integral * value[:, None]
+
+
 def shap_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """Shapley values (rows x features) of the forest's class-1 probability."""
+    """Shapley values (rows x features) of the forest's class-1 probability.
+
+    A leaf's term depends only on which of its conditions a row meets, so it
+    is computed once per leaf and set of met conditions that occurs among the
+    rows, and looked up for each row. One tree's terms are held at a time.
+    """
     x = np.asarray(x, dtype=float)
     out = np.zeros_like(x)
     for t in np.unique(forest.tree_of_leaf):
-        sel = forest.tree_of_leaf == t
-        lo, hi, z, v = forest.lo[sel], forest.hi[sel], forest.z[sel], forest.value[sel]
-        o = ((x[:, None, :] > lo[None]) & (x[:, None, :] <= hi[None])).astype(float)  # (n, L, M)
-        diff = o - z[None]
-        acc = np.zeros_like(o)
-        for tq, wq in zip(GL_NODES, GL_WEIGHTS):
-            f = tq * o + (1.0 - tq) * z[None]
-            acc += wq * f.prod(axis=2, keepdims=True) / f
-        out += np.einsum("nlm,l->nm", diff * acc, v)
+        leaves = np.flatnonzero(forest.tree_of_leaf == t)
+        term = met_conditions(forest, x, leaves) + (np.arange(len(leaves)) << forest.n_features)
+        occurs = np.zeros(len(leaves) << forest.n_features, dtype=bool)
+        occurs[term] = True
+        terms = np.flatnonzero(occurs)
+        leaf = leaves[terms >> forest.n_features]
+        table = leaf_contributions(terms & ((1 << forest.n_features) - 1), forest.z[leaf], forest.value[leaf])
+        row_of = np.cumsum(occurs) - 1
+        out += table[row_of[term]].sum(axis=1)
     return out / forest.n_trees
 
 
@@ -153,7 +179,7 @@ def cell_columns(forest: Forest, features: list[str]) -> list:
 
 
 def explain(df: DataFrame, forest: Forest, features: list[str], key: str,
-            batch_rows: int = 512) -> DataFrame:
+            batch_rows: int = 2048) -> DataFrame:
     """Long table (key, feature, position, feature_value, shap_value, base_value) for every row of ``df``."""
     spark = df.sparkSession
     ship_package(spark)
