@@ -82,19 +82,35 @@ NAMES = {
     "cc-by-4.0": r"(?:cc|creative commons) (?:by|attribution)(?: 4(?: 0)?)?",
 }
 
-#: Licence identifier and a sentence of its own text.
-CLAUSES = {
-    "mit": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "isc": r"permission to use copy modify and or distribute this software for any purpose with or without fee",
-    "bsd": r"redistribution and use in source and binary forms with or without modification are permitted",
-    "zlib": r"this software is provided as is without any express or implied warranty in no event will the authors",
-    "unlicense": r"this is free and unencumbered software released into the public domain",
-    "apache-2.0": r"unless required by applicable law or agreed to in writing software distributed under the license",
-    "gpl": r"you can redistribute it and or modify it under the terms of the gnu general public license",
-    "lgpl": r"you can redistribute it and or modify it under the terms of the gnu lesser general public license",
-    "bsl-1.0": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
-    "mpl-2.0": r"this source code form is subject to the terms of the mozilla public license",
-}
+#: Names that mostly mean a program or a body: they count as a licence only beside a word that says so.
+PRODUCTS = {"openssl", "postgresql", "psf-2.0", "vim", "w3c", "x11", "zlib"}
+
+#: Licence identifiers and a passage of each licence's own text or notice.
+CLAUSES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("cddl", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed"),
+    ("cc0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+]
 
 GRANT = r"(?:licen[sc]ed|released|distributed|available|published|covered|provided) (?:to you )?"
 TERMS = r"(?:the |an? )?(?:terms of (?:the |an? )?)?"
@@ -102,7 +118,8 @@ TERMS = r"(?:the |an? )?(?:terms of (?:the |an? )?)?"
 ABBREVIATIONS = ("gpl", "gfdl", " mpl", " cddl", " eupl")
 #: A document without any of these words has no licence statement.
 GATE = (b"licen", b"spdx", b"permission", b"redistribut", b"unencumbered", b"released under", b"provided",
-        b"distributed under", b"available under", b"published under", b" to you under", b"covered",
+        b"distributed under", b"advertising materials", b"openssl project", b"altered source", b"hereby granted",
+        b"dedicated the work", b"available under", b"published under", b" to you under", b"covered",
         *[word.encode() for word in ABBREVIATIONS])
 
 
@@ -123,14 +140,17 @@ def rules() -> list[Signature]:
         return Signature(label, tuple(word.encode() for word in keywords), re.compile(f" (?:{body})(?= )".encode()), priority,
                          confidence)
 
-    found = [signature(label, [text.split(" ")[0]], text, 4, 0.95) for label, text in CLAUSES.items()]
+    found = [signature(label, [max(text.split(" "), key=len)], text, 4, 0.95) for label, text in CLAUSES]
     for label, name in NAMES.items():
         tag = re.sub("[^0-9a-z]+", " ", label)
         mention = name if "license)" in name else f"{name} licen[sc]e"
         words = ["licen", *[word for word in ABBREVIATIONS if word.strip() in name]]
+        under = f"{GRANT}under {TERMS}{name}(?: licen[sc]e)?"
+        if label in PRODUCTS:
+            under = f"(?:{GRANT}under {TERMS}{mention}|licen[sc]ed under {TERMS}{name})"
         # What is provided by the MIT is under no licence yet, so after "by" the licence itself must be mentioned.
         found += [signature(label, ["spdx"], f"spdx license identifier {tag}(?: only| or later)?", 5, 1.0),
-                  signature(label, [" under "], f"{GRANT}under {TERMS}{name}(?: licen[sc]e)?", 3, 0.9),
+                  signature(label, [" under "], under, 3, 0.9),
                   signature(label, words, f"{GRANT}by {TERMS}{mention}", 3, 0.9),
                   signature(label, words, mention, 2, 0.7)]
     return sorted(found, key=lambda s: -s.priority)
