@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from supplyscope.llm.arrays import let
 
 SPACE = r"[\x20\x09-\x0D]+"
+#: A whole word that the next word repeats.
+STUTTER = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++(?=\1(?![^\x20\x09-\x0D]))"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -45,7 +47,11 @@ class Estimate:
 
 
 def text_rules() -> list[Rule]:
-    """Rules on the columns ``text`` and those of ``text_statistics``."""
+    """Rules on the columns ``text`` and those of ``text_statistics``.
+
+    What only one rule needs (capitals, stutters) is counted inside that rule,
+    so a document that an earlier rule rejects never pays for it.
+    """
     text, words = F.col("text"), F.greatest(F.col("n_words"), F.lit(1))
     return [
         Rule("symbols", F.col("n_symbols") <= 0.2 * words),
@@ -53,7 +59,7 @@ def text_rules() -> list[Rule]:
         Rule("duplicate_lines", F.col("n_dup_lines") <= 0.5 * F.size(F.split(text, "\n"))),
         Rule("repeated_windows", F.col("n_repeat_words") <= 0.3 * words),
         Rule("shouting", F.regexp_count(text, F.lit(r"\p{Lu}")) <= 0.5 * F.col("word_chars")),
-        Rule("stuttering", F.col("n_stutters") <= 0.3 * words),
+        Rule("stuttering", F.regexp_count(text, F.lit(STUTTER)) <= 0.3 * words),
     ]
 
 
@@ -61,29 +67,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Add word and repetition counts of the whole ``text``; a null text has no words.
 
     ``n_repeat_words`` counts the words inside runs of eight words that occur at
-    least twice in the text, ``n_stutters`` the words equal to the word before.
-    Runs are compared by a 64-bit hash. Only texts in which some run repeats pay
-    for locating them.
+    least twice in the text. Runs are compared by a 64-bit hash. Only texts in
+    which some run repeats pay for locating them. Columns named like a count are
+    replaced; all others stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    words = let(F.array_remove(F.split(text, SPACE), ""), lambda w: F.struct(
+    counts = let(F.array_remove(F.split(text, SPACE), ""), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.struct(
-            _repeated_words(h).cast("long").alias("repeated"), _stutters(h).cast("long").alias("stutters"))).alias("runs")))
-    return docs.withColumn("_counts", words).withColumns({
-        "n_words": F.col("_counts.n_words"),
-        "word_chars": F.col("_counts.word_chars"),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("_counts.runs.repeated"),
-        "n_stutters": F.col("_counts.runs.stutters"),
-    }).drop("_counts")
-
-
-def _stutters(words: Column) -> Column:
-    return F.size(F.filter(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: a == b), lambda x: x))
+        let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("long").alias("n_repeat_words")))
+    names = ["n_words", "word_chars", "n_repeat_words", "n_symbols", "n_dup_lines"]
+    return docs.select(
+        F.struct(*[c for c in docs.columns if c not in names]).alias("doc"), counts.alias("counts"),
+        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+    ).select("doc.*", "counts.*", "n_symbols", "n_dup_lines")
 
 
 def _repeated_words(words: Column) -> Column:
