@@ -149,21 +149,22 @@ def _spanning(n: int, portions: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.n
 
 
 def near_links(distinct: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct fingerprints that join all those within four bits of each other.
+    """Links ``a, b`` that join the documents of all fingerprints within four bits of each other.
 
+    ``distinct`` has each fingerprint ``fp`` once, with the document ``first_doc`` that stands for it.
     Per group only enough links to connect its near fingerprints are returned,
     at most one per member, however many pairs lie within the bound.
     """
     ship_package(distinct.sparkSession)
-    keyed = distinct.select("fp", F.posexplode(F.array(*[F.lit(int(m)) for m in MASKS.view(np.int64)])).alias("mask_no", "mask"))
-    keyed = keyed.select("fp", "mask_no", F.col("fp").bitwiseAND(F.col("mask")).alias("key"))
+    keyed = distinct.select("fp", "first_doc", F.posexplode(F.array(*[F.lit(int(m)) for m in MASKS.view(np.int64)])).alias("mask_no", "mask"))
+    keyed = keyed.select("fp", "mask_no", F.col("fp").bitwiseAND(F.col("mask")).alias("key"), "first_doc")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((0, 3), np.int64)
+        rest = np.zeros((0, 4), np.int64)
         for batch in batches:
-            rows = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])
+            rows = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)])
             rows = np.concatenate([rest, rows])
-            last = np.flatnonzero((rows[:, 1:] != rows[-1, 1:]).any(axis=1)) if len(rows) else []
+            last = np.flatnonzero((rows[:, 1:3] != rows[-1, 1:3]).any(axis=1)) if len(rows) else []
             cut = last[-1] + 1 if len(last) else 0  # the last group may go on in the next batch
             yield from _linked(rows[:cut])
             rest = rows[cut:]
@@ -173,21 +174,20 @@ def near_links(distinct: DataFrame) -> DataFrame:
 
 
 def _linked(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Links within the complete groups ``fp, mask_no, key``, ordered by group."""
+    """Links within the complete groups of rows ``fp, mask_no, key, first_doc``, ordered by group."""
     if len(rows) < 2:
         return
-    new = np.concatenate([[True], (rows[1:, 1:] != rows[:-1, 1:]).any(axis=1)])
+    new = np.concatenate([[True], (rows[1:, 1:3] != rows[:-1, 1:3]).any(axis=1)])
     group = np.cumsum(new)
     shared = np.bincount(group)[group] > 1
-    values, group = rows[shared, 0].view(np.uint64), group[shared]
+    values, group, first_doc = rows[shared, 0].view(np.uint64), group[shared], rows[shared, 3]
     if not len(values):
         return
     order = np.lexsort([gray_rank(values), group])
-    values, group = values[order], group[order]
+    values, group, first_doc = values[order], group[order], first_doc[order]
     least = _spanning(len(values), GrayIndex(values, group).links())
     at = np.flatnonzero(least != np.arange(len(values)))
-    yield pa.RecordBatch.from_arrays([pa.array(values[at].view(np.int64)), pa.array(values[least[at]].view(np.int64))],
-                                     ["a", "b"])
+    yield pa.RecordBatch.from_arrays([pa.array(first_doc[at]), pa.array(first_doc[least[at]])], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -195,15 +195,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Fingerprints of four-word shingles link at four or fewer differing bits; a
     component is all documents linked through others, named by its smallest
-    ``doc_id``. Texts without words, null ones too, share the fingerprint 0.
+    ``doc_id``. Texts without words, null ones too, share the fingerprint 0. A
+    document without an id joins those with its fingerprint, but links no others.
     """
     prints = checkpointed(fingerprints(docs))
     distinct = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
-    roots = connected_components(near_links(distinct.select("fp")))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(rooted.select("fp", "root").join(least, "root").drop("root"), "fp").select(
-        "doc_id", "fp", "component_id")
+    # Fingerprints go by their smallest document, so the smallest node of a component is its name.
+    named = connected_components(near_links(distinct.filter("first_doc is not null")))
+    named = distinct.join(named, F.col("first_doc") == F.col("node"), "left").select(
+        "fp", F.coalesce("root", "first_doc").alias("component_id"))
+    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
