@@ -91,7 +91,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     Lines are cut at ``\\n``; a null or empty text is one empty line and comes back
     empty. A line whose key has at least ten characters and occurs in two or more
     documents stays only in the one with the smallest ``doc_id``, where all its
-    repeats stay. ``doc_id`` must be unique; other columns pass through.
+    repeats stay. Different texts need different ids; a row loaded twice comes back
+    twice, each with its own counts. Other columns pass through.
     """
     spark = docs.sparkSession
     hashes = checkpointed(line_hashes(docs))
@@ -105,7 +106,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         batch = batch if high is None else batch.filter(F.col("doc_id") <= high)
         parts.append(repeated_lines(batch, runs))
     gone = reduce(DataFrame.unionByName, parts).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list("line_no").alias("_gone"))
+        F.collect_set("line_no").alias("_gone"))
     joined = docs.join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     text = F.coalesce("text", F.lit(""))
     return joined.withColumns({
