@@ -17,7 +17,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from supplyscope.llm import (chat, contamination, context_mixing, language, licenses, lines, pieces, quality, simhash,
+from supplyscope.llm import (chat, contamination, context_mixing, language, license_rules, licenses, lines, pieces, quality, simhash,
                              toxicity)
 from supplyscope.llm.spans import utf8
 
@@ -68,6 +68,18 @@ def test_rule_order_does_not_change_the_verdict(docs):
     assert counted.withColumn("b", quality.cascade(mirrored)).filter("a <> b").count() == 0
 
 
+def test_quality_verdict_and_clashing_columns(spark):
+    """Made-up texts, each breaking one rule, with input columns named like the counts."""
+    words = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(5) for j in range(8)]
+    texts = {"good": " ".join(words), "stutters": " ".join(f"{w} {w}" for w in words[:20]), "shouts": " ".join(words).upper(),
+             "symbols": " # ".join(words), "prefixes": " ".join(f"{w} {w}x" for w in words[:20])}
+    rows = [(name, text, 7, "own") for name, text in texts.items()]
+    found = quality.quality_filter(spark.createDataFrame(rows, "doc_id string, text string, n_words int, counts string"))
+    got = {r.doc_id: (r.kept, r.n_words) for r in found.filter("counts = 'own'").collect()}
+    assert {name for name, (kept, _) in got.items() if kept} == {"good", "prefixes"}
+    assert all(n == len(texts[name].split()) for name, (_, n) in got.items())
+
+
 @pytest.mark.parametrize("batches", [1, 4, 7])
 def test_repeated_lines(docs, texts, batches):
     def key(line: str) -> str:
@@ -84,6 +96,12 @@ def test_repeated_lines(docs, texts, batches):
             "\n".join(kept), len(split[row.doc_id]), len(split[row.doc_id]) - len(kept))
 
 
+def test_line_counts_of_a_row_loaded_twice(spark):
+    rows = [(1, "a line that repeats\nanother such line"), *[(2, "a line that repeats\nanother such line\nx")] * 2]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in got) == [(1, 2, 0, rows[0][1]), *[(2, 3, 2, "x")] * 2]
+
+
 def _fingerprint(text: str | None) -> int:
     words = _words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
@@ -120,7 +138,7 @@ def test_near_links_lose_no_pair(spark):
             value ^= 1 << rnd.randrange(64)
         values.add(value)
     signed = np.array(sorted(values), np.uint64).view(np.int64).tolist()
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fp long"))
+    links = simhash.near_links(spark.createDataFrame([(v, v) for v in signed], "fp long, first_doc long"))
     got = {r.node: r.root for r in simhash.connected_components(links).collect()}
     want = _components({v: v % 2**64 for v in signed})
     assert len({got.get(v, v) for v in signed}) == len(set(want.values()))
@@ -236,11 +254,17 @@ def test_license_phrases_and_suppression(docs, texts):
     ("covered by the gpl", "gpl"), ("gpl v3", "gpl-3.0"), ("gpl 3 0 or later", "gpl-3.0"), ("mplv2 0", "mpl-2.0"),
     ("released to you under apache 2 0", "apache-2.0"), ("covered by the mit license", "mit"),
     ("available under a creative commons attribution 4 0 international license", "cc-by-4.0"),
-    ("provided by the mit", None), ("a simple example of apache 2", None)])
+    ("available under x11 and windows", None), ("available under vim and emacs", None), ("licensed under x11", "x11"),
+    ("available under the vim license", "vim"), ("provided by the mit", None), ("a simple example of apache 2", None)])
 def test_license_spellings(text, label):
     assert [rule.label for _, _, rule in licenses.detect(f" {text} ".encode())] == [label] * (label is not None)
 
 
+def test_license_texts_are_found_by_any_of_their_passages():
+    for label, passage in license_rules.CLAUSES:
+        assert label in {rule.label for _, _, rule in licenses.detect(f" a {passage} b ".encode())}
+
+
 def test_many_license_statements_in_one_text():
     """A long made-up text: settling its matches must not take a comparison of each with each."""
     text = b" gnu lesser general public license " * 50_000
