@@ -193,3 +193,17 @@ def test_forest_fit_is_repeatable(spark, d):
     b = training.p_late(training.fit_delay_model(weighted.repartition(3), numTrees=10), test).select(
         "order_id", F.col("p_late").alias("q"))
     assert a.join(b, "order_id").filter(F.col("p_late") != F.col("q")).count() == 0
+
+
+def test_training_partitions_grow_slower_than_large_inputs():
+    assert [training.partitions_for(n) for n in (0, 400_000, 800_000)] == [8, 8, 16]
+    assert training.partitions_for(8_000_000) == 24
+    assert training.partitions_for(60_000_000) == 30
+
+
+def test_order_of_rows_and_node_cache_leave_a_forest_repeatable(spark, d):
+    rows = training.with_weights(modeling.delay_features(spark, d), training.class_weights(modeling.delay_features(spark, d)))
+    near = training.spread(rows, count=900_000, near=feat.DELAY_FEATURES)
+    assert near.rdd.getNumPartitions() == 18 and near.count() == rows.count()
+    again = training.spread(rows.repartition(3), count=900_000, near=feat.DELAY_FEATURES)
+    assert [r.order_id for r in near.select("order_id").collect()] == [r.order_id for r in again.select("order_id").collect()]
