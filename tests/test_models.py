@@ -201,6 +201,11 @@ def test_training_partitions_grow_slower_than_large_inputs():
     assert training.partitions_for(60_000_000) == 30
 
 
+def test_large_folds_are_fitted_one_after_another():
+    assert modeling.folds_at_once(10_000, 5) == 5 and modeling.folds_at_once(10_000, 3) == 3
+    assert modeling.folds_at_once(1_000_000, 5) == 1
+
+
 def test_order_of_rows_and_node_cache_leave_a_forest_repeatable(spark, d):
     rows = training.with_weights(modeling.delay_features(spark, d), training.class_weights(modeling.delay_features(spark, d)))
     near = training.spread(rows, count=900_000, near=feat.DELAY_FEATURES)
