@@ -1,4 +1,8 @@
-"""Limits of what a boosted tree ensemble can answer while some of its inputs are only known to lie in a range."""
+"""What a boosted tree ensemble answers for many combinations of inputs, or while inputs are only known to lie in a range.
+
+A tree's answer for one half of the inputs combined with another is the leaf that both halves reach. Which leaves
+a half reaches is thus found once per half, and a matrix product adds up the leaves of every combination.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from supplyscope.session import ship_package
 
 
 class Leaves(NamedTuple):
@@ -54,27 +55,28 @@ def read_leaves(spark: SparkSession, model_path: str, weights: list[float], n_fe
     return leaves_of(nodes.assign(value=nodes.value * np.array(weights)[nodes.tree]), n_features)
 
 
+def thresholds(leaves: Leaves, feature: int) -> list[float]:
+    """Values at which the answer can change with this feature, in order; at most one per bin of the feature."""
+    ends = np.concatenate([leaves.above[:, feature], leaves.upto[:, feature]])
+    return np.unique(ends[np.isfinite(ends)]).tolist()
+
+
+def reached(leaves: Leaves, features: list[int], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether inputs between ``low`` and ``high`` (rows, features) can reach each leaf, as far as these features decide."""
+    found = np.ones((len(low), len(leaves.value)), bool)
+    for column, i in enumerate(features):
+        found &= (high[:, column, None] > leaves.above[:, i]) & (low[:, column, None] <= leaves.upto[:, i])
+    return found
+
+
 def answer_range(leaves: Leaves, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest answer for each row of inputs that lie between ``low`` and ``high`` (rows, features)."""
-    reached = np.ones((len(low), len(leaves.value)), bool)
-    for i in range(low.shape[1]):
-        reached &= (high[:, i, None] > leaves.above[:, i]) & (low[:, i, None] <= leaves.upto[:, i])
-    least = np.minimum.reduceat(np.where(reached, leaves.value, np.inf), leaves.first, axis=1).sum(axis=1)
-    most = np.maximum.reduceat(np.where(reached, leaves.value, -np.inf), leaves.first, axis=1).sum(axis=1)
+    found = reached(leaves, list(range(low.shape[1])), low, high)
+    least = np.minimum.reduceat(np.where(found, leaves.value, np.inf), leaves.first, axis=1).sum(axis=1)
+    most = np.maximum.reduceat(np.where(found, leaves.value, -np.inf), leaves.first, axis=1).sum(axis=1)
     return least, most
 
 
-def with_answer_range(rows: DataFrame, leaves: Leaves, low: list[str], high: list[str]) -> DataFrame:
-    """Add ``least`` and ``most``, the limits of the answer for inputs between the columns ``low`` and ``high``."""
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(leaves)
-
-    def run(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 1_000):
-                part = batch.iloc[start:start + 1_000]
-                least, most = answer_range(shared.value, part[low].to_numpy(float), part[high].to_numpy(float))
-                yield part.assign(least=least, most=most)
-
-    added = [T.StructField("least", T.DoubleType()), T.StructField("most", T.DoubleType())]
-    return rows.mapInPandas(run, T.StructType([*rows.schema.fields, *added]))
+def answers(leaves: Leaves, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Answer for every combination of the leaves reached by one half of the inputs (rows) and by the other (columns)."""
+    return (left * leaves.value) @ right.T.astype(float)

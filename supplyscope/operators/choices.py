@@ -9,17 +9,25 @@ each question meets only the few that are left there.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyscope.functions.calendar import DEFAULT_WEATHER_RISK, WEATHER_RISK
 from supplyscope.functions.numeric import round_half_even
+from supplyscope.models.bounds import Leaves, answers, reached
+from supplyscope.session import checkpointed, ship_package
 
 # Groups of suppliers narrowed down side by side before the last pass.
 SLICES = 64
 # Scores closer than this count as level, so that rounding drops no supplier.
 SLACK = 1e-9
+# Suppliers and groups of questions combined at a time, which bounds the memory of a task.
+SUPPLIERS_AT_ONCE, GROUPS_AT_ONCE = 2_000, 200
 
 COST_POINTS, DELAY_POINTS, HEALTH_POINTS = 30.0, 40.0, 30.0
 # Health of suppliers without a score yet.
@@ -180,6 +188,60 @@ def maybe_cheapest(rows: DataFrame, group: str, k: int) -> DataFrame:
     return rows.join(F.broadcast(bars), group).filter((F.col("_n") < k) | near).drop("_low", "_high", "_n")
 
 
+def _maybe_cheapest_in(batch: pd.DataFrame, groups: pd.DataFrame, leaves: Leaves, inputs: list[str], k: int) -> Iterator[pd.DataFrame]:
+    """``maybe_cheapest`` among the suppliers of one batch, for some groups at a time."""
+    own, asked = ([i for i, name in enumerate(inputs) if name in side.columns] for side in (batch, groups))
+    values = batch[[inputs[i] for i in own]].to_numpy(float)
+    met = reached(leaves, own, values, values)
+    price, transport = batch.price_per_unit.to_numpy(), batch.transport.to_numpy()
+    for start in range(0, len(groups), GROUPS_AT_ONCE):
+        some = groups.iloc[start:start + GROUPS_AT_ONCE]
+        values = some[[inputs[i] for i in asked]].to_numpy(float)
+        overrun = np.maximum(answers(leaves, reached(leaves, asked, values, values), met), 0.0)
+        low, high = (some[end].to_numpy(float)[:, None] * price + transport + overrun for end in ("low", "high"))
+        # The sum over the trees may differ in the last digits from the model's own.
+        rounding = SLACK * (1 + np.abs(low) + np.abs(high))
+        near = np.ones(low.shape, bool)
+        if len(batch) > k:
+            first = np.argpartition(low + high, k - 1, axis=1)[:, :k]
+            near = np.logical_or(*(at - rounding <= np.take_along_axis(at + rounding, first, 1).max(axis=1, keepdims=True)
+                                   for at in (low, high)))
+        group, supplier = np.nonzero(near)
+        rounding = rounding[near]
+        yield pd.DataFrame({"number": some.number.to_numpy()[group], "supplier_id": batch.supplier_id.to_numpy()[supplier],
+                            "least_low": low[near] - rounding, "most_low": low[near] + rounding,
+                            "least_high": high[near] - rounding, "most_high": high[near] + rounding})
+
+
+def cheapest_per_group(suppliers: DataFrame, groups: DataFrame, leaves: Leaves, inputs: list[str], k: int) -> DataFrame:
+    """``group, supplier_id`` of the suppliers that may be among the ``k`` cheapest of a group of questions.
+
+    A group has its lowest and highest quantity, ``low`` and ``high``, and the overrun model's
+    ``inputs`` that questions fix; suppliers have the others. The model answers all questions of
+    a group alike, so a supplier's total is a line over the quantity. Each batch of suppliers is
+    narrowed down by itself, then what is left of all batches.
+    """
+    spark = suppliers.sparkSession
+    ship_package(spark)
+    # As many rows as the model tells apart, however many questions there are.
+    found = groups.toPandas()
+    numbered = found.drop(columns="group").assign(number=np.arange(len(found)))
+    shared = spark.sparkContext.broadcast((numbered, leaves))
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, len(batch), SUPPLIERS_AT_ONCE):
+                yield from _maybe_cheapest_in(batch.iloc[start:start + SUPPLIERS_AT_ONCE], *shared.value, inputs, k)
+
+    limits = ", ".join(f"{limit}_{end} double" for limit in ("least", "most") for end in ("low", "high"))
+    # Few bytes but much to compute, so the suppliers are spread over all cores.
+    rows = suppliers.repartition(spark.sparkContext.defaultParallelism).mapInPandas(run, f"number long, supplier_id string, {limits}")
+    left = maybe_cheapest(checkpointed(rows), "number", k).select("number", "supplier_id")
+    names = spark.createDataFrame([(i, group) for i, group in enumerate(found.group)],
+                                  T.StructType([T.StructField("number", T.LongType()), groups.schema["group"]]))
+    return left.join(F.broadcast(names), "number").select("group", "supplier_id")
+
+
 def cheapest(totals: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` lowest totals of each question, with cost parts rounded to whole units."""
     place = Window.partitionBy("scenario_id").orderBy("total_cost", "supplier_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyscope.explain import treeshap
@@ -72,49 +72,40 @@ def recommend_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 ASKED = ["quantity", "weather_risk", "delay_days", "partial_delivery", "quality_issue"]
 
 
-def _overrun_limits(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Limits of the predicted overrun of rows whose quantity and delay lie in a range."""
+def overrun_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Overrun questions, each with the suppliers that may be among its ``k`` cheapest.
+
+    Questions between the same thresholds of the overrun model form a group: the model
+    answers them alike for any one supplier. The number of groups depends on the model,
+    not on the number of questions, and suppliers are narrowed down once per group.
+    """
     scaler, _, trees = modeling.overrun_model(spark, data_dir).stages
     path = f"{registry.model_path(spark, data_dir, 'overrun')}/stages/2_{trees.uid}"
     leaves = bounds.read_leaves(spark, path, trees.treeWeights, len(OVERRUN_FEATURES))
-    ends = {}
-    for end in ("low", "high"):
-        inputs = rows.withColumns({name: F.col(f"{name}_{end}") for name in ("quantity", "delay_days")})
-        rows = scaler.transform(inputs).drop("quantity", "delay_days")
-        ends[end] = [f"z_{name}_{end}" for name in OVERRUN_FEATURES]
-        rows = rows.withColumnsRenamed({f"z_{name}": f"z_{name}_{end}" for name in OVERRUN_FEATURES})
-    return bounds.with_answer_range(rows, leaves, ends["low"], ends["high"]).drop(*ends["low"], *ends["high"])
-
+    own = [name for name in OVERRUN_FEATURES if name not in ASKED]
 
-def overrun_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Overrun questions, each with the suppliers that may be among its ``k`` cheapest.
+    def scaled(rows: DataFrame, names: list[str]) -> DataFrame:
+        """Add the model's scaled inputs of these names."""
+        others = [name for name in OVERRUN_FEATURES if name not in names]
+        return scaler.transform(rows.withColumns({name: F.lit(0.0) for name in others})).drop(
+            *others, *[f"z_{name}" for name in others])
 
-    Questions alike in weather risk, flags, delay and size of the quantity form a group;
-    there are at most a few thousand groups, however many questions. Suppliers are
-    narrowed down once per group, by the limits of the overrun model's answer.
-    """
     assumed = {"delay_days": ASSUMED_STORAGE_DAYS, "partial_delivery": 0, "quality_issue": 0}
     asked = tables(spark, data_dir).sourcing_requests.filter((F.col("request_type") == "overrun") & F.col("quantity").isNotNull())
-    asked = asked.select("scenario_id", "month", weather_risk(F.col("month"), DEFAULT_WEATHER_RISK).alias("weather_risk"),
-                         "quantity", *assumed).fillna(assumed)
-    delay = choices.quantity_class(F.col("delay_days") + 1)
-    asked = asked.withColumn("group", F.struct("weather_risk", "partial_delivery", "quality_issue", delay.alias("delay"),
-                                               choices.quantity_class(F.col("quantity")).alias("size")))
-    groups = asked.groupBy("group").agg(*[f(name).alias(f"{name}_{end}") for name in ("quantity", "delay_days")
-                                          for end, f in (("low", F.min), ("high", F.max))])
-    own = [name for name in OVERRUN_FEATURES if name not in ASKED]
+    asked = scaled(asked.select("scenario_id", "month", weather_risk(F.col("month"), DEFAULT_WEATHER_RISK).alias("weather_risk"),
+                                "quantity", *assumed).fillna(assumed), ASKED)
+    between = [choices.range_of(F.col(f"z_{name}"), bounds.thresholds(leaves, OVERRUN_FEATURES.index(name))).alias(name)
+               for name in ASKED]
+    asked = asked.withColumn("group", F.struct(*between, choices.quantity_class(F.col("quantity")).alias("size")))
+    groups = asked.groupBy("group").agg(F.min("quantity").alias("low"), F.max("quantity").alias("high"),
+                                        *[F.min(f"z_{name}").alias(f"z_{name}") for name in ASKED])
     suppliers = tables(spark, data_dir).suppliers.select(
         "supplier_id", *own, "price_per_unit", (F.col("distance_km") * F.col("transport_cost_per_km")).alias("transport")).dropna()
-    rows = suppliers.join(F.broadcast(groups.select("*", "group.weather_risk", "group.partial_delivery", "group.quality_issue")))
-    rows = _overrun_limits(spark, data_dir, rows)
-
-    def total(end: str, overrun: str):
-        return F.col(f"quantity_{end}") * F.col("price_per_unit") + F.col("transport") + F.greatest(F.col(overrun), F.lit(0.0))
-
-    rows = rows.select("group", "supplier_id", *[total(end, limit).alias(f"{limit}_{end}")
-                                                 for limit in ("least", "most") for end in ("low", "high")])
-    left = choices.maybe_cheapest(rows, "group", k).select("group", "supplier_id")
-    return asked.join(left, "group").drop("group", "weather_risk")
+    # Suppliers alike in all that counts cost the same, so only the first by id can be listed.
+    alike = Window.partitionBy(*own, "price_per_unit", "transport").orderBy("supplier_id")
+    suppliers = scaled(suppliers.withColumn("_copy", F.row_number().over(alike)).filter(F.col("_copy") <= k).drop("_copy"), own)
+    left = choices.cheapest_per_group(suppliers, groups, leaves, [f"z_{name}" for name in OVERRUN_FEATURES], k)
+    return asked.select("scenario_id", "month", "quantity", *assumed, "group").join(left, "group").drop("group")
 
 
 def cheapest_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,26 @@ def test_answer_range_holds_every_answer():
                 inside = [answer(x, y) for x in range(a, a + wide + 1) for y in range(b, b + wide + 1)]
                 assert least[0] <= min(inside) and max(inside) <= most[0]
                 assert wide or least[0] == most[0] == inside[0]
+
+
+def test_few_suppliers_are_left_per_group_of_questions(spark):
+    """Suppliers, questions and one tree made up for the test: the three cheapest stay, and hardly any others."""
+    nodes = pd.DataFrame([(0, 0, 1, 2, 0, 50.0, 0.0), (0, 1, 3, 4, 1, 20.0, 0.0), (0, 2, -1, -1, -1, 0.0, 300.0),
+                          (0, 3, -1, -1, -1, 0.0, -40.0), (0, 4, -1, -1, -1, 0.0, 120.0)],
+                         columns=["tree", "id", "left", "right", "feature", "threshold", "value"])
+    leaves = bounds.leaves_of(nodes, 2)
+    assert [bounds.thresholds(leaves, i) for i in (0, 1)] == [[50.0], [20.0]]
+    rng = random.Random(7)
+    rows = [(f"S{i:04}", float(rng.randint(1, 99)), rng.uniform(5, 9), rng.uniform(10, 400)) for i in range(3_000)]
+    suppliers = spark.createDataFrame(rows, "supplier_id string, distance double, price_per_unit double, transport double")
+    ranges = {0: (4, 8, 8.0), 1: (17, 20, 20.0), 2: (40, 60, 60.0)}
+    groups = spark.createDataFrame([((g,), *ends) for g, ends in ranges.items()],
+                                   "group struct<cell: int>, low long, high long, quantity double")
+    left = {}
+    for r in choices.cheapest_per_group(suppliers, groups, leaves, ["distance", "quantity"], 3).collect():
+        left.setdefault(r.group.cell, set()).add(r.supplier_id)
+    for g, (low, high, _) in ranges.items():
+        for q in range(low, high + 1):
+            totals = sorted((q * p + t + (300.0 if d > 50 else 0.0 if q <= 20 else 120.0), s) for s, d, p, t in rows)
+            assert {s for _, s in totals[:3]} <= left[g]
+        assert len(left[g]) < 60
