@@ -20,7 +20,8 @@ trees x nodes), turned into per-leaf arrays on the driver and broadcast; the
 rows are explained in parallel with ``mapInPandas``. Rows are first reduced
 to distinct "cells" (for each feature, the interval between the forest's
 thresholds that holds the value), since rows in the same cell get identical
-values; the work then grows with the number of distinct cells, not rows.
+values; the work then grows with the number of distinct cells, not rows. Cells
+that share their supplier's features are explained together.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ _GL_X, _GL_W = np.polynomial.legendre.leggauss(4)
 GL_NODES = (_GL_X + 1.0) / 2.0
 GL_WEIGHTS = _GL_W / 2.0
 
+# Leaves combined at a time, which bounds the memory of a task.
+LEAVES_AT_ONCE = 1_000
+# Combinations per row up to which computing all of them is cheaper than explaining each row by itself.
+MOST_COMBINATIONS = 8
+
 
 @dataclass
 class Forest:
@@ -157,6 +163,45 @@ def shap_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
     return out / forest.n_trees
 
 
+def _half(forest: Forest, x: np.ndarray, features: list[int], leaves: slice) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The integrand's factors of some features, and per feature the same with ``o - z`` in place of its own factor.
+
+    Each array has a row per row of ``x`` and a column per integration node and leaf.
+    """
+    o = [((x[:, i, None] > forest.lo[leaves, i]) & (x[:, i, None] <= forest.hi[leaves, i])).astype(float) for i in features]
+    z = [forest.z[leaves, i] for i in features]
+    factors = [np.hstack([node * oi + (1.0 - node) * zi for node in GL_NODES]) for oi, zi in zip(o, z)]
+    whole = np.prod(factors, axis=0)
+    return whole, [np.tile(oi - zi, len(GL_NODES)) * (whole / f) for oi, zi, f in zip(o, z, factors)]
+
+
+def shap_of_combinations(forest: Forest, x: np.ndarray, apart: list[int]) -> np.ndarray:
+    """``shap_matrix`` of rows in which the same values of the features ``apart`` meet the same values of the others.
+
+    A leaf's integrand is a product over the features, so the part of either half is computed once per
+    distinct half, and matrix products over the leaves combine them. Where few combinations occur
+    among the rows, each row is explained by itself.
+    """
+    x = np.asarray(x, dtype=float)
+    rest = [i for i in range(forest.n_features) if i not in apart]
+    (_, first_a, of_a), (_, first_b, of_b) = (np.unique(x[:, half], axis=0, return_index=True, return_inverse=True)
+                                              for half in (rest, apart))
+    if len(first_a) * len(first_b) > MOST_COMBINATIONS * len(x):
+        return shap_matrix(forest, x)
+    table = np.zeros((forest.n_features, len(first_a), len(first_b)))
+    for start in range(0, len(forest.value), LEAVES_AT_ONCE):
+        leaves = slice(start, start + LEAVES_AT_ONCE)
+        a, own_a = _half(forest, x[first_a], rest, leaves)
+        b, own_b = _half(forest, x[first_b], apart, leaves)
+        weight = np.outer(GL_WEIGHTS, forest.value[leaves]).ravel()
+        weighted = (b * weight).T
+        for i, own in zip(rest, own_a):
+            table[i] += own @ weighted
+        for i, own in zip(apart, own_b):
+            table[i] += a @ (own * weight).T
+    return table[:, of_a.ravel(), of_b.ravel()].T / forest.n_trees
+
+
 def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     """The forest's class-1 probability, from the same leaf arrays."""
     x = np.asarray(x, dtype=float)
@@ -178,19 +223,31 @@ def cell_columns(forest: Forest, features: list[str]) -> list:
     return cols
 
 
+def shap_of_cells(forest: Forest, cells: np.ndarray, apart: list[int]) -> np.ndarray:
+    """Shapley values of every row of cells, each represented by the upper ends of its intervals."""
+    x = np.column_stack([np.append(ends, np.inf)[cells[:, i]] for i, ends in enumerate(forest.thresholds)])
+    return shap_of_combinations(forest, x, apart) if apart else shap_matrix(forest, x)
+
+
 def explain(df: DataFrame, forest: Forest, features: list[str], key: str,
-            batch_rows: int = 2048) -> DataFrame:
-    """Long table (key, feature, position, feature_value, shap_value, base_value) for every row of ``df``."""
+            batch_rows: int = 10_000, apart: list[str] | None = None) -> DataFrame:
+    """Long table (key, feature, position, feature_value, shap_value, base_value) for every row of ``df``.
+
+    ``apart`` names features that vary independently of the others, such as those of an order beside its
+    supplier's: rows alike in the others are then explained together, which takes less time.
+    """
     spark = df.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(forest)
     cells = [f"_cell_{c}" for c in features]
     keyed = df.select(key, *[F.col(c).cast("double").alias(c) for c in features], *cell_columns(forest, features))
-    # One representative feature vector per distinct cell. The cell table is
+    together = [cell for cell, name in zip(cells, features) if name not in (apart or [])]
+    separate = [i for i, name in enumerate(features) if name in (apart or [])]
+    # Each distinct cell is explained once. The cell table is
     # small in bytes but heavy in compute, so it is spread over all cores
     # instead of letting adaptive execution coalesce it into a few tasks.
-    reps = (keyed.groupBy(*cells).agg(*[F.min(c).alias(c) for c in features])
-            .repartition(2 * spark.sparkContext.defaultParallelism))
+    reps = (keyed.select(*cells).distinct()
+            .repartition(2 * spark.sparkContext.defaultParallelism, *together).sortWithinPartitions(*together))
     out_schema = ", ".join([f"{c} int" for c in cells] + [f"_phi{i} double" for i in range(len(features))])
 
     def run(batches):
@@ -198,7 +255,7 @@ def explain(df: DataFrame, forest: Forest, features: list[str], key: str,
         for pdf in batches:
             for start in range(0, len(pdf), batch_rows):
                 part = pdf.iloc[start:start + batch_rows]
-                phi = shap_matrix(fr, part[features].to_numpy())
+                phi = shap_of_cells(fr, part[cells].to_numpy(), separate)
                 res = part[cells].copy()
                 for i in range(len(features)):
                     res[f"_phi{i}"] = phi[:, i]

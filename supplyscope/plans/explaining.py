@@ -13,6 +13,8 @@ from supplyscope.plans.common import tables
 
 # |SHAP| above STRONG reads 'strongly', above MODERATE 'moderately', else 'slightly'.
 STRONG, MODERATE = 0.08, 0.03
+# Features that an order brings along; the others are its supplier's.
+ORDER_FEATURES = ["quantity", "weather_risk"]
 # Signed SHAP above RED is red, above 0 amber, else green.
 RED = 0.05
 
@@ -41,7 +43,7 @@ def delay_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{model_dir}-shap/{registry.folder_fingerprint(spark, model_dir)}"
     if not registry.table_saved(spark, path):
         rows = modeling.delay_features(spark, data_dir)
-        shap = treeshap.explain(rows, forest, feat.DELAY_FEATURES, "order_id")
+        shap = treeshap.explain(rows, forest, feat.DELAY_FEATURES, "order_id", apart=ORDER_FEATURES)
         shap.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -89,7 +91,7 @@ def explain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         tables(spark, data_dir).sourcing_requests.filter(F.col("request_type") == "delay").select(
             "scenario_id", "supplier_id", "quantity", "month"),
         tables(spark, data_dir).suppliers)
-    shap = treeshap.explain(rows, delay_forest(spark, data_dir), feat.DELAY_FEATURES, "scenario_id")
+    shap = treeshap.explain(rows, delay_forest(spark, data_dir), feat.DELAY_FEATURES, "scenario_id", apart=ORDER_FEATURES)
     described = describe(shap, "scenario_id").join(predictions.select("scenario_id", "p_late"), "scenario_id")
     return described.select("scenario_id", "feature", "feature_value", "shap_value", "impact", "strength",
                             "explanation", "p_late", F.col("explain_rank").cast("int"))

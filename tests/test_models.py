@@ -7,6 +7,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -212,3 +213,19 @@ def test_order_of_rows_and_node_cache_leave_a_forest_repeatable(spark, d):
     assert near.rdd.getNumPartitions() == 18 and near.count() == rows.count()
     again = training.spread(rows.repartition(3), count=900_000, near=feat.DELAY_FEATURES)
     assert [r.order_id for r in near.select("order_id").collect()] == [r.order_id for r in again.select("order_id").collect()]
+
+
+def test_combined_shapley_values_equal_those_of_single_rows():
+    """A forest of two trees made up for the test; eight combinations of two halves, one of them twice."""
+    columns = ["treeID", "id", "left", "right", "feature", "threshold", "stats"]
+    nodes = pd.DataFrame([(0, 0, 1, 2, 0, 5.0, [60.0, 40.0]), (0, 1, 3, 4, 1, 2.0, [40.0, 10.0]), (0, 2, -1, -1, -1, 0.0, [20.0, 30.0]),
+                          (0, 3, -1, -1, -1, 0.0, [10.0, 9.0]), (0, 4, -1, -1, -1, 0.0, [30.0, 1.0]), (1, 0, 1, 2, 2, 1.0, [50.0, 50.0]),
+                          (1, 1, -1, -1, -1, 0.0, [10.0, 35.0]), (1, 2, 3, 4, 0, 3.0, [40.0, 15.0]), (1, 3, -1, -1, -1, 0.0, [5.0, 10.0]),
+                          (1, 4, -1, -1, -1, 0.0, [35.0, 5.0])], columns=columns)
+    forest = treeshap.forest_from_nodes(nodes, 3)
+    x = np.array([(a, b, c) for a in (2, 4, 6, 7) for b in (1, 3) for c in (0, 9)][::2] + [(2, 1, 0)], dtype=float)
+    values = treeshap.shap_of_combinations(forest, x, [1])
+    assert np.allclose(values, treeshap.shap_matrix(forest, x), atol=1e-14)
+    assert np.allclose(values.sum(axis=1) + forest.base_value, treeshap.predict(forest, x), atol=1e-14)
+    cells = np.column_stack([np.searchsorted(ends, x[:, i]) for i, ends in enumerate(forest.thresholds)])
+    assert np.allclose(treeshap.shap_of_cells(forest, cells, [1]), values, atol=1e-14)
