@@ -1,6 +1,6 @@
 """Fitting, scoring and evaluating the three models with MLlib.
 
-Delay: random forest classifier with balanced class weights.
+Delay: random forest classifier with balanced class weights, grown level by level (``forest``).
 Overrun: standardised features into gradient-boosted regression trees.
 Cost: ordinary least squares with intercept.
 """
@@ -15,6 +15,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyscope.models import forest
 from supplyscope.models.features import (COST_FEATURES, COST_LABEL, DELAY_FEATURES, DELAY_LABEL, OVERRUN_FEATURES,
                                          OVERRUN_LABEL)
 from supplyscope.models.splits import SEED
@@ -23,9 +24,6 @@ from supplyscope.session import checkpointed
 # Random forest: 200 trees of depth at most 8, at least 5 rows per leaf,
 # two of the eight features tried at each split.
 FOREST = {"numTrees": 200, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "2", "seed": SEED}
-# Execution setting that leaves the fitted trees unchanged: more nodes split
-# per pass over the data.
-FAST_TREES = {"maxMemoryInMB": 1024}
 
 # Boosting: 200 rounds of depth-4 trees with learning rate .05 on squared
 # error. MLlib fits each tree to the gradient of (y - F)^2, which is twice the
@@ -42,9 +40,6 @@ ROWS_PER_PARTITION = 50_000
 # In every pass over the rows each partition hands on the counts of all tree nodes, however
 # few its rows are. Large inputs therefore get larger partitions before they get more.
 MANY_PARTITIONS, MOST_ROWS_PER_PARTITION = 24, 2_000_000
-# Rows up to which the node of each row in each tree fits in memory; beyond that, looking it up anew is
-# cheaper than recomputing what was dropped.
-CACHED_NODE_ROWS = 2_000_000
 
 
 def partitions_for(rows: int) -> int:
@@ -55,10 +50,10 @@ def partitions_for(rows: int) -> int:
 def spread(rows: DataFrame, key: str = "order_id", count: int | None = None, near: list[str] | None = None) -> DataFrame:
     """Training rows hash-partitioned by ``key`` and sorted within partitions, by ``near`` first if given.
 
-    MLlib trains one task per partition and seeds its bootstrap samples by
+    Training runs one task per partition and seeds its bootstrap samples by
     partition, so the number of partitions follows the number of rows, never the
     cluster: the same rows give the same model on any number of cores. The rows are
-    kept, since MLlib reads them several times before it has its own copy.
+    kept, since they are read several times.
     """
     n = partitions_for(rows.count() if count is None else count)
     return checkpointed(rows.repartition(n, key).sortWithinPartitions(*(near or []), key))
@@ -81,17 +76,13 @@ def with_weights(train: DataFrame, weights: DataFrame, label: str = DELAY_LABEL)
 
 
 def delay_pipeline(**overrides) -> Pipeline:
-    forest = RandomForestClassifier(featuresCol="features_vec", labelCol=DELAY_LABEL, weightCol="weight",
-                                    probabilityCol="probability", **{**FOREST, **FAST_TREES, **overrides})
-    return Pipeline(stages=[VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features_vec"), forest])
+    trees = RandomForestClassifier(featuresCol="features_vec", labelCol=DELAY_LABEL, weightCol="weight",
+                                   probabilityCol="probability", **{**FOREST, **overrides})
+    return Pipeline(stages=[VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features_vec"), trees])
 
 
 def fit_delay_model(train_weighted: DataFrame, **overrides) -> PipelineModel:
-    rows = train_weighted.withColumn(DELAY_LABEL, F.col(DELAY_LABEL).cast("double"))
-    count = rows.count()
-    # Rows alike in their features reach the same tree nodes, so next to each other they find these in the processor's cache.
-    near = DELAY_FEATURES if count > 8 * ROWS_PER_PARTITION else None
-    return delay_pipeline(**{"cacheNodeIds": count <= CACHED_NODE_ROWS, **overrides}).fit(spread(rows, count=count, near=near))
+    return forest.fit(delay_pipeline(**overrides), spread(train_weighted), DELAY_FEATURES)
 
 
 def p_late(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delay_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.stratified_split(delay_features(spark, data_dir))
+    """The delay rows with their side; kept, since splitting, weighting, fitting and scoring each read them."""
+    return splits.stratified_split(checkpointed(delay_features(spark, data_dir).drop("features")))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def _score_delay(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the stratified train side, save it, and score the test side."""
-    split = checkpointed(_delay_split(spark, data_dir))
+    split = _delay_split(spark, data_dir)
     model = _fit_delay(spark, data_dir, split)
     registry.save(model, registry.model_path(spark, data_dir, "delay"))
     test = split.filter(F.col("side") == "test")
